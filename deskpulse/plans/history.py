@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from deskpulse.operators import history
 from deskpulse.operators.cleaning import clean_bookings
 from deskpulse.operators.decode import decoded_events
-from deskpulse.operators.features import client_features
-from deskpulse.operators.occupancy import occupancy_by_minute
 from deskpulse.session import run_dir, use_utc
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import conform, read_table
@@ -109,13 +107,3 @@ def run_lineage(spark: SparkSession, root: str, run_id: str | None = None) -> Da
     out.write.mode("append").parquet(log)
     return spark.read.parquet(log)
 
-
-__all__ = [
-    "bronze_retention_split",
-    "client_features",
-    "occupancy_by_minute",
-    "read_evolved",
-    "merge_bronze_into_silver",
-    "silver_bookings_incremental_merge",
-    "run_lineage",
-]
