@@ -13,12 +13,12 @@ from deskpulse.functions.money import cents_to_double, clean_double, to_cents
 from deskpulse.functions.ordering import last_per_key
 from deskpulse.functions.time import parse_iso
 from deskpulse.operators import cleaning, features, history, revenue
-from deskpulse.session import use_utc
+from deskpulse.session import prepare_session
 from deskpulse.sources.tables import read_table
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return cleaning.clean_bookings(read_table(spark, root, "booking_loads"))
 
 
@@ -33,7 +33,7 @@ def bronze_to_silver_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_bookings_as_of(spark: SparkSession, root: str, as_of_dt: str = "2026-05-31") -> DataFrame:
     """Silver as it stood after load date ``as_of_dt`` (only loads up to it are read)."""
-    use_utc(spark)
+    prepare_session(spark)
     return cleaning.bookings_as_of(read_table(spark, root, "booking_loads"), as_of_dt)
 
 
@@ -104,6 +104,7 @@ def booking_value_quantiles_by_segment(spark: SparkSession, root: str, accuracy:
 
 
 def booking_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
     return history.status_transitions(read_table(spark, root, "booking_loads"))
 
 
@@ -117,7 +118,7 @@ def _latest_booking_events(spark: SparkSession, root: str) -> DataFrame:
 def booking_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each booking API event checked against clean bookings: missing booking, amount or
     status disagreement, else ok. One shuffle join on booking_id."""
-    use_utc(spark)
+    prepare_session(spark)
     events = _latest_booking_events(spark, root)
     silver = _silver(spark, root).select(
         F.col("booking_id").alias("_bid"), F.col("total_price").alias("_price"), F.col("status").alias("_status")
@@ -139,7 +140,7 @@ def booking_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_booking_event_totals(spark: SparkSession, root: str) -> DataFrame:
     """Confirmations and cancellations per UTC day and type, each event counted once."""
-    use_utc(spark)
+    prepare_session(spark)
     events = _latest_booking_events(spark, root).withColumn("ts", parse_iso("event_ts"))
     rows = events.where(F.col("ts").isNotNull())
     agg = rows.groupBy(F.to_date("ts").alias("day"), "event_type").agg(

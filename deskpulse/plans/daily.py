@@ -13,7 +13,7 @@ from deskpulse.operators.decode import decoded_events
 from deskpulse.operators.profiles import client_attributes
 from deskpulse.plans.features import materialize_online
 from deskpulse.plans.quality import gate_and_land
-from deskpulse.session import run_dir, use_utc
+from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def run_daily_refresh(
     the contract check reports every metric; materialization merges the newest
     offline rows of the last 7 days into a new online table version.
     """
-    use_utc(spark)
+    prepare_session(spark)
     steps = []
     bronze_b, bronze_e = f"{lake}/bronze/bookings", f"{lake}/bronze/booking_events"
     for name, table, rules, target in (
@@ -74,7 +74,7 @@ def daily_booking_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def client_engagement_score_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily engagement score per registered client from check-ins and bookings created."""
-    use_utc(spark)
+    prepare_session(spark)
     daily = activity.client_daily_activity(
         decoded_events(read_table(spark, root, "event_messages")), clean_bookings(read_table(spark, root, "booking_loads"))
     )
@@ -86,7 +86,7 @@ def occupancy_forecast(
     spark: SparkSession, root: str, train_start: str = "2026-06-01", origin: str = "2026-06-22"
 ) -> DataFrame:
     """Hourly check-in forecast per space and zone for the week after ``origin``."""
-    use_utc(spark)
+    prepare_session(spark)
     return forecast.forecast_occupancy(
         decoded_events(read_table(spark, root, "event_messages")),
         clean_bookings(read_table(spark, root, "booking_loads")),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import activity, decode, occupancy
 from deskpulse.plans.bookings import _silver, client_feature_snapshot
-from deskpulse.session import use_utc
+from deskpulse.session import prepare_session
 from deskpulse.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, root, "event_messages")
 
 

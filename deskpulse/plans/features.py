@@ -14,25 +14,25 @@ from deskpulse.functions.money import to_cents
 from deskpulse.operators import features
 from deskpulse.operators.cleaning import filter_valid_bookings, parse_booking_times
 from deskpulse.operators.profiles import client_attributes
-from deskpulse.session import run_dir, use_utc
+from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import read_table
 
 
 def latest_features(spark: SparkSession, root: str, end: str = "2026-06-29 00:00:00") -> DataFrame:
     """Newest feature row per client within the 7 days up to ``end``."""
-    use_utc(spark)
+    prepare_session(spark)
     return features.latest_features(read_table(spark, root, "feature_snapshots"), end)
 
 
 def feature_view_projection(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return features.feature_view(read_table(spark, root, "feature_snapshots"))
 
 
 def point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
     """Each lookup with the client's newest features known at its time, within the 7-day TTL."""
-    use_utc(spark)
+    prepare_session(spark)
     return features.point_in_time_join(
         read_table(spark, root, "feature_lookups"), read_table(spark, root, "feature_snapshots")
     )
@@ -59,7 +59,7 @@ def materialize_online(spark: SparkSession, history: DataFrame, ranges, online_r
 
 def feature_materialization(spark: SparkSession, root: str) -> DataFrame:
     """The online table after materializing two consecutive 7-day ranges from empty."""
-    use_utc(spark)
+    prepare_session(spark)
     history = read_table(spark, root, "feature_snapshots")
     path = materialize_online(spark, history, MATERIALIZE_RANGES, run_dir(spark, "online_features"))
     return spark.read.parquet(path).select(*schemas.CLIENT_FEATURES.fieldNames())
@@ -154,7 +154,7 @@ def daily_feature_backfill(
     spark: SparkSession, root: str, start: str = "2026-05-01", end: str = "2026-06-30"
 ) -> DataFrame:
     """Trailing 30-day features as of 03:00 on every day, from the loads available that day."""
-    use_utc(spark)
+    prepare_session(spark)
     store = f"{run_dir(spark, 'offline_store')}/client_features"
     backfill_offline_store(
         spark, read_table(spark, root, "booking_loads"), read_table(spark, root, "client_profiles"), store, start, end

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from deskpulse.operators import history
 from deskpulse.operators.cleaning import clean_bookings
 from deskpulse.operators.decode import decoded_events
-from deskpulse.session import run_dir, use_utc
+from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import conform, read_table
 
 
 def bronze_retention_split(spark: SparkSession, root: str, as_of: str = "2026-06-30", days: int = 365) -> DataFrame:
     """Per dataset and load date: rows, and whether the load is still within retention."""
-    use_utc(spark)
+    prepare_session(spark)
     bookings = history.retention_split(read_table(spark, root, "booking_loads"), "bookings", as_of, days)
     events = history.retention_split(read_table(spark, root, "booking_events"), "booking_events", as_of, days)
     return bookings.unionByName(events)
@@ -69,7 +69,7 @@ def merge_bronze_into_silver(
 
 def silver_bookings_incremental_merge(spark: SparkSession, root: str, batch_days: int = 7) -> DataFrame:
     """Silver maintained by merging bronze loads in order instead of rebuilding it."""
-    use_utc(spark)
+    prepare_session(spark)
     path = merge_bronze_into_silver(
         spark, read_table(spark, root, "booking_loads"), run_dir(spark, "silver_merge"), batch_days
     )
@@ -83,7 +83,7 @@ def run_lineage(spark: SparkSession, root: str, run_id: str | None = None) -> Da
     appended to a lineage log. Edges follow the data flow of the jobs: bronze loads feed
     silver, silver and profiles feed the client features and the revenue fact, decoded
     events feed the occupancy aggregates."""
-    use_utc(spark)
+    prepare_session(spark)
     run_id = run_id or uuid.uuid4().hex
     loads = read_table(spark, root, "booking_loads")
     events_raw = read_table(spark, root, "booking_events")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import quality
 from deskpulse.plans.bookings import client_feature_snapshot
-from deskpulse.session import run_dir, use_utc
+from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import read_table
 
@@ -62,13 +62,13 @@ def gate_and_land(
 
 def booking_csv_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """Per load date and rule of the booking gate: unexpected rows, success, load size, pass."""
-    use_utc(spark)
+    prepare_session(spark)
     return quality.load_checks(read_table(spark, root, "booking_loads"), quality.BOOKING_RULES)
 
 
 def booking_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """Per load date and rule of the booking-event gate."""
-    use_utc(spark)
+    prepare_session(spark)
     return quality.load_checks(read_table(spark, root, "booking_events"), quality.BOOKING_EVENT_RULES)
 
 
@@ -79,7 +79,7 @@ def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = No
     contribute nothing; they do not stop other loads. Dates already in bronze
     are skipped, so a rerun or a resume after a stop rewrites nothing.
     """
-    use_utc(spark)
+    prepare_session(spark)
     base = bronze_path or run_dir(spark, "bronze_backfill")
     bronze = f"{base}/bronze/bookings"
     ledger = f"{base}/ledger"
@@ -96,7 +96,7 @@ def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = No
 
 def rule_suite_check(spark: SparkSession, root: str) -> DataFrame:
     """Evaluate the expectation rules table against its suites' tables, one pass per table."""
-    use_utc(spark)
+    prepare_session(spark)
     rules_df = read_table(spark, root, "expectation_rules")
     # The rules are configuration (a handful of rows), read to build the aggregates.
     rows = rules_df.orderBy("rule_id").collect()
@@ -124,12 +124,12 @@ def feature_contract_check(
     spark: SparkSession, root: str, as_of: str = "2026-06-30 03:00:00", now: str | None = None
 ) -> DataFrame:
     """The client feature table checked against its contract; every metric is reported."""
-    use_utc(spark)
+    prepare_session(spark)
     if now is None:
         now = (_dt.datetime.fromisoformat(as_of) + _dt.timedelta(hours=1)).isoformat(sep=" ")
     return quality.contract_metrics(client_feature_snapshot(spark, root, as_of), now)
 
 
 def feature_store_daily_quality(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return quality.daily_store_quality(read_table(spark, root, "feature_snapshots"))

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.session import run_dir, use_utc
+from deskpulse.session import run_dir, prepare_session
 from deskpulse.streaming import occupancy as so
 
 TOPIC_GLOB = "event_messages.parquet"
 
 
 def _replay(spark: SparkSession, root: str, job: str, build, start) -> str:
-    use_utc(spark)
+    prepare_session(spark)
     base = run_dir(spark, job)
     sink = f"{base}/sink"
     so.run_replay(

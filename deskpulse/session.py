@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # (one client can own a large share of all bookings and events).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,10 +26,26 @@ RECOMMENDED_CONF = {
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; dates and hours are UTC everywhere."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job depends on, applied when a job starts.
+
+    * The session time zone is UTC: all days and hours in this library are UTC.
+    * AQE is on, with skew-join splitting.
+    * Joins are broadcast only from measured sizes: the planner's estimate-based
+      broadcast is off (a file-size estimate is not a bound on the data), and
+      AQE broadcasts a side whose shuffle output measured under
+      ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (10 MB unless set).
+      Explicit broadcasts go through ``broadcast_if_small``.
+    """
+    conf = spark.conf
+    if conf.get("spark.sql.session.timeZone") != "UTC":
+        conf.set("spark.sql.session.timeZone", "UTC")
+    conf.set("spark.sql.adaptive.enabled", "true")
+    conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        measured = conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or "10MB"
+        conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", measured)
+        conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def configure(spark: SparkSession) -> SparkSession:
