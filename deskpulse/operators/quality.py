@@ -193,7 +193,8 @@ def contract_metrics(features: DataFrame, now, contract: StructType = schemas.CL
     The row-level metrics are one aggregate over the table.
     """
     now_c = F.lit(now).cast("timestamp") if not isinstance(now, Column) else now
-    required = [f.name for f in contract.fields]
+    # Missing columns count as schema mismatches; NULL cells are counted in the present ones.
+    required = [f.name for f in contract.fields if f.name in features.columns]
     nulls = sum((F.count_if(F.col(c).isNull()) for c in required), F.lit(0))
     agg = features.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct("client_id"))).cast("double").alias("duplicate_client_id"),

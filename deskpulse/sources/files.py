@@ -135,10 +135,13 @@ def write_clustered(df: DataFrame, keys: Sequence[str], path: str, partitions: i
 # --- exports ----------------------------------------------------------------------------------
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, timestamps to the second (``yyyy-MM-dd HH:mm:ss``)."""
+    """Headed CSV, timestamps to the second (``yyyy-MM-dd HH:mm:ss``); text is written
+    exactly (Spark's writer would otherwise trim leading and trailing spaces)."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -153,7 +156,10 @@ def export_jsonl(df: DataFrame, path: str, columns: Sequence[str] | None = None)
 def read_csv_without_blank_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV whose blank lines are skipped; timestamps are read at second precision."""
     has_ts = any(isinstance(f.dataType, TimestampType) for f in schema.fields)
-    reader = spark.read.schema(schema).option("header", True)
+    reader = (
+        spark.read.schema(schema).option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if has_ts:
         reader = reader.option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
     lines = reader.csv(path)
