@@ -29,34 +29,37 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     not a JSON object), ``missing_event_ts`` (absent or null), ``bad_event_ts``
     (present but not an ISO-8601 instant, empty text included). Field values are
     the JSON-unescaped strings, untrimmed; extra fields are ignored.
+
+    The payload is parsed once per message. The decoded fields are emitted by a
+    one-row ``inline`` generator: a later filter on them (every consumer keeps
+    only decoded rows) then stays above the generator instead of being pushed
+    down with the JSON parse inlined into it once per referenced field.
     """
-    body = F.trim(F.col("payload"))
     parsed = F.from_json(
         F.col("payload"), schemas.EVENT_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
-    is_object = (
-        F.col("payload").isNotNull()
-        & body.startswith("{")
-        & body.endswith("}")
-        & F.col("_j").isNotNull()
-        & F.col("_j._corrupt_record").isNull()
+    with_json = messages.select(*messages.columns, parsed.alias("_j")).withColumn(
+        "_ts", to_whole_second(parse_iso(F.col("_j.event_ts")))
+    )
+    body = F.trim(F.col("payload"))
+    is_object = F.coalesce(
+        body.startswith("{") & body.endswith("}") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
+        F.lit(False),
     )
-    ts = to_whole_second(parse_iso(F.col("_j.event_ts")))
+    ts = F.col("_ts")
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit(INVALID_JSON))
+        F.when(~is_object, F.lit(INVALID_JSON))
         .when(F.col("_j.event_ts").isNull(), F.lit(MISSING_EVENT_TS))
-        .when(F.col("ts").isNull(), F.lit(BAD_EVENT_TS))
+        .when(ts.isNull(), F.lit(BAD_EVENT_TS))
     )
-    decoded = messages.withColumn("_j", parsed)
-    decoded = decoded.select(
-        *messages.columns,
+    fields = F.struct(
         *[F.col(f"_j.{c}").alias(c) for c in _PAYLOAD_FIELDS],
         ts.alias("ts"),
         F.col("_j.metadata.device_id").alias("device_id"),
         people_delta(F.col("_j.event_type")).alias("people_delta"),
-        F.col("_j"),
+        reason.alias("reject_reason"),
     )
-    return decoded.withColumn("reject_reason", reason).drop("_j")
+    return with_json.select(*messages.columns, F.inline(F.array(fields)))
 
 
 def decoded_events(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
