@@ -25,10 +25,13 @@ def deduplicate_retries(events: DataFrame) -> DataFrame:
     """One event per identical payload: the earliest arriving copy (broker_ts, partition, offset).
 
     ``events`` carries ``payload`` and ``broker_ts``. NULL event ids never
-    collapse, because the key is the payload text, not the id.
+    collapse, because the key is the payload, not the id. Payloads are grouped
+    by their SHA-256 digest (32 bytes instead of payloads of up to several
+    kilobytes in the shuffle); equal text gives equal digests, and distinct
+    payloads colliding is not a practical concern at 256 bits.
     """
     keep = ["topic_partition", "msg_offset", *EVENT_COLUMNS, "ts"]
-    first = events.groupBy("payload").agg(
+    first = events.groupBy(F.unhex(F.sha2("payload", 256)).alias("digest")).agg(
         F.min(F.struct("broker_ts", "topic_partition", "msg_offset", *[c for c in keep if c not in ("topic_partition", "msg_offset")])).alias("m")
     )
     return first.select(*[F.col(f"m.{c}").alias(c) for c in keep])
@@ -72,7 +75,8 @@ def late_events(events: DataFrame, allowance_seconds: int = 10) -> DataFrame:
     comes from a one-row-per-minute summary, whose running max is cheap.
     """
     block = F.date_trunc("minute", "broker_ts")
-    rows = events.select("topic_partition", "msg_offset", "broker_ts", "ts", block.alias("block"))
+    # One exchange on the block feeds both the in-block window and the block summary.
+    rows = events.select("topic_partition", "msg_offset", "broker_ts", "ts", block.alias("block")).repartition("block")
     w_in = (
         Window.partitionBy("block")
         .orderBy("broker_ts", "topic_partition", "msg_offset")
@@ -99,29 +103,35 @@ def visit_sessions(events: DataFrame) -> DataFrame:
 
     Events equal in (client, workplace, type, ts) count once; at equal ts a
     check-out sorts before a check-in. A check-in is closed by the next event
-    when that is a check-out, else it stays open. Windows run per client,
-    workplace and day; the next event after a day's last check-in comes from
-    a per-day summary (first event of each later day), so a hot client's
-    history is never one window partition.
+    when that is a check-out, else it stays open.
+
+    The events are shuffled once, into windows per client, workplace and day:
+    repeats are adjacent in window order and dropped there, and the next event
+    is a ``lead`` over the same window (no second exchange or sort). The next
+    event after a day's last check-in comes from a per-day summary (the first
+    event of each later day), so a hot client's history is never one partition.
     """
-    rows = (
-        events.where(
-            F.col("client_id").isNotNull() & F.col("workplace_id").isNotNull()
-            & F.col("event_type").isin(CHECK_IN, CHECK_OUT)
-        )
-        .select("client_id", "workplace_id", "event_type", "ts")
-        .distinct()
-        .withColumn("rank", F.when(F.col("event_type") == CHECK_OUT, 0).otherwise(1))
-        .withColumn("day", F.to_date("ts"))
-    )
-    w = Window.partitionBy("client_id", "workplace_id", "day").orderBy("ts", "rank")
-    nxt = rows.withColumn("next", F.lead(F.struct("ts", "rank")).over(w))
-    firsts = rows.groupBy("client_id", "workplace_id", "day").agg(F.min(F.struct("ts", "rank")).alias("first"))
+    keys = ["client_id", "workplace_id", "day"]
+    rows = events.where(
+        F.col("client_id").isNotNull() & F.col("workplace_id").isNotNull()
+        & F.col("event_type").isin(CHECK_IN, CHECK_OUT)
+    ).select(
+        "client_id", "workplace_id", "ts",
+        F.when(F.col("event_type") == CHECK_OUT, 0).otherwise(1).alias("rank"),
+        F.to_date("ts").alias("day"),
+    ).repartition(*keys)
+    # Both branches below read this one exchange (Spark reuses it), so the
+    # events are decoded and shuffled once.
+    w = Window.partitionBy(*keys).orderBy("ts", "rank")
+    point = F.struct("ts", "rank")
+    unique = rows.withColumn("prev", F.lag(point).over(w)).where(
+        F.col("prev").isNull() | (F.col("prev") != point)
+    ).drop("prev")
+    nxt = unique.withColumn("next", F.lead(point).over(w))
+    firsts = rows.groupBy(*keys).agg(F.min(point).alias("first"))
     w_days = Window.partitionBy("client_id", "workplace_id").orderBy("day")
-    following = firsts.select(
-        "client_id", "workplace_id", "day", F.lead("first").over(w_days).alias("next_day_first")
-    )
-    ins = nxt.where(F.col("rank") == 1).join(following, ["client_id", "workplace_id", "day"], "left")
+    following = firsts.select(*keys, F.lead("first").over(w_days).alias("next_day_first"))
+    ins = nxt.where(F.col("rank") == 1).join(following, keys, "left")
     after = F.coalesce(F.col("next"), F.col("next_day_first"))
     closed = after.isNotNull() & (after["rank"] == 0)
     out_ts = F.when(closed, after["ts"])

@@ -19,7 +19,9 @@ def status_transitions(loads: DataFrame) -> DataFrame:
     their partitions hold one booking's loads.
     """
     others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
-    per_load = last_per_key(loads.select(*schemas.BOOKING_LOAD.fieldNames()), ["booking_id", "dt"], others)
+    # One shuffle on booking_id serves both the per-load choice and the window.
+    by_booking = loads.select(*schemas.BOOKING_LOAD.fieldNames()).repartition("booking_id")
+    per_load = last_per_key(by_booking, ["booking_id", "dt"], others)
     w = Window.partitionBy("booking_id").orderBy("dt")
     steps = per_load.select(
         "booking_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),

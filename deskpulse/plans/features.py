@@ -90,7 +90,9 @@ def trailing_features_by_day(
     day_list = sorted(days)
     first, last = day_list[0], day_list[-1]
     others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
-    per_load = last_per_key(loads.select(*schemas.BOOKING_LOAD.fieldNames()), ["booking_id", "dt"], others)
+    # One shuffle on booking_id serves both the per-load choice and the window.
+    by_booking = loads.select(*schemas.BOOKING_LOAD.fieldNames()).repartition("booking_id")
+    per_load = last_per_key(by_booking, ["booking_id", "dt"], others)
     w = Window.partitionBy("booking_id").orderBy("dt")
     spans = parse_booking_times(per_load.withColumn("next_dt", F.lead("dt").over(w)))
     created_day = F.to_date("created_at")
