@@ -197,3 +197,67 @@ def client_daily_activity(events: DataFrame, silver: DataFrame) -> DataFrame:
         F.coalesce("bookings_created", F.lit(0)).cast("long").alias("bookings_created"),
         F.coalesce(cents_to_double("cents"), F.lit(0.0)).alias("booking_value"),
     )
+
+
+def booking_attendance(silver: DataFrame, events: DataFrame, grace_minutes: int = 15) -> DataFrame:
+    """Each finished, non-cancelled booking with the first check-in by its client at its
+    workplace from ``start_ts - grace`` on, and whether that check-in came by ``end_ts``.
+
+    Only bookings with status exactly ACTIVE or COMPLETED, a client, a workplace and both
+    times are judged, and only those lying inside the time span the event data covers.
+
+    No range join: bookings and check-ins are unioned per (client, workplace, day)
+    and scanned in descending time, where a running ``last(..., ignorenulls)`` gives
+    each booking the nearest check-in at or after its start; the first check-in of
+    any later day comes from a per-day summary. Nothing pairs a booking with every
+    check-in of a hot client.
+    """
+    grace = F.make_dt_interval(mins=F.lit(grace_minutes))
+    span = events.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    judged = (
+        silver.where(
+            F.col("status").isin("ACTIVE", "COMPLETED") & F.col("client_id").isNotNull()
+            & F.col("workplace_id").isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+        )
+        .crossJoin(F.broadcast(span))
+        .where((F.col("start_ts") >= F.col("_lo")) & (F.col("end_ts") <= F.col("_hi")))
+    )
+    keys = ["client_id", "workplace_id"]
+    b = judged.select(
+        *keys, (F.col("start_ts") - grace).alias("t"), F.lit(0).alias("kind"),
+        "booking_id", "space_id", "start_ts", "end_ts", F.lit(None).cast("timestamp").alias("ci"),
+    )
+    c = events.where(
+        (F.col("event_type") == CHECK_IN) & F.col("client_id").isNotNull() & F.col("workplace_id").isNotNull()
+    ).select(
+        *keys, F.col("ts").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("booking_id"),
+        F.lit(None).cast("string").alias("space_id"), F.lit(None).cast("timestamp").alias("start_ts"),
+        F.lit(None).cast("timestamp").alias("end_ts"), F.col("ts").alias("ci"),
+    )
+    rows = b.unionByName(c).withColumn("day", F.to_date("t")).repartition(*keys, "day")
+    w = (
+        Window.partitionBy(*keys, "day").orderBy(F.col("t").desc(), F.col("kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    scanned = rows.withColumn("next_ci", F.last("ci", ignorenulls=True).over(w))
+    daily = rows.groupBy(*keys, "day").agg(F.min("ci").alias("first_ci"))
+    w_days = Window.partitionBy(*keys).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = daily.select(*keys, "day", F.last("first_ci", ignorenulls=True).over(w_days).alias("later_ci"))
+    out = scanned.where(F.col("kind") == 0).join(later, [*keys, "day"], "left")
+    first_ci = F.coalesce("next_ci", "later_ci")
+    return out.select(
+        "booking_id", "client_id", "workplace_id", "space_id", "start_ts", "end_ts",
+        first_ci.alias("first_check_in_ts"),
+        F.coalesce(first_ci <= F.col("end_ts"), F.lit(False)).alias("attended"),
+    )
+
+
+def no_shows_by_space_day(attendance: DataFrame) -> DataFrame:
+    """Per space and UTC day of booking start: judged bookings, no-shows and their share
+    (half-up to 3 decimals)."""
+    from deskpulse.functions.money import half_up_ratio
+
+    agg = attendance.groupBy("space_id", F.to_date("start_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_if(~F.col("attended")).alias("no_shows")
+    )
+    return agg.withColumn("no_show_rate", half_up_ratio("no_shows", "bookings", 3))

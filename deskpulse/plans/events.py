@@ -102,6 +102,13 @@ def client_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.client_daily_activity(_events(spark, root), _silver(spark, root))
 
 
+def booking_no_shows(spark: SparkSession, root: str) -> DataFrame:
+    """Per space and day: finished bookings whose client never checked in at the booked
+    workplace between 15 minutes before the start and the end."""
+    attendance = activity.booking_attendance(_silver(spark, root), _events(spark, root))
+    return activity.no_shows_by_space_day(attendance)
+
+
 def run_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the client features table and of the minute occupancy aggregates."""
     features = client_feature_snapshot(spark, root).agg(F.count(F.lit(1)).alias("client_feature_rows"))

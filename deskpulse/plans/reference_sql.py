@@ -350,6 +350,22 @@ RUN_KPIS = _with(silver_cte(), ATTRS_CTE, DECODED_CTE, MINUTE_CTE) + """SELECT
   (SELECT count(*) FROM attrs) AS client_feature_rows, (SELECT count(*) FROM minutes) AS occupancy_rows"""
 
 
+BOOKING_NO_SHOWS = _with(silver_cte(), DECODED_CTE) + """, span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM decoded),
+judged AS (
+  SELECT s.* FROM silver s, span
+  WHERE s.status IN ('ACTIVE', 'COMPLETED') AND s.client_id IS NOT NULL AND s.workplace_id IS NOT NULL
+    AND s.start_ts IS NOT NULL AND s.end_ts IS NOT NULL AND s.start_ts >= span.lo AND s.end_ts <= span.hi
+), att AS (
+  SELECT j.space_id, CAST(j.start_ts AS DATE) AS day,
+    EXISTS (SELECT 1 FROM decoded d WHERE d.event_type = 'check_in' AND d.client_id = j.client_id
+            AND d.workplace_id = j.workplace_id AND d.ts >= j.start_ts - INTERVAL 15 MINUTE AND d.ts <= j.end_ts) AS attended
+  FROM judged j
+)
+SELECT space_id, day, count(*) AS bookings, count(*) FILTER (WHERE NOT attended) AS no_shows,
+  CAST((2000 * count(*) FILTER (WHERE NOT attended) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000.0 AS no_show_rate
+FROM att GROUP BY ALL"""
+
+
 def _load_checks(table: str, rules: list[tuple[str, str]]) -> str:
     cols = ",\n  ".join(f"{expr} AS {name}" for name, expr in rules)
     unions = "\nUNION ALL ".join(
@@ -485,6 +501,7 @@ def reference_sql() -> dict[str, str]:
         "workplace_visit_sessions": WORKPLACE_VISIT_SESSIONS,
         "client_daily_activity": CLIENT_DAILY_ACTIVITY,
         "run_kpis": RUN_KPIS,
+        "booking_no_shows": BOOKING_NO_SHOWS,
         "booking_csv_ingestion": BOOKING_CSV_INGESTION,
         "booking_event_ingestion": BOOKING_EVENT_INGESTION,
         "bronze_backfill": BRONZE_BACKFILL,

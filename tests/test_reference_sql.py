@@ -49,6 +49,7 @@ JOBS = {
     "workplace_visit_sessions": events.workplace_visit_sessions,
     "client_daily_activity": events.client_daily_activity,
     "run_kpis": events.run_kpis,
+    "booking_no_shows": events.booking_no_shows,
     "booking_csv_ingestion": quality.booking_csv_ingestion,
     "booking_event_ingestion": quality.booking_event_ingestion,
     "bronze_backfill": quality.bronze_backfill,
