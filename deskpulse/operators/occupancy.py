@@ -124,3 +124,17 @@ def zone_capacity_utilization(headcount: DataFrame, workplaces: DataFrame) -> Da
         "space_id", "zone", "day", "peak_headcount", "capacity",
         F.when(F.col("capacity") > 0, F.col("peak_headcount") / F.col("capacity").cast("double")).alias("utilization"),
     )
+
+
+UTILIZATION_MEASURES = {
+    "utilization_delta": lambda: F.sum("people_delta").cast("long"),
+    "event_count": lambda: F.sum("event_count").cast("long"),
+}
+
+
+def utilization_metrics(windows: DataFrame, measures: list[str], by: list[str], where=None) -> DataFrame:
+    """Summed net people and/or event counts over occupancy windows by any of space, zone and
+    window start (plain sums: on sliding windows each event counts five times)."""
+    if where is not None:
+        windows = windows.where(where)
+    return windows.groupBy(*by).agg(*[UTILIZATION_MEASURES[m]().alias(m) for m in measures])

@@ -194,3 +194,17 @@ def with_share_of_max(df: DataFrame, column: str, out: str = "bar_pct") -> DataF
     """
     top = df.agg(F.max(column).alias("_largest"))
     return df.crossJoin(F.broadcast(top)).withColumn(out, scaled_pct(column, "_largest")).drop("_largest")
+
+
+def metrics_over_time(
+    fact: DataFrame, measures: list[str], time_col: str, grain: str, between: tuple | None = None,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Named measures per ``grain`` bucket of a time column (``day``, ``week``, ``month``...),
+    optionally within an inclusive ``between`` range, and by further dimensions."""
+    rows = fact
+    if between is not None:
+        lo, hi = between
+        rows = rows.where((F.col(time_col) >= F.lit(lo).cast("timestamp")) & (F.col(time_col) <= F.lit(hi).cast("timestamp")))
+    bucket = F.date_trunc(grain, F.col(time_col)).alias(f"{time_col}_{grain}")
+    return rows.groupBy(bucket, *(by or [])).agg(*[MEASURES[m]().alias(m) for m in measures])

@@ -68,8 +68,17 @@ def end_of_input_marker(spark: SparkSession) -> DataFrame:
 
 
 def decoded_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Decoded events with event-time watermark; end-of-input markers advance it and are dropped."""
-    decoded = decode_messages(messages).where(F.col("reject_reason").isNull())
+    """Decoded events with event-time watermark; end-of-input markers advance it and are dropped.
+
+    Messages that fail to decode are dropped and counted: each micro-batch's
+    progress carries observed metrics ``decode`` with ``messages`` and ``rejected``.
+    """
+    observed = decode_messages(messages).observe(
+        "decode",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
+    decoded = observed.where(F.col("reject_reason").isNull())
     with_time = decoded.withWatermark("ts", lateness)
     return with_time.where(F.col("ts") < F.lit(END_OF_INPUT_TS).cast("timestamp"))
 
