@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
-def _sort_fields(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
+def sort_fields(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
+    """Struct fields that order rows by ``order_by`` with NULL and NaN lowest."""
     types = {f.name: f.dataType for f in df.schema.fields}
     fields: list[Column] = []
     flags: list[Column] = []
@@ -56,7 +57,7 @@ def last_per_key(
     payload = [c for c in columns if c not in keys]
     best = F.max(
         F.struct(
-            F.struct(*_sort_fields(df, order_by)).alias("sort_key"),
+            F.struct(*sort_fields(df, order_by)).alias("sort_key"),
             F.struct(*[F.col(c) for c in payload]).alias("row"),
         )
     ).alias("best")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.events import is_cancelled
 from deskpulse.functions.money import cents_to_double, half_up_ratio, mean_money, to_cents
-from deskpulse.functions.ordering import last_per_key
+from deskpulse.functions.ordering import last_per_key, sort_fields
 from deskpulse.operators.profiles import client_attributes
 from deskpulse.sources import schemas
 
@@ -52,7 +52,9 @@ def booking_measures(bookings: DataFrame, count_null_status: bool = True, unique
     )
 
 
-def _feature_columns(zero_defaults: bool) -> list[Column]:
+def feature_columns(zero_defaults: bool) -> list[Column]:
+    """The four feature columns from the measures of ``booking_measures``, rounded half-up;
+    with ``zero_defaults`` a client without bookings gets zeros instead of NULLs."""
     avg = mean_money("cents", "priced")
     bookings = F.col("bookings")
     rate = half_up_ratio("cancelled", "status_rows", 3)
@@ -82,7 +84,7 @@ def client_features(silver: DataFrame, profiles: DataFrame, as_of=DEFAULT_AS_OF)
     attrs = client_attributes(profiles).select("client_id", "segment", "city")
     measures = booking_measures(silver.where(F.col("client_id").isNotNull()))
     return attrs.join(measures, "client_id", "left").select(
-        "client_id", "segment", "city", *_feature_columns(True), _ts(as_of).alias("event_timestamp")
+        "client_id", "segment", "city", *feature_columns(True), _ts(as_of).alias("event_timestamp")
     )
 
 
@@ -93,7 +95,7 @@ def active_client_features(silver: DataFrame, profiles: DataFrame) -> DataFrame:
     attrs = client_attributes(profiles).select("client_id", "segment", "city")
     measures = booking_measures(silver, count_null_status=False)
     return measures.join(attrs, "client_id", "left").select(
-        "client_id", "segment", "city", *_feature_columns(False)
+        "client_id", "segment", "city", *feature_columns(False)
     )
 
 
@@ -166,7 +168,7 @@ def point_in_time_join(lookups: DataFrame, history: DataFrame, ttl_seconds: int
         F.lit(0).alias("side"),
         F.lit(None).cast("long").alias("lookup_id"),
         F.struct(
-            F.struct(*_order_struct(history, feat_cols)).alias("k"),
+            F.struct(*sort_fields(history, feat_cols)).alias("k"),
             F.struct(*feat_cols, F.col("event_timestamp").alias("feature_timestamp")).alias("v"),
         ).alias("snap"),
     ).where(F.col("client_id").isNotNull())
@@ -217,12 +219,6 @@ def point_in_time_join(lookups: DataFrame, history: DataFrame, ttl_seconds: int
     return out.unionByName(null_clients)
 
 
-def _order_struct(df: DataFrame, cols: list[str]) -> list[Column]:
-    from deskpulse.functions.ordering import _sort_fields
-
-    return _sort_fields(df, cols)
-
-
 def _seed_lookup_days(daily: DataFrame, look_days: DataFrame) -> DataFrame:
     """For each (client, day) with lookups, the newest snapshot of a strictly earlier day.
 

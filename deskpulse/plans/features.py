@@ -128,7 +128,7 @@ def trailing_features_by_day(
     spine = attrs.crossJoin(F.broadcast(day_df))
     out = spine.join(measures, ["day", "client_id"], "left")
     stamped = out.select(
-        "client_id", "segment", "city", *features._feature_columns(True),
+        "client_id", "segment", "city", *features.feature_columns(True),
         (F.to_timestamp(F.col("day")) + F.make_dt_interval(hours=F.lit(run_hour))).alias("event_timestamp"),
         "day",
     )

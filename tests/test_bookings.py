@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from deskpulse.operators import cleaning, features, quality
 from deskpulse.sources import schemas
@@ -67,12 +67,12 @@ def test_silver_keeps_latest_valid_copies(dirty):
 
 def test_silver_is_idempotent(dirty):
     once = cleaning.clean_bookings(dirty)
-    twice = cleaning.clean_bookings(once.select(*[c for c in once.columns]))
+    twice = cleaning.clean_bookings(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
 def test_non_iso_time_fails_the_job(spark, dirty):
-    bad = dirty.limit(1).withColumn("created_at", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("31/06/2026"))
+    bad = dirty.limit(1).withColumn("created_at", F.lit("31/06/2026"))
     with pytest.raises(Exception, match="ISO-8601"):
         cleaning.clean_bookings(bad).collect()
 
@@ -139,4 +139,3 @@ def test_revenue_fact_keeps_unknown_clients(spark, dirty, clients):
     by_client = {r["client_id"]: r for r in fact}
     assert by_client["U9"]["segment"] is None and by_client[None]["city"] is None
     assert by_client["U1"]["segment"] == "freelancer"
-    assert Row is not None

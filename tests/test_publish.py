@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from deskpulse.operators import occupancy, revenue
 from deskpulse.plans import bookings, events, publish
 from deskpulse.streaming import occupancy as so
@@ -104,4 +102,3 @@ def test_stream_reports_rejected_messages(spark):
     assert sum(m["messages"] for m in observed if m) == total
     rejected = total - events.workplace_events_decoded(spark, root).count()
     assert sum(m["rejected"] for m in observed if m) == rejected
-    assert F is not None
