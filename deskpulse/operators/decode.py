@@ -55,7 +55,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     fields = F.struct(
         *[F.col(f"_j.{c}").alias(c) for c in _PAYLOAD_FIELDS],
         ts.alias("ts"),
-        F.col("_j.metadata.device_id").alias("device_id"),
+        F.get_json_object(F.col("_j.metadata"), "$.device_id").alias("device_id"),
         people_delta(F.col("_j.event_type")).alias("people_delta"),
         reason.alias("reject_reason"),
     )

@@ -56,12 +56,13 @@ EVENT_MESSAGE = _schema(
     ("topic_partition", I), ("msg_offset", L), ("msg_key", S), ("payload", S), ("broker_ts", TS),
 )
 
-# JSON payload of a workplace event; unknown fields are ignored.
+# JSON payload of a workplace event; unknown fields are ignored. ``metadata`` is
+# kept as raw JSON text, so a metadata value of an unexpected type never makes
+# the whole message unreadable; ``device_id`` is extracted from it.
 EVENT_PAYLOAD = StructType([
     StructField("event_id", S), StructField("client_id", S), StructField("event_type", S),
     StructField("space_id", S), StructField("workplace_id", S), StructField("zone", S),
-    StructField("event_ts", S),
-    StructField("metadata", StructType([StructField("device_id", S)])),
+    StructField("event_ts", S), StructField("metadata", S),
     StructField("_corrupt_record", S),
 ])
 

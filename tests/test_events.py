@@ -39,15 +39,18 @@ def test_decoder_quarantines_with_reasons(spark):
         '[{"event_ts": "2026-06-01T10:00:00Z"}]',
         None,
         '{"event_type": "check_in", "event_ts": "2026-06-01"}',
+        '{"event_type": "check_in", "event_ts": "2026-06-01T10:00:00Z", "metadata": "not an object"}',
+        '{"event_type": "check_in", "event_ts": "2026-06-01T10:00:00Z", "metadata": {"device_id": "D1", "trace": "x"}}',
     ]
     rows = decode.decode_messages(_messages(spark, payloads)).orderBy("msg_offset").collect()
     reasons = [r["reject_reason"] for r in rows]
     assert reasons == [None, None, None, "bad_event_ts", "bad_event_ts", "missing_event_ts", "missing_event_ts",
-                       "invalid_json", "invalid_json", "invalid_json", "bad_event_ts"]
+                       "invalid_json", "invalid_json", "invalid_json", "bad_event_ts", None, None]
     assert rows[0]["zone"] == rows[1]["zone"] == "Café"
     assert rows[0]["ts"] == dt.datetime(2026, 6, 1, 10, 0, 0)
     assert rows[1]["ts"] == dt.datetime(2026, 6, 1, 10, 0, 0)
     assert rows[2]["ts"] == dt.datetime(2026, 6, 1, 10, 0, 0)
+    assert rows[11]["device_id"] is None and rows[12]["device_id"] == "D1"
 
 
 def _boundary_events(spark):
