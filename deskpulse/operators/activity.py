@@ -70,23 +70,27 @@ def late_events(events: DataFrame, allowance_seconds: int = 10) -> DataFrame:
     """Events arriving behind the watermark: the greatest ``ts`` among earlier arrivals minus
     the allowance. Arrival order is (broker_ts, topic_partition, msg_offset).
 
-    Arrivals are cut into minute blocks. Within a block a running max over
-    earlier rows is a window on that block only; the max of all earlier blocks
-    comes from a one-row-per-minute summary, whose running max is cheap.
+    Arrivals are cut into minute blocks. One window operator over each block
+    gives both the running max over earlier rows of the block and the block's
+    own max; the max of all earlier blocks then comes from a one-row-per-minute
+    summary (a single ordered pass over one row per minute of the stream's
+    span). Both uses read the same exchange, so events are decoded once.
     """
-    block = F.date_trunc("minute", "broker_ts")
-    # One exchange on the block feeds both the in-block window and the block summary.
-    rows = events.select("topic_partition", "msg_offset", "broker_ts", "ts", block.alias("block")).repartition("block")
-    w_in = (
-        Window.partitionBy("block")
-        .orderBy("broker_ts", "topic_partition", "msg_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = events.select(
+        "topic_partition", "msg_offset", "broker_ts", "ts", F.date_trunc("minute", "broker_ts").alias("block")
     )
-    rows = rows.withColumn("prev_in_block", F.max("ts").over(w_in))
-    blocks = rows.groupBy("block").agg(F.max("ts").alias("block_max"))
+    order = ["broker_ts", "topic_partition", "msg_offset"]
+    w_before = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({
+        "prev_in_block": F.max("ts").over(w_before),
+        "block_max": F.max("ts").over(w_all),
+    })
+    blocks = rows.select("block", "block_max").distinct()
     w_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = blocks.select("block", F.max("block_max").over(w_blocks).alias("prev_blocks"))
-    joined = rows.join(broadcast_if_small(seeds), "block", "left")
+    # One row per minute of arrival: AQE broadcasts it from its measured size.
+    joined = rows.join(seeds, "block", "left")
     high = F.greatest("prev_in_block", "prev_blocks")
     watermark = high - F.make_dt_interval(secs=F.lit(allowance_seconds))
     out = joined.select(
@@ -105,11 +109,13 @@ def visit_sessions(events: DataFrame) -> DataFrame:
     check-out sorts before a check-in. A check-in is closed by the next event
     when that is a check-out, else it stays open.
 
-    The events are shuffled once, into windows per client, workplace and day:
-    repeats are adjacent in window order and dropped there, and the next event
-    is a ``lead`` over the same window (no second exchange or sort). The next
-    event after a day's last check-in comes from a per-day summary (the first
-    event of each later day), so a hot client's history is never one partition.
+    Windows run per client, workplace and day. The first window operator marks
+    repeats (adjacent in window order) and also gives each day's first event;
+    the next event is a ``lead`` over the same window after dropping repeats.
+    The next event after a day's last check-in comes from the per-day firsts
+    (the first event of each later day), so a hot client's history is never
+    one partition, and both uses read the same exchange: events are decoded
+    and shuffled once.
     """
     keys = ["client_id", "workplace_id", "day"]
     rows = events.where(
@@ -119,18 +125,16 @@ def visit_sessions(events: DataFrame) -> DataFrame:
         "client_id", "workplace_id", "ts",
         F.when(F.col("event_type") == CHECK_OUT, 0).otherwise(1).alias("rank"),
         F.to_date("ts").alias("day"),
-    ).repartition(*keys)
-    # Both branches below read this one exchange (Spark reuses it), so the
-    # events are decoded and shuffled once.
+    )
     w = Window.partitionBy(*keys).orderBy("ts", "rank")
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     point = F.struct("ts", "rank")
-    unique = rows.withColumn("prev", F.lag(point).over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != point)
-    ).drop("prev")
+    marked = rows.withColumns({"prev": F.lag(point).over(w), "day_first": F.min(point).over(w_all)})
+    unique = marked.where(F.col("prev").isNull() | (F.col("prev") != point)).drop("prev")
     nxt = unique.withColumn("next", F.lead(point).over(w))
-    firsts = rows.groupBy(*keys).agg(F.min(point).alias("first"))
+    firsts = marked.select(*keys, "day_first").distinct()
     w_days = Window.partitionBy("client_id", "workplace_id").orderBy("day")
-    following = firsts.select(*keys, F.lead("first").over(w_days).alias("next_day_first"))
+    following = firsts.select(*keys, F.lead("day_first").over(w_days).alias("next_day_first"))
     ins = nxt.where(F.col("rank") == 1).join(following, keys, "left")
     after = F.coalesce(F.col("next"), F.col("next_day_first"))
     closed = after.isNotNull() & (after["rank"] == 0)
