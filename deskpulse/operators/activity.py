@@ -238,16 +238,18 @@ def booking_attendance(silver: DataFrame, events: DataFrame, grace_minutes: int
         F.lit(None).cast("string").alias("space_id"), F.lit(None).cast("timestamp").alias("start_ts"),
         F.lit(None).cast("timestamp").alias("end_ts"), F.col("ts").alias("ci"),
     )
-    rows = b.unionByName(c).withColumn("day", F.to_date("t")).repartition(*keys, "day")
-    w = (
-        Window.partitionBy(*keys, "day").orderBy(F.col("t").desc(), F.col("kind").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scanned = rows.withColumn("next_ci", F.last("ci", ignorenulls=True).over(w))
-    daily = rows.groupBy(*keys, "day").agg(F.min("ci").alias("first_ci"))
+    rows = b.unionByName(c).withColumn("day", F.to_date("t"))
+    w = Window.partitionBy(*keys, "day").orderBy(F.col("t").desc(), F.col("kind").desc())
+    scanned = rows.withColumns({
+        "next_ci": F.last("ci", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "first_ci": F.min("ci").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    # The per-day first check-ins come from the same window operator, so both
+    # branches read one exchange and the inputs are computed once.
+    daily = scanned.select(*keys, "day", "first_ci").distinct()
     w_days = Window.partitionBy(*keys).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = daily.select(*keys, "day", F.last("first_ci", ignorenulls=True).over(w_days).alias("later_ci"))
-    out = scanned.where(F.col("kind") == 0).join(later, [*keys, "day"], "left")
+    out = scanned.where(F.col("kind") == 0).drop("first_ci").join(later, [*keys, "day"], "left")
     first_ci = F.coalesce("next_ci", "later_ci")
     return out.select(
         "booking_id", "client_id", "workplace_id", "space_id", "start_ts", "end_ts",

@@ -77,21 +77,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared folder and read it back.
-
-    Used where one intermediate result feeds two branches of a plan that Spark
-    would otherwise compute twice (branches prune columns differently, so their
-    exchanges are not reused). The written table is reliable storage: a lost
-    executor does not force recomputing it, and it cuts the lineage.
-    (``Dataset.checkpoint`` would compute the data twice: once for the action
-    and once more to write the checkpoint.)
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
