@@ -124,26 +124,20 @@ def run_replay(
     checkpoint: str,
     start: callable,
 ) -> None:
-    """Replay a finite topic through a streaming query, then close it with the end marker.
+    """Replay a finite topic through a streaming query and close it with the end marker.
 
     ``build(messages)`` turns the message stream into the output stream;
-    ``start(stream, checkpoint)`` starts it with ``availableNow``. The first
-    run consumes the topic; the marker is then landed in the control folder
-    and a second run from the same checkpoint processes it, which closes every
-    window still open.
+    ``start(stream, checkpoint)`` starts it with ``availableNow``. The marker
+    is landed in the control folder with the replay, so the run that consumes
+    the topic also moves the watermark past every window; the closing
+    (no-data) micro-batch then emits the windows still open. A restart from
+    the same checkpoint finds nothing new and emits nothing.
     """
-    def messages() -> DataFrame:
-        data = read_topic(spark, "parquet", {"pathGlobFilter": source_glob}, source_dir)
-        control = read_topic(spark, "parquet", {}, control_dir)
-        return data.unionByName(control)
-
     if not path_exists(spark, control_dir):
-        # The control folder must exist before the stream starts; an empty marker-schema file.
-        spark.createDataFrame([], schemas.EVENT_MESSAGE).write.mode("overwrite").parquet(control_dir)
-    q = start(build(messages()), checkpoint)
-    q.awaitTermination()
-    end_of_input_marker(spark).coalesce(1).write.mode("append").parquet(control_dir)
-    q = start(build(messages()), checkpoint)
+        end_of_input_marker(spark).coalesce(1).write.mode("overwrite").parquet(control_dir)
+    data = read_topic(spark, "parquet", {"pathGlobFilter": source_glob}, source_dir)
+    control = read_topic(spark, "parquet", {}, control_dir)
+    q = start(build(data.unionByName(control)), checkpoint)
     q.awaitTermination()
 
 

@@ -301,3 +301,18 @@ def test_feature_contract_reports_every_metric(spark):
 
 def test_reference_views_exist():
     assert duck(data_root("sf0.001")).execute("SELECT count(*) FROM booking_loads").fetchall()[0][0] > 0
+
+
+def test_upsert_sink_skips_replayed_batch(spark):
+    base = tempfile.mkdtemp(prefix="deskpulse-upsert-")
+    write = so._upsert_writer(base, ["window_start", "space_id", "zone"])
+    t0 = dt.datetime(2026, 6, 1, 10, 0)
+    t1 = dt.datetime(2026, 6, 1, 10, 5)
+    first = spark.createDataFrame([(t0, t1, "S1", "Z1", 1, 1), (t0, t1, None, "Z1", 0, 1)], schemas.OCCUPANCY)
+    second = spark.createDataFrame([(t0, t1, "S1", "Z1", 2, 3)], schemas.OCCUPANCY)
+    write(first, 0)
+    write(second, 1)
+    after = sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str)
+    write(first, 1)  # a replay of batch 1 with other rows is skipped
+    assert sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str) == after
+    assert sorted((r[2], r[4], r[5]) for r in after if r[2]) == [("S1", 2, 3)] and len(after) == 2
