@@ -59,21 +59,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. When the session has none (a local
-    session in tests or a notebook), a folder under the SQL warehouse is
-    registered as the checkpoint folder, so jobs never depend on a
-    machine-local temporary folder that other executors cannot see.
+    session in tests or a notebook), a folder under the SQL warehouse is used
+    and registered as the context's checkpoint folder, so jobs never depend on
+    a machine-local temporary folder that other executors cannot see.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         if warehouse.startswith("file:"):
             warehouse = warehouse[len("file:"):]
         path = os.path.join(warehouse, "_deskpulse_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
