@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import history
 from deskpulse.operators.cleaning import clean_bookings
 from deskpulse.operators.decode import decoded_events
-from deskpulse.session import run_dir, prepare_session
+from deskpulse.session import prepare_session, run_dir, shared_dir
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import conform, read_table
 
@@ -78,7 +78,7 @@ def silver_bookings_incremental_merge(spark: SparkSession, root: str, batch_days
     )
 
 
-def run_lineage(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def run_lineage(spark: SparkSession, root: str, run_id: str | None = None, log: str | None = None) -> DataFrame:
     """The source -> target edges of one pipeline run with the rows read from each source,
     appended to a lineage log. Edges follow the data flow of the jobs: bronze loads feed
     silver, silver and profiles feed the client features and the revenue fact, decoded
@@ -103,7 +103,10 @@ def run_lineage(spark: SparkSession, root: str, run_id: str | None = None) -> Da
     out = edges[0]
     for e in edges[1:]:
         out = out.unionByName(e)
-    log = f"{run_dir(spark, 'lineage')}/edges"
-    out.write.mode("append").parquet(log)
-    return spark.read.parquet(log)
+    log = log or f"{shared_dir(spark)}/lineage/edges"
+    out.write.mode("append").partitionBy("run_id").parquet(log)
+    # The log keeps every run; this run's edges are returned.
+    return spark.read.parquet(log).where(F.col("run_id") == run_id).select(
+        "run_id", "job", "source", "target", "rows", "captured_at"
+    )
 

@@ -90,6 +90,8 @@ def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = No
         bronze, f"{base}/reports", skip_dates=done, raise_on_failure=False,
     )
     files.write_partitions(checks.where(~F.col("load_passed")), ledger)
+    if not files.path_exists(spark, bronze):
+        return spark.createDataFrame([], schemas.BOOKING_LOAD)
     out = files.read_partitioned(spark, bronze)
     return out.select(*[F.col(c).cast(schemas.BOOKING_LOAD[c].dataType) for c in schemas.BOOKING_LOAD.fieldNames()])
 
