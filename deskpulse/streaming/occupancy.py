@@ -60,8 +60,17 @@ def read_topic(spark: SparkSession, fmt: str, options: dict, path: str | None =
 
 
 def end_of_input_marker(spark: SparkSession) -> DataFrame:
-    """The one-row marker message that closes every open window of a finite replay."""
-    payload = json.dumps({"event_type": END_OF_INPUT_EVENT, "event_ts": END_OF_INPUT_TS})
+    """The one-row marker message that closes every open window of a finite replay.
+
+    Its location and client fields are filled, so filters that Spark pushes
+    below the watermark node (such as "space and zone are not NULL") keep it
+    and it still moves the watermark; the event-time filter after the
+    watermark removes it from every result.
+    """
+    payload = json.dumps({
+        "client_id": END_OF_INPUT_EVENT, "event_type": END_OF_INPUT_EVENT, "space_id": END_OF_INPUT_EVENT,
+        "workplace_id": END_OF_INPUT_EVENT, "zone": END_OF_INPUT_EVENT, "event_ts": END_OF_INPUT_TS,
+    })
     return spark.createDataFrame(
         [(-1, -1, None, payload)], "topic_partition int, msg_offset long, msg_key string, payload string"
     ).withColumn("broker_ts", F.current_timestamp())

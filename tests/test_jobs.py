@@ -316,3 +316,14 @@ def test_upsert_sink_skips_replayed_batch(spark):
     write(first, 1)  # a replay of batch 1 with other rows is skipped
     assert sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str) == after
     assert sorted((r[2], r[4], r[5]) for r in after if r[2]) == [("S1", 2, 3)] and len(after) == 2
+
+
+def test_streaming_headcount_equals_batch(spark):
+    from deskpulse.streaming.headcount import running_headcount_stream
+
+    root = data_root("sf0.001")
+    base = tempfile.mkdtemp(prefix="deskpulse-headcount-")
+    start = lambda s, c: so.start_append(s, f"{base}/sink", c)
+    so.run_replay(spark, running_headcount_stream, root, streams.TOPIC_GLOB, f"{base}/control", f"{base}/ckpt", start)
+    got = spark.read.parquet(f"{base}/sink").select("space_id", "zone", "minute", "headcount").collect()
+    assert_same_rows(got, events.running_zone_headcount(spark, root).collect())
