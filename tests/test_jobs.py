@@ -222,7 +222,10 @@ def test_stream_restart_adds_nothing(spark):
     root = data_root("sf0.001")
     base = tempfile.mkdtemp(prefix="deskpulse-stream-")
     sink, ckpt = f"{base}/sink", f"{base}/ckpt"
-    start = lambda s, c: so.start_append(s, sink, c)
+
+    def start(stream, ckpt):
+        return so.start_append(stream, sink, ckpt)
+
     so.run_replay(spark, so.occupancy_windows, root, streams.TOPIC_GLOB, f"{base}/control", ckpt, start)
     first = sorted(map(tuple, so.read_sink(spark, sink).collect()), key=str)
     q = start(so.occupancy_windows(so.read_topic(spark, "parquet", {"pathGlobFilter": streams.TOPIC_GLOB}, root)
@@ -323,7 +326,10 @@ def test_streaming_headcount_equals_batch(spark):
 
     root = data_root("sf0.001")
     base = tempfile.mkdtemp(prefix="deskpulse-headcount-")
-    start = lambda s, c: so.start_append(s, f"{base}/sink", c)
+
+    def start(stream, ckpt):
+        return so.start_append(stream, f"{base}/sink", ckpt)
+
     so.run_replay(spark, running_headcount_stream, root, streams.TOPIC_GLOB, f"{base}/control", f"{base}/ckpt", start)
     got = spark.read.parquet(f"{base}/sink").select("space_id", "zone", "minute", "headcount").collect()
     assert_same_rows(got, events.running_zone_headcount(spark, root).collect())
