@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.events import is_cancelled
-from deskpulse.functions.money import cents_to_double, half_up_ratio, mean_money, to_cents
+from deskpulse.functions.money import (
+    cents_to_double,
+    clean_double,
+    exact_mean_money,
+    exact_ratio,
+    half_up_ratio,
+    mean_money,
+    to_cents,
+)
 from deskpulse.functions.ordering import last_per_key, sort_fields
 from deskpulse.operators.profiles import client_attributes
 from deskpulse.sources import schemas
@@ -231,3 +239,38 @@ def _seed_lookup_days(daily: DataFrame, look_days: DataFrame) -> DataFrame:
     w = Window.partitionBy("client_id").orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
     prior = days.select("client_id", "day", F.max("best").over(w).alias("seed"))
     return prior.groupBy("client_id", "day").agg(F.max("seed").alias("seed"))
+
+
+def feature_drift(history: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
+    """Day-over-day drift of the mean client features per segment in the offline store.
+
+    Per segment (NULL dropped, text exact) and UTC day of event_timestamp: rows,
+    the mean average booking value (exact on cents), the mean booking count and
+    the mean cancellation rate (exact on thousandths), and the percent change of
+    the mean booking value against the segment's previous day with rows;
+    ``drifted`` when its magnitude exceeds ``threshold_pct``. The window runs per
+    segment over one row per day.
+    """
+    daily = history.where(F.col("segment").isNotNull()).groupBy(
+        "segment", F.to_date("event_timestamp").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(to_cents("avg_booking_value_30d")).alias("value_cents"),
+        F.count(to_cents("avg_booking_value_30d")).alias("valued"),
+        F.sum("bookings_30d").alias("bookings"),
+        F.count("bookings_30d").alias("counted"),
+        F.sum(F.round(clean_double("cancelled_booking_rate_30d") * 1000).cast("long")).alias("rate_milli"),
+        F.count(clean_double("cancelled_booking_rate_30d")).alias("rated"),
+    )
+    means = daily.select(
+        "segment", "day", "rows",
+        exact_mean_money("value_cents", "valued").alias("mean_avg_booking_value"),
+        exact_ratio("bookings", "counted").alias("mean_bookings"),
+        F.when(F.col("rated") > 0, F.col("rate_milli").cast("double") / (F.col("rated") * 1000).cast("double"))
+        .alias("mean_cancel_rate"),
+    )
+    prev = F.lag("mean_avg_booking_value").over(Window.partitionBy("segment").orderBy("day"))
+    change = F.when(prev != 0, (F.col("mean_avg_booking_value") - prev) * 100.0 / prev)
+    return means.withColumn("avg_value_change_pct", change).withColumn(
+        "drifted", F.coalesce(F.abs(F.col("avg_value_change_pct")) > threshold_pct, F.lit(False))
+    )

@@ -135,3 +135,11 @@ def feature_contract_check(
 def feature_store_daily_quality(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return quality.daily_store_quality(read_table(spark, root, "feature_snapshots"))
+
+
+def feature_drift_by_segment(spark: SparkSession, root: str, threshold_pct: float = 20.0) -> DataFrame:
+    """Monitor the offline store: day-over-day drift of mean client features per segment."""
+    from deskpulse.operators.features import feature_drift
+
+    prepare_session(spark)
+    return feature_drift(read_table(spark, root, "feature_snapshots"), threshold_pct)

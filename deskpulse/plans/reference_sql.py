@@ -366,6 +366,28 @@ SELECT space_id, day, count(*) AS bookings, count(*) FILTER (WHERE NOT attended)
 FROM att GROUP BY ALL"""
 
 
+FEATURE_DRIFT_BY_SEGMENT = f"""WITH d AS (
+  SELECT segment, CAST(event_timestamp AS DATE) AS day, count(*) AS rows,
+    sum({_cents('avg_booking_value_30d')}) AS value_cents, count({_cents('avg_booking_value_30d')}) AS valued,
+    sum(bookings_30d) AS bookings, count(bookings_30d) AS counted,
+    sum(CAST(round(CASE WHEN NOT isnan(cancelled_booking_rate_30d) THEN cancelled_booking_rate_30d END * 1000) AS BIGINT)) AS rate_milli,
+    count(CASE WHEN NOT isnan(cancelled_booking_rate_30d) THEN cancelled_booking_rate_30d END) AS rated
+  FROM feature_snapshots WHERE segment IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT segment, day, rows,
+    CASE WHEN valued > 0 THEN CAST(value_cents AS DOUBLE) / CAST(valued * 100 AS DOUBLE) END AS mean_avg_booking_value,
+    CASE WHEN counted <> 0 THEN CAST(bookings AS DOUBLE) / CAST(counted AS DOUBLE) END AS mean_bookings,
+    CASE WHEN rated > 0 THEN CAST(rate_milli AS DOUBLE) / CAST(rated * 1000 AS DOUBLE) END AS mean_cancel_rate
+  FROM d
+), c AS (
+  SELECT *, lag(mean_avg_booking_value) OVER (PARTITION BY segment ORDER BY day) AS prev FROM m
+)
+SELECT segment, day, rows, mean_avg_booking_value, mean_bookings, mean_cancel_rate,
+  CASE WHEN prev <> 0 THEN (mean_avg_booking_value - prev) * 100.0 / prev END AS avg_value_change_pct,
+  coalesce(abs(CASE WHEN prev <> 0 THEN (mean_avg_booking_value - prev) * 100.0 / prev END) > 20.0, FALSE) AS drifted
+FROM c"""
+
+
 def _load_checks(table: str, rules: list[tuple[str, str]]) -> str:
     cols = ",\n  ".join(f"{expr} AS {name}" for name, expr in rules)
     unions = "\nUNION ALL ".join(
@@ -506,6 +528,7 @@ def reference_sql() -> dict[str, str]:
         "booking_event_ingestion": BOOKING_EVENT_INGESTION,
         "bronze_backfill": BRONZE_BACKFILL,
         "feature_store_daily_quality": FEATURE_STORE_DAILY_QUALITY,
+        "feature_drift_by_segment": FEATURE_DRIFT_BY_SEGMENT,
         "latest_features": LATEST_FEATURES,
         "feature_materialization": FEATURE_MATERIALIZATION,
         "feature_view_projection": FEATURE_VIEW_PROJECTION,

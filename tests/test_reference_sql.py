@@ -54,6 +54,7 @@ JOBS = {
     "booking_event_ingestion": quality.booking_event_ingestion,
     "bronze_backfill": quality.bronze_backfill,
     "feature_store_daily_quality": quality.feature_store_daily_quality,
+    "feature_drift_by_segment": quality.feature_drift_by_segment,
     "latest_features": features.latest_features,
     "feature_materialization": features.feature_materialization,
     "feature_view_projection": features.feature_view_projection,
