@@ -58,38 +58,47 @@ def booking_revenue_fact(spark: SparkSession, root: str, run_date: str = revenue
 
 
 def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and distinct clients per client segment over the revenue fact, as label, value, clients."""
     return revenue.revenue_by_segment(_fact(spark, root))
 
 
 def segment_drilldown(spark: SparkSession, root: str, segment: str = "corporate") -> DataFrame:
+    """Revenue and distinct clients per space within one segment (default corporate)."""
     return revenue.segment_drilldown(_fact(spark, root), segment)
 
 
 def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, booking count and distinct clients per client city over the revenue fact."""
     return revenue.revenue_by_city(_fact(spark, root))
 
 
 def bookings_by_space_status(spark: SparkSession, root: str) -> DataFrame:
+    """Booking count, revenue, mean booking value and distinct clients by space, workplace type and status."""
     return revenue.bookings_by_space_status(_fact(spark, root))
 
 
 def cancellation_rate_by_segment_city(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cancelled bookings and cancelled revenue per client segment and city."""
     return revenue.cancellation_by_segment_city(_fact(spark, root))
 
 
 def top_spaces_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten spaces with the highest booking revenue, ranked."""
     return revenue.top_spaces_by_revenue(_fact(spark, root), k)
 
 
 def weekly_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, bookings and distinct clients per week of booking start and client segment."""
     return revenue.weekly_revenue_by_segment(_silver(spark, root), read_table(spark, root, "client_profiles"))
 
 
 def booking_demand_by_day_type(spark: SparkSession, root: str) -> DataFrame:
+    """Non-cancelled bookings, booked hours and revenue per day of use and workplace type."""
     return revenue.booking_demand_by_day_type(_silver(spark, root))
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: mean client booking value, client count, revenue and a bar width relative to the largest mean."""
     return revenue.segment_summary(client_feature_snapshot(spark, root))
 
 
@@ -104,6 +113,7 @@ def booking_value_quantiles_by_segment(spark: SparkSession, root: str, accuracy:
 
 
 def booking_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How bookings change status between consecutive daily loads, with transition and booking counts."""
     prepare_session(spark)
     return history.status_transitions(read_table(spark, root, "booking_loads"))
 

@@ -36,26 +36,32 @@ def deduplicated_workplace_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locate_workplace_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each decoded event with its workplace's space and zone when the workplace is known."""
     return activity.locate_events(_events(spark, root), read_table(spark, root, "workplaces"))
 
 
 def event_location_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Per known workplace: events with a space and zone, and how many disagree with the dimension."""
     return activity.location_mismatches(_events(spark, root), read_table(spark, root, "workplaces"))
 
 
 def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Events arriving more than the 10-second allowance behind the running watermark, with their lateness."""
     return activity.late_events(_events(spark, root, ("broker_ts",)))
 
 
 def workplace_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Check-ins paired with the next check-out per client and workplace, with durations."""
     return activity.visit_sessions(_events(spark, root))
 
 
 def frequent_event_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients with at least one percent of all decoded events, with their counts and shares."""
     return activity.frequent_clients(_events(spark, root))
 
 
 def approx_distinct_clients_by_space_day(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct clients per space and UTC day, with exact event counts."""
     return activity.distinct_clients_by_space_day(_events(spark, root))
 
 
@@ -75,30 +81,37 @@ def occupancy_by_minute_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def utilization_by_space(spark: SparkSession, root: str) -> DataFrame:
+    """Summed net people and event counts of the sliding windows per space."""
     return occupancy.utilization_by_space(occupancy_sliding_batch(spark, root))
 
 
 def hourly_utilization_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Summed net people and event counts of the sliding windows per hour, space and zone."""
     return occupancy.hourly_utilization(occupancy_sliding_batch(spark, root))
 
 
 def zone_timeseries(spark: SparkSession, root: str) -> DataFrame:
+    """Net people per window start and 'space / zone' label over the sliding windows, in time order."""
     return occupancy.zone_timeseries(occupancy_sliding_batch(spark, root))
 
 
 def space_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per space and zone: summed net people and events over the minute buckets, with a bar width."""
     return occupancy.space_summary(occupancy_by_minute_export(spark, root))
 
 
 def running_zone_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Net headcount per space and zone at the end of each minute with events, restarting at midnight UTC."""
     return occupancy.running_headcount(_events(spark, root))
 
 
 def zone_capacity_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Daily peak headcount per space and zone against the zone's seat capacity."""
     return occupancy.zone_capacity_utilization(running_zone_headcount(spark, root), read_table(spark, root, "workplaces"))
 
 
 def client_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and UTC day: check-ins, bookings created and their value."""
     return activity.client_daily_activity(_events(spark, root), _silver(spark, root))
 
 

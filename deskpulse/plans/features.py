@@ -26,6 +26,7 @@ def latest_features(spark: SparkSession, root: str, end: str = "2026-06-29 00:00
 
 
 def feature_view_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Offline feature rows in the serving view's column order, features as single precision."""
     prepare_session(spark)
     return features.feature_view(read_table(spark, root, "feature_snapshots"))
 

@@ -133,6 +133,7 @@ def feature_contract_check(
 
 
 def feature_store_daily_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Contract quality metrics of the offline feature store for each day of snapshots."""
     prepare_session(spark)
     return quality.daily_store_quality(read_table(spark, root, "feature_snapshots"))
 
