@@ -31,6 +31,12 @@ def replace_silver_table(spark: SparkSession, bronze_path: str, table: str = "si
     return spark.table(table)
 
 
+def replace_gold_table(spark: SparkSession, root: str, table: str = "gold.client_features") -> DataFrame:
+    """Replace the gold client features table (every client id with clean bookings) whole."""
+    files.replace_table(bookings.gold_active_client_features(spark, root), table)
+    return spark.table(table)
+
+
 def write_client_features(spark: SparkSession, root: str, gold_path: str, offline_path: str,
                           as_of: str = "2026-06-30 03:00:00") -> DataFrame:
     """Write the client feature snapshot to gold and to the offline store (both overwritten)."""

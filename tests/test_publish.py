@@ -102,3 +102,11 @@ def test_stream_reports_rejected_messages(spark):
     assert sum(m["messages"] for m in observed if m) == total
     rejected = total - events.workplace_events_decoded(spark, root).count()
     assert sum(m["rejected"] for m in observed if m) == rejected
+
+
+def test_gold_table_replaced_whole(spark):
+    root = data_root("odd")
+    first = publish.replace_gold_table(spark, root, "lake_gold.client_features").collect()
+    again = publish.replace_gold_table(spark, root, "lake_gold.client_features").collect()
+    assert_same_rows(first, again)
+    assert_same_rows(first, bookings.gold_active_client_features(spark, root).collect())
