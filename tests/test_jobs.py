@@ -333,3 +333,21 @@ def test_streaming_headcount_equals_batch(spark):
     so.run_replay(spark, running_headcount_stream, root, streams.TOPIC_GLOB, f"{base}/control", f"{base}/ckpt", start)
     got = spark.read.parquet(f"{base}/sink").select("space_id", "zone", "minute", "headcount").collect()
     assert_same_rows(got, events.running_zone_headcount(spark, root).collect())
+
+
+def test_daily_backfill_job_matches_rebuild_on_every_day(spark):
+    """The registered backfill (61 days) equals silver-as-of-day plus trailing features, day by day."""
+    from functools import reduce
+
+    from deskpulse.operators import cleaning
+    from deskpulse.operators import features as fe
+
+    root = data_root("sf0.001")
+    loads = read_table(spark, root, "booking_loads")
+    profiles = read_table(spark, root, "client_profiles")
+    got = features.daily_feature_backfill(spark, root).collect()
+    days = [dt.date(2026, 5, 1) + dt.timedelta(days=i) for i in range(61)]
+    per_day = [fe.trailing_client_features(cleaning.bookings_as_of(loads, d.isoformat()), profiles, f"{d} 03:00:00")
+               for d in days]
+    want = reduce(lambda a, b: a.unionByName(b), per_day).collect()
+    assert_same_rows(got, want)
