@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.events import CHECK_IN, CANCELLED
+from deskpulse.functions.events import CANCELLED, CHECK_IN
+from deskpulse.functions.money import to_cents
 
 # Weights of the daily engagement score: a check-in is the unit; creating a
 # booking counts three check-ins; every 1,000 of booked value adds one.
@@ -20,21 +21,23 @@ def engagement_scores(activity: DataFrame, attrs: DataFrame, trailing_days: int
     ``engagement_score`` weighs the day's check-ins, bookings created and
     booked value; ``score_7d`` sums it over the trailing ``trailing_days``
     days (a range window per client over day numbers: one row per active day,
-    so partitions stay small).
+    so partitions stay small). Scores are summed exactly in units of 1/100,000
+    (booked value is whole cents, and 1,000 of value is one point) and
+    converted to double once.
     """
-    score = (
-        F.col("check_ins") * CHECK_IN_WEIGHT
-        + F.col("bookings_created") * BOOKING_WEIGHT
-        + F.col("booking_value") / 1000.0 * VALUE_WEIGHT_PER_1000
-    )
-    rows = activity.join(attrs.select("client_id", "segment"), "client_id", "inner").withColumn(
-        "engagement_score", F.round(score, 3)
-    )
+    unit = 100_000
+    units = (
+        F.col("check_ins") * int(CHECK_IN_WEIGHT * unit)
+        + F.col("bookings_created") * int(BOOKING_WEIGHT * unit)
+        + to_cents("booking_value") * int(VALUE_WEIGHT_PER_1000)
+    ).cast("long")
+    rows = activity.join(attrs.select("client_id", "segment"), "client_id", "inner").withColumn("units", units)
     day_no = F.datediff("day", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("client_id").orderBy(day_no).rangeBetween(-(trailing_days - 1), 0)
     return rows.select(
-        "client_id", "segment", "day", "check_ins", "bookings_created", "booking_value", "engagement_score",
-        F.round(F.sum("engagement_score").over(w), 3).alias("score_7d"),
+        "client_id", "segment", "day", "check_ins", "bookings_created", "booking_value",
+        (F.col("units") / float(unit)).alias("engagement_score"),
+        (F.sum("units").over(w) / float(unit)).alias("score_7d"),
     )
 
 

@@ -351,3 +351,22 @@ def test_daily_backfill_job_matches_rebuild_on_every_day(spark):
                for d in days]
     want = reduce(lambda a, b: a.unionByName(b), per_day).collect()
     assert_same_rows(got, want)
+
+
+def test_engagement_scores_against_pandas(spark):
+    root = data_root("odd")
+    activity = events.client_daily_activity(spark, root).toPandas()
+    registered = set(r["client_id"] for r in read_table(spark, root, "client_profiles").select("client_id").collect())
+    activity = activity[activity["client_id"].isin(registered)].copy()
+    activity["units"] = (activity["check_ins"] * 100_000 + activity["bookings_created"] * 300_000
+                         + (activity["booking_value"] * 100).round().astype("int64"))
+    want = {}
+    for client, rows in activity.groupby("client_id"):
+        for r in rows.itertuples():
+            window = rows[(rows["day"] <= r.day) & (rows["day"] > r.day - dt.timedelta(days=7))]
+            want[(client, r.day)] = (r.units / 100_000, int(window["units"].sum()) / 100_000)
+    got = {(r["client_id"], r["day"]): (r["engagement_score"], r["score_7d"])
+           for r in daily.client_engagement_score_daily(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (score, week) in want.items():
+        assert got[key] == (score, week)
