@@ -141,7 +141,7 @@ def top_spaces_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("cents").desc_nulls_last(), F.col("space_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "space_id", cents_to_double("cents").alias("revenue")
-    )
+    ).orderBy("rank")
 
 
 def weekly_revenue_by_segment(silver: DataFrame, profiles: DataFrame) -> DataFrame:
