@@ -46,3 +46,21 @@ def test_scans_read_only_needed_columns(spark):
     decoded = events.workplace_events_decoded(spark, data_root("sf0.001"))
     scan = [line for line in decoded._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line][0]
     assert "msg_key" not in scan and "broker_ts" not in scan
+
+
+@pytest.mark.parametrize("job", [bookings.client_feature_snapshot, events.occupancy_sliding_batch,
+                                 features.point_in_time_join, events.workplace_visit_sessions],
+                         ids=lambda j: j.__name__)
+def test_partitioning_changes_no_result(spark, job):
+    from tests.compare import assert_same_rows
+
+    root = data_root("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = job(spark, root).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = job(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(few, many)
