@@ -110,3 +110,23 @@ def test_gold_table_replaced_whole(spark):
     again = publish.replace_gold_table(spark, root, "lake_gold.client_features").collect()
     assert_same_rows(first, again)
     assert_same_rows(first, bookings.gold_active_client_features(spark, root).collect())
+
+
+def test_clustered_layout_gives_disjoint_file_ranges(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from deskpulse.sources import files
+
+    root = data_root("sf0.01")
+    path = os.path.join(_tmp("layout"), "occ")
+    files.write_clustered(events.occupancy_by_minute_export(spark, root), publish.OCCUPANCY_LAYOUT, path, partitions=4)
+    ranges = []
+    for f in sorted(glob.glob(f"{path}/*.parquet")):
+        col = pq.read_table(f, columns=["window_start"]).column(0).to_pylist()
+        if col:
+            assert col == sorted(col)
+            ranges.append((min(col), max(col)))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
