@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.session import run_dir
 
+#: Texts go to Python functions in batches of about this many bytes, however long they are.
+BATCH_BYTES = 16 << 20
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -28,6 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the bytes of a batch that its session hands to Python functions.
+
+    Spark's usual limit is a number of rows, which very long texts turn into any amount of memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it was."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

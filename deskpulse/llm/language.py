@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import text_blocks
+from deskpulse.llm.common import in_small_batches, text_blocks
 
 ORDER = 4
 UNKNOWN = "und"
@@ -182,7 +182,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageMo
     set the limits for rejection: no text of a known language among them comes near being rejected.
     Without rows the models know no language.
     """
-    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    known = in_small_batches(docs).where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
@@ -225,7 +225,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     name. A null text, or one without letters, is ``und``, scores 0 and is rejected. A text in none
     of the known languages is rejected too, but still gets the nearest one.
     """
-    found = docs.withColumn("_language", identified(F.col("text"), models, docs))
+    found = in_small_batches(docs).withColumn("_language", identified(F.col("text"), models, docs))
     return found.select(
         *docs.columns,
         F.col("_language.language").alias("lang_pred"),

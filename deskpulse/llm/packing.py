@@ -6,8 +6,9 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.common import numbered, stored
+from deskpulse.llm.common import in_small_batches, numbered, stored
 
 CAPACITY = 2048
 #: The id behind each document.
@@ -27,6 +28,8 @@ GROUPS = 64
 ROUNDS = 200
 _RATE = 8.0
 _CACHED_WORDS = 600_000
+#: The words that a Python process goes on with when these are full, and between tasks: those it met first, so mostly frequent ones.
+_KEPT_WORDS = 60_000
 
 
 class _Letters(dict[int, str]):
@@ -86,10 +89,17 @@ class WordTokenizer:
         if not self.by_word:
             return self.words.whole(text)
         if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+            self.trim()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+    def trim(self) -> None:
+        """Forget most words."""
+        kept = list(islice(self.words.items(), _KEPT_WORDS))
+        self.words.clear()
+        self.words.update(kept)
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer at ``path``, read once per Python process."""
@@ -102,19 +112,20 @@ def pieces_column(text: Column, path: str, capacity: int = CAPACITY) -> Column:
     A document is its ids and ``END``; a null text is empty. It is cut only if it is longer than a sequence.
     """
 
+    def cut(tokenizer: WordTokenizer, text: str | None) -> list[dict[str, int]]:
+        ids = tokenizer.encode(text or "") + END.to_bytes(4, "little")
+        parts = (ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))
+        return [
+            {"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+            for i, part in enumerate(parts)
+        ]
+
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        tokenizer, out = load_tokenizer(path), []
-        for text in texts:
-            ids = tokenizer.encode(text or "") + END.to_bytes(4, "little")
-            parts = (ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))
-            out.append(
-                [
-                    {"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                    for i, part in enumerate(parts)
-                ]
-            )
-        return pd.Series(out)
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = load_tokenizer(path)
+        for texts in batches:
+            yield pd.Series([cut(tokenizer, text) for text in texts])
+        tokenizer.trim()
 
     return pieces(text)
 
@@ -263,7 +274,7 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY) -> Data
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset. Every row is packed,
     repeated ones too. Only the counts per length go to the driver, at most ``capacity`` of them.
     """
-    cut = docs.select("doc_id", F.explode(pieces_column(F.col("text"), path, capacity)).alias("cut"))
+    cut = in_small_batches(docs).select("doc_id", F.explode(pieces_column(F.col("text"), path, capacity)).alias("cut"))
     pieces = stored(cut.select("doc_id", "cut.*"), "token_pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     placement = docs.sparkSession.sparkContext.broadcast(Placement(plan_sequences(histogram, capacity)))

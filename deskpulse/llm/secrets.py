@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.common import in_small_batches
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -124,7 +126,7 @@ def secrets_column(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and secrets, an array of start, end and kind; one row per document."""
-    return docs.select("doc_id", secrets_column(F.col("text"), rules).alias("secrets"))
+    return in_small_batches(docs).select("doc_id", secrets_column(F.col("text"), rules).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -139,7 +141,7 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         return pd.Series([mask(t, spans) if spans else t for t, spans in zip(texts, found, strict=True)], dtype=object)
 
     text = masked(F.col("text"))
-    out = docs.withColumn("text", text)
+    out = in_small_batches(docs).withColumn("text", text)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

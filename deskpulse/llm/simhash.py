@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import stored, text_blocks, text_key
+from deskpulse.llm.common import in_small_batches, stored, text_blocks, text_key
 from deskpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -125,7 +125,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
     its smallest doc_id, or null if it has none. Every input row gives a row. Texts without words
     have fingerprint 0 and are linked like any other.
     """
-    marked = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), fingerprint_column(F.col("text"), length).alias("print"))
+    marked = in_small_batches(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), fingerprint_column(F.col("text"), length).alias("print"))
     marked = stored(marked, "simhash_documents")
     prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash_prints")
     links = fingerprint_links(prints.select("print"))

@@ -10,6 +10,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.common import in_small_batches
+
 #: Texts longer than this many characters are encoded in chunks of this size.
 CHUNK = 50_000
 OVERLAP = 256
@@ -95,7 +97,7 @@ def document_tokens(docs: DataFrame, path: str, limit: int, chunk: int = CHUNK)
 
     Null and empty texts have 0 of both.
     """
-    counted = docs.select(
+    counted = in_small_batches(docs).select(
         "doc_id",
         F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         token_count_column(F.col("text"), path, chunk).alias("n_tokens"),
