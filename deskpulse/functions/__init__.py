@@ -1,59 +1 @@
-"""Column expressions shared by the operators; all are built-in Spark functions."""
-
-from deskpulse.functions.events import (
-    is_cancelled,
-    people_delta,
-    scaled_pct,
-    zero_if_null,
-    zone_label,
-)
-from deskpulse.functions.money import (
-    cents_to_double,
-    clean_double,
-    exact_mean_money,
-    exact_ratio,
-    half_up_ratio,
-    int_div,
-    mean_money,
-    to_cents,
-)
-from deskpulse.functions.ordering import last_per_key
-from deskpulse.functions.time import (
-    floor_hour,
-    floor_minute,
-    is_iso_shaped,
-    iso_utc_text,
-    parse_iso,
-    parse_iso_strict,
-    to_whole_second,
-    ts_literal,
-    utc_date,
-    week_start,
-)
-
-__all__ = [
-    "cents_to_double",
-    "clean_double",
-    "exact_mean_money",
-    "exact_ratio",
-    "floor_hour",
-    "floor_minute",
-    "half_up_ratio",
-    "int_div",
-    "is_cancelled",
-    "is_iso_shaped",
-    "iso_utc_text",
-    "last_per_key",
-    "mean_money",
-    "parse_iso",
-    "parse_iso_strict",
-    "people_delta",
-    "scaled_pct",
-    "to_cents",
-    "to_whole_second",
-    "ts_literal",
-    "utc_date",
-    "week_start",
-    "zero_if_null",
-    "zone_label",
-]
+"""Column functions: booking and event rules, exact money, row order and UTC time."""

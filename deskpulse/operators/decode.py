@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from deskpulse.functions.events import people_delta
 from deskpulse.functions.time import parse_iso, to_whole_second
@@ -19,6 +20,11 @@ INVALID_JSON = "invalid_json"
 MISSING_EVENT_TS = "missing_event_ts"
 BAD_EVENT_TS = "bad_event_ts"
 
+_LISTED_PAYLOAD = StructType([
+    StructField("list", ArrayType(StructType([f for f in schemas.EVENT_PAYLOAD if f.name != "_corrupt_record"]))),
+    StructField("_corrupt_record", StringType()),
+])
+
 _PAYLOAD_FIELDS = ["event_id", "client_id", "event_type", "space_id", "workplace_id", "zone", "event_ts"]
 
 
@@ -35,15 +41,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     only decoded rows) then stays above the generator instead of being pushed
     down with the JSON parse inlined into it once per referenced field.
     """
-    parsed = F.from_json(
-        F.col("payload"), schemas.EVENT_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
-    )
-    with_json = messages.select(*messages.columns, parsed.alias("_j")).withColumn(
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Spark's parser stops behind the first value. Inside a list, text behind the object is an error.
+    listed = F.concat(F.lit('{"list":['), F.col("payload"), F.lit("]}"))
+    parsed = F.from_json(listed, _LISTED_PAYLOAD, options | {"columnNameOfCorruptRecord": "_corrupt_record"})
+    with_list = messages.select(*messages.columns, parsed.alias("_l"))
+    with_json = with_list.withColumn("_j", F.when(F.size("_l.list") == 1, F.col("_l.list")[0])).withColumn(
         "_ts", to_whole_second(parse_iso(F.col("_j.event_ts")))
     )
-    body = F.trim(F.col("payload"))
+    body = F.trim(F.col("payload"), F.lit(" \t\r\n"))
     is_object = F.coalesce(
-        body.startswith("{") & body.endswith("}") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
+        body.startswith("{") & body.endswith("}") & F.col("_j").isNotNull() & F.col("_l._corrupt_record").isNull(),
         F.lit(False),
     )
     ts = F.col("_ts")

@@ -136,14 +136,14 @@ def latest_features(history: DataFrame, end, start=None, ttl: str = FEATURE_TTL)
 def materialize(online: DataFrame | None, history: DataFrame, start, end) -> DataFrame:
     """Merge the newest rows of ``[start, end]`` into an online table (one row per client).
 
-    Clients with a row in the range take it; the others keep theirs. Returns the
-    new table; the caller writes it to a new location, never over its input.
+    A client takes its row of the range unless the online one is newer, so an old
+    range can be run again without harm. Returns the new table; the caller writes
+    it to a new location, never over its input.
     """
     fresh = latest_features(history, end, start)
     if online is None:
         return fresh
-    kept = online.join(fresh.select("client_id"), "client_id", "left_anti")
-    return kept.unionByName(fresh)
+    return _newest_per_client(online.unionByName(fresh))
 
 
 def feature_view(history: DataFrame) -> DataFrame:

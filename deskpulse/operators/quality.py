@@ -8,6 +8,8 @@ unpivoted into one row per rule with ``inline``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -196,11 +198,17 @@ def contract_metrics(features: DataFrame, now, contract: StructType = schemas.CL
     # Missing columns count as schema mismatches; NULL cells are counted in the present ones.
     required = [f.name for f in contract.fields if f.name in features.columns]
     nulls = sum((F.count_if(F.col(c).isNull()) for c in required), F.lit(0))
+
+    def measured(column: str, value: Callable[[], Column], name: str) -> Column:
+        # A metric of a missing column has no value and fails; the others are still reported.
+        return (value() if column in features.columns else F.max(F.lit(None))).cast("double").alias(name)
+
+    lag = lambda: (F.unix_micros(now_c) - F.unix_micros(F.max("event_timestamp"))) / F.lit(3_600_000_000.0)
     agg = features.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct("client_id"))).cast("double").alias("duplicate_client_id"),
+        measured("client_id", lambda: F.count(F.lit(1)) - F.count_distinct(F.struct("client_id")), "duplicate_client_id"),
         nulls.cast("double").alias("null_required_fields"),
-        F.count_if(F.col("avg_booking_value_30d") < 0).cast("double").alias("negative_avg_booking_value"),
-        ((F.unix_micros(now_c) - F.unix_micros(F.max("event_timestamp"))) / F.lit(3_600_000_000.0)).alias("freshness_lag_hours"),
+        measured("avg_booking_value_30d", lambda: F.count_if(F.col("avg_booking_value_30d") < 0), "negative_avg_booking_value"),
+        measured("event_timestamp", lag, "freshness_lag_hours"),
     )
     mismatch = float(schema_mismatches(features, contract))
     metrics = F.array(

@@ -44,7 +44,7 @@ def run_daily_refresh(
 
     bronze = files.read_partitioned(spark, bronze_b, schemas.BOOKING_LOAD)
     silver_path = f"{lake}/silver/bookings"
-    clean_bookings(bronze).write.mode("overwrite").parquet(silver_path)
+    files.write_snapshot(clean_bookings(bronze), silver_path)
     silver = spark.read.parquet(silver_path)
     steps.append(("bronze_to_silver", silver_path, silver.count(), True, "replaced"))
 

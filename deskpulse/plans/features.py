@@ -46,15 +46,17 @@ MATERIALIZE_RANGES = (
 
 
 def materialize_online(spark: SparkSession, history: DataFrame, ranges, online_root: str) -> str:
-    """Run materializations over consecutive ranges; each writes a new online table version
-    (never over the one it reads). Returns the path of the last version."""
-    current = None
-    path = None
-    for i, (start, end) in enumerate(ranges):
-        merged = features.materialize(current, history, start, end)
-        path = f"{online_root}/v{i + 1:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    """Run materializations over consecutive ranges, carrying on from the newest finished version
+    in ``online_root``. Each writes a new version, never over an old one. Returns the path of the last."""
+    versions = files.table_versions(spark, online_root)
+    done = [number for number, finished in versions if finished]
+    path = f"{online_root}/v{done[-1]:04d}" if done else None
+    number = max([0, *(number for number, _ in versions)])
+    for start, end in ranges:
+        merged = features.materialize(spark.read.parquet(path) if path else None, history, start, end)
+        number += 1
+        path = f"{online_root}/v{number:04d}"
+        merged.write.parquet(path)
     return path
 
 

@@ -30,7 +30,7 @@ def gate_and_land(
     """Check every load date against ``rules``, land passing loads in bronze, report, then fail.
 
     1. One aggregate over the loads gives every rule's count per ``dt``
-       (persisted: it is read three times and is one row per load and rule).
+       (written out, one row per load and rule, since it is read several times).
     2. The report (suite, success, statistics, per-rule results, checked_at)
        is written per load date, before anything can fail.
     3. Rows of passing dates are written to bronze partitioned by ``dt``,
@@ -42,18 +42,18 @@ def gate_and_land(
     """
     if skip_dates:
         loads = loads.where(~F.col("dt").cast("string").isin(sorted(skip_dates)))
-    checks = quality.load_checks(loads, rules).persist()
-    try:
-        quality.quality_report(checks, suite).write.mode("append").partitionBy("dt").json(report_path)
-        passing = checks.where("load_passed").select("dt").distinct()
-        # One row per load date: a bounded, tiny broadcast side.
-        landed = loads.join(F.broadcast(passing), "dt", "left_semi")
-        files.write_partitions(landed.select(*loads.columns), bronze_path)
-        # Only the failed (date, rule) pairs reach the driver, for the error message.
-        failed = checks.where(~F.col("success")).select("dt", "rule", "unexpected_count").orderBy("dt", "rule").collect()
-    finally:
-        checks.unpersist()
-    result = quality.load_checks(loads, rules).select(*schemas.QUALITY_RESULT.fieldNames())
+    # Written out once: the report, the landing and the result all read the same checks.
+    checks_path = run_dir(loads.sparkSession, "load_checks")
+    quality.load_checks(loads, rules).write.parquet(checks_path)
+    checks = loads.sparkSession.read.parquet(checks_path)
+    quality.quality_report(checks, suite).write.mode("append").partitionBy("dt").json(report_path)
+    passing = checks.where("load_passed").select("dt").distinct()
+    # One row per load date: a bounded, tiny broadcast side.
+    landed = loads.join(F.broadcast(passing), "dt", "left_semi")
+    files.write_partitions(landed.select(*loads.columns), bronze_path)
+    # Only the failed (date, rule) pairs reach the driver, for the error message.
+    failed = checks.where(~F.col("success")).select("dt", "rule", "unexpected_count").orderBy("dt", "rule").collect()
+    result = checks.select(*schemas.QUALITY_RESULT.fieldNames())
     if failed and raise_on_failure:
         listing = "; ".join(f"{r['dt']}: {r['rule']} ({r['unexpected_count']} unexpected)" for r in failed)
         raise QualityGateError(f"{suite}: {len(failed)} failed rule(s): {listing}")
@@ -61,15 +61,23 @@ def gate_and_land(
 
 
 def booking_csv_ingestion(spark: SparkSession, root: str) -> DataFrame:
-    """Per load date and rule of the booking gate: unexpected rows, success, load size, pass."""
-    prepare_session(spark)
-    return quality.load_checks(read_table(spark, root, "booking_loads"), quality.BOOKING_RULES)
+    """Gate every booking load, land those that pass in bronze by date, and write the report.
+
+    Returns per load date and rule: unexpected rows, success, load size, pass.
+    """
+    return _ingest(spark, root, "booking_loads", quality.BOOKING_RULES, "bookings_raw")
 
 
 def booking_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
-    """Per load date and rule of the booking-event gate."""
+    """As ``booking_csv_ingestion``, for the landed records of the booking events."""
+    return _ingest(spark, root, "booking_events", quality.BOOKING_EVENT_RULES, "booking_events_raw")
+
+
+def _ingest(spark: SparkSession, root: str, table: str, rules: list, suite: str) -> DataFrame:
     prepare_session(spark)
-    return quality.load_checks(read_table(spark, root, "booking_events"), quality.BOOKING_EVENT_RULES)
+    lake = run_dir(spark, f"{table}_ingestion")
+    loads = read_table(spark, root, table)
+    return gate_and_land(loads, rules, suite, f"{lake}/bronze", f"{lake}/reports", raise_on_failure=False)
 
 
 def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
@@ -114,7 +122,7 @@ def rule_suite_check(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for suite, suite_rows in sorted(by_suite.items()):
         if suite not in tables:
-            continue
+            raise ValueError(f"no table is known for rule suite {suite!r}: {[r['rule_id'] for r in suite_rows]}")
         parts.append(quality.run_suite(tables[suite](), quality.rules_from_rows(suite_rows), suite))
     out = parts[0]
     for p in parts[1:]:

@@ -13,9 +13,11 @@ from deskpulse.session import run_dir, prepare_session
 from deskpulse.streaming import occupancy as so
 
 TOPIC_GLOB = "event_messages.parquet"
+#: Files of a topic folder that one micro-batch reads at most, oldest first; segments should land in order of arrival.
+FILES_PER_BATCH = 1000
 
 
-def _replay(spark: SparkSession, root: str, job: str, build, start) -> str:
+def _replay(spark: SparkSession, root: str, job: str, build, start, files_per_batch: int) -> str:
     prepare_session(spark)
     base = run_dir(spark, job)
     sink = f"{base}/sink"
@@ -27,26 +29,27 @@ def _replay(spark: SparkSession, root: str, job: str, build, start) -> str:
         control_dir=f"{base}/control",
         checkpoint=f"{base}/checkpoint",
         start=lambda stream, ckpt: start(stream, sink, ckpt),
+        files_per_batch=files_per_batch,
     )
     return sink
 
 
-def occupancy_stream(spark: SparkSession, root: str) -> DataFrame:
+def occupancy_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Sliding 5-minute/1-minute occupancy appended window by window to the serving sink."""
-    sink = _replay(spark, root, "occupancy_stream", so.occupancy_windows, so.start_append)
+    sink = _replay(spark, root, "occupancy_stream", so.occupancy_windows, so.start_append, files_per_batch)
     return so.read_sink(spark, sink)
 
 
-def occupancy_tumbling_stream(spark: SparkSession, root: str) -> DataFrame:
+def occupancy_tumbling_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Tumbling 5-minute occupancy (additive over time) appended to the sink."""
     sink = _replay(
         spark, root, "occupancy_tumbling",
-        lambda m: so.occupancy_windows(m, "5 minutes", "5 minutes"), so.start_append,
+        lambda m: so.occupancy_windows(m, "5 minutes", "5 minutes"), so.start_append, files_per_batch,
     )
     return so.read_sink(spark, sink)
 
 
-def occupancy_upsert_sink(spark: SparkSession, root: str) -> DataFrame:
+def occupancy_upsert_sink(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Sliding occupancy in update mode, upserted into the serving table by window key."""
-    table = _replay(spark, root, "occupancy_upsert", so.occupancy_windows, so.start_upsert)
+    table = _replay(spark, root, "occupancy_upsert", so.occupancy_windows, so.start_upsert, files_per_batch)
     return so.read_upsert_table(spark, table)

@@ -7,12 +7,16 @@ silver and gold replace their table whole, snapshots overwrite their folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from deskpulse.session import run_dir
+
 
 # --- landed inputs ----------------------------------------------------------------------------
 
@@ -93,14 +97,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """The numbers of the version folders ``v0001``, ``v0002``... in ``root``, and whether each was finished."""
+    if not path_exists(spark, root):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    return [(int(n[1:]), path_exists(spark, f"{root}/{n}/_SUCCESS")) for n in names if n[:1] == "v" and n[1:].isdigit()]
+
+
 # --- tables -----------------------------------------------------------------------------------
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Create the namespace if missing and replace the table whole.
 
     Uses ``writeTo(...).createOrReplace()`` on catalogs that support it (an
-    atomic replace on table formats with transactions) and falls back to an
-    overwrite with ``saveAsTable`` on the session catalog.
+    atomic replace on table formats with transactions). The session catalog
+    drops the old table before it runs the query, so there the new rows are
+    written to a table beside it first: a query that fails leaves the old table as it was.
     """
     spark = df.sparkSession
     parts = name.split(".")
@@ -108,20 +129,29 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
     try:
         df.writeTo(name).using(fmt).createOrReplace()
-    except Exception:
-        df.write.mode("overwrite").format(fmt).saveAsTable(name)
+        return
+    except AnalysisException as e:
+        if not str(e.getCondition() or "").startswith("UNSUPPORTED_FEATURE"):
+            raise
+    staged = f"{name}_staged_{uuid.uuid4().hex}"
+    df.write.format(fmt).saveAsTable(staged)
+    spark.table(staged).write.mode("overwrite").format(fmt).saveAsTable(name)
+    spark.sql(f"DROP TABLE {staged}")
 
 
 def write_snapshot(df: DataFrame, *paths: str) -> None:
-    """Overwrite unpartitioned Parquet at each path; computed once when there are several."""
-    if len(paths) > 1:
-        df = df.persist()
-    try:
-        for p in paths:
-            df.write.mode("overwrite").parquet(p)
-    finally:
-        if len(paths) > 1:
-            df.unpersist()
+    """Overwrite unpartitioned Parquet at each path.
+
+    The rows are computed once, into a folder of their own, before anything is
+    overwritten: a query that fails leaves the old snapshots as they were.
+    """
+    spark = df.sparkSession
+    staged = run_dir(spark, "staged_snapshot")
+    df.write.parquet(staged)
+    for p in paths:
+        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(p)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_clustered(df: DataFrame, keys: Sequence[str], path: str, partitions: int | None = None) -> None:

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.operators.decode import decode_messages
 from deskpulse.operators.occupancy import occupancy_sliding
 from deskpulse.sources import schemas
-from deskpulse.sources.files import path_exists
+from deskpulse.sources.files import is_folder, path_exists
 
 LATENESS = "10 seconds"
 END_OF_INPUT_TS = "9999-12-31T00:00:00Z"
@@ -132,22 +132,34 @@ def run_replay(
     control_dir: str,
     checkpoint: str,
     start: callable,
+    files_per_batch: int = 1000,
 ) -> None:
     """Replay a finite topic through a streaming query and close it with the end marker.
 
+    The topic is ``source_glob`` in ``source_dir``, a file or a folder of files.
+
     ``build(messages)`` turns the message stream into the output stream;
     ``start(stream, checkpoint)`` starts it with ``availableNow``. The marker
-    is landed in the control folder with the replay, so the run that consumes
-    the topic also moves the watermark past every window; the closing
-    (no-data) micro-batch then emits the windows still open. A restart from
-    the same checkpoint finds nothing new and emits nothing.
+    is landed in the control folder only after the topic is drained, however
+    many micro-batches that takes: its event time would make every later batch
+    late. A second run from the same checkpoint then reads the marker and emits
+    the windows still open. A restart after that finds nothing new and emits nothing.
     """
+    marker = end_of_input_marker(spark).coalesce(1)
     if not path_exists(spark, control_dir):
-        end_of_input_marker(spark).coalesce(1).write.mode("overwrite").parquet(control_dir)
-    data = read_topic(spark, "parquet", {"pathGlobFilter": source_glob}, source_dir)
+        marker.limit(0).write.parquet(control_dir)
+    options = {"maxFilesPerTrigger": files_per_batch}
+    topic = f"{source_dir}/{source_glob}"
+    if is_folder(spark, topic):
+        data = read_topic(spark, "parquet", options, topic)
+    else:
+        data = read_topic(spark, "parquet", options | {"pathGlobFilter": source_glob}, source_dir)
     control = read_topic(spark, "parquet", {}, control_dir)
-    q = start(build(data.unionByName(control)), checkpoint)
-    q.awaitTermination()
+    messages = build(data.unionByName(control))
+    start(messages, checkpoint).awaitTermination()
+    if spark.read.schema(schemas.EVENT_MESSAGE).parquet(control_dir).isEmpty():
+        marker.write.mode("append").parquet(control_dir)
+        start(messages, checkpoint).awaitTermination()
 
 
 # --- upsert sink (update mode) --------------------------------------------------------------
