@@ -103,7 +103,7 @@ class LanguageModels:
         self.bits = self._each(self.known)
 
     def _each(self, grams: np.ndarray) -> np.ndarray:
-        return np.array([m.information(grams) for m in self.models], np.float32).T.reshape(len(grams), -1)
+        return np.array([m.information(grams) for m in self.models], np.float32).T.reshape(len(grams), len(self.models))
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text the summed bits under each model, and its number of characters."""
