@@ -21,6 +21,7 @@ from deskpulse.functions.money import (
 )
 from deskpulse.functions.time import week_start
 from deskpulse.operators.profiles import client_attributes
+from deskpulse.session import written
 from deskpulse.sources import schemas
 
 DEFAULT_RUN_DATE = "2026-06-30"
@@ -31,10 +32,10 @@ def booking_revenue_fact(silver: DataFrame, profiles: DataFrame, run_date=DEFAUL
 
     The client attributes (one row per client) grow with the data, so no
     broadcast is forced: AQE broadcasts them when their measured shuffle size
-    is small, and otherwise the join shuffles on client_id and AQE splits the
-    partition of a client that owns a large share of bookings.
+    is small. Otherwise the join shuffles on client_id; the attributes are written
+    out first, so that AQE can split a client that owns a large share of bookings.
     """
-    attrs = client_attributes(profiles).select("client_id", "segment", "city")
+    attrs = written(client_attributes(profiles).select("client_id", "segment", "city"), "client_attributes")
     if isinstance(run_date, Column):
         event_date = run_date.cast("date")
     else:
@@ -146,7 +147,7 @@ def top_spaces_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def weekly_revenue_by_segment(silver: DataFrame, profiles: DataFrame) -> DataFrame:
     """Revenue, bookings and distinct clients per week of booking start and segment."""
-    attrs = client_attributes(profiles).select("client_id", "segment")
+    attrs = written(client_attributes(profiles).select("client_id", "segment"), "client_attributes")
     rows = silver.where(F.col("start_ts").isNotNull()).join(attrs, "client_id", "left")
     return rows.groupBy(week_start(F.to_date("start_ts")).alias("week_start"), "segment").agg(
         total_revenue().alias("revenue"), F.count(F.lit(1)).alias("bookings"), client_count().alias("clients")

@@ -1,7 +1,7 @@
 """Booking jobs: silver, client features, the revenue fact and its metric queries.
 
 Every job takes a SparkSession and the folder holding the raw tables and
-returns a lazy DataFrame; nothing is collected.
+returns a DataFrame; nothing is collected.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from deskpulse.functions.money import cents_to_double, clean_double, to_cents
 from deskpulse.functions.ordering import last_per_key
 from deskpulse.functions.time import parse_iso
-from deskpulse.operators import cleaning, features, history, revenue
-from deskpulse.session import prepare_session
+from deskpulse.operators import cleaning, features, history, retention, revenue
+from deskpulse.session import prepare_session, run_dir, written
+from deskpulse.sources import schemas
 from deskpulse.sources.tables import read_table
 
 
@@ -157,3 +158,48 @@ def daily_booking_event_totals(spark: SparkSession, root: str) -> DataFrame:
         F.count("event_id").alias("events"), F.sum(to_cents("amount")).alias("cents")
     )
     return agg.select("day", "event_type", "events", cents_to_double("cents").alias("amount"))
+
+
+def client_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the clients who first booked in a month, the share who book again in each later month."""
+    return retention.retention_cohorts(_silver(spark, root))
+
+
+def workplace_booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Double bookings: when two or more live bookings hold the same workplace."""
+    return retention.booking_conflicts(_silver(spark, root))
+
+
+def client_activity_lapse(spark: SparkSession, root: str) -> DataFrame:
+    """Registered clients whose trailing bookings fell to zero, with their last active date."""
+    prepare_session(spark)
+    return retention.activity_lapses(read_table(spark, root, "feature_snapshots"), read_table(spark, root, "client_profiles"))
+
+
+def silver_lineage_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver, then log per load how many of its rows reached it, were rejected or were superseded.
+
+    The log gets the facts only after silver is written, with the job, its domain, input, output and time.
+    """
+    prepare_session(spark)
+    lake = run_dir(spark, "silver_lineage")
+    loads = read_table(spark, root, "booking_loads")
+    latest = cleaning.latest_copy_per_booking(loads.select(*schemas.BOOKING_LOAD.fieldNames()))
+    latest = written(latest.withColumn("valid", cleaning.valid_booking()), "latest_bookings")
+    silver = f"{lake}/silver/bookings"
+    cleaning.parse_booking_times(latest.where("valid")).select(*schemas.SILVER_BOOKING.fieldNames()).write.parquet(silver)
+    fates = latest.groupBy("dt").agg(
+        F.count_if("valid").alias("rows_kept"),
+        F.count_if(~F.col("valid")).alias("rows_rejected"),
+        F.count_distinct(F.when(F.col("valid"), F.col("client_id"))).alias("clients"),
+    )
+    kept, rejected = F.coalesce("rows_kept", F.lit(0)), F.coalesce("rows_rejected", F.lit(0))
+    facts = loads.groupBy("dt").agg(F.count("*").alias("rows_read")).join(fates, "dt", "left").select(
+        "dt", "rows_read", kept.alias("rows_kept"), rejected.alias("rows_rejected"),
+        (F.col("rows_read") - kept - rejected).alias("rows_superseded"),
+        F.coalesce("clients", F.lit(0)).alias("clients"),
+    )
+    about = {"job": "bronze_to_silver", "domain": "booking_operations", "input": f"{root}/booking_loads", "output": silver}
+    log = f"{lake}/lineage"
+    facts.withColumns({k: F.lit(v) for k, v in about.items()} | {"captured_at": F.current_timestamp()}).write.mode("append").parquet(log)
+    return spark.read.parquet(log).select(*facts.columns)
