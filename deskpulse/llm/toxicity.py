@@ -142,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
     training = labelled.select("_counts", F.explode(F.array(*sides)).alias("side")).select("_counts", "side.*").where("weight > 0.001")
     linear = LogisticRegression(
         featuresCol="_counts", weightCol="weight", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_class",
-        regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=50,
+        regParam=1e-5, elasticNetParam=0.5, standardization=False, maxIter=50,
     )
     return PipelineModel([words, linear.fit(stored(training, "toxicity_training"))])
 
