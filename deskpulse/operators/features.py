@@ -146,6 +146,19 @@ def materialize(online: DataFrame | None, history: DataFrame, start, end) -> Dat
     return _newest_per_client(online.unionByName(fresh))
 
 
+def changed_online(online: DataFrame | None, history: DataFrame, run_ts, ttl: str = FEATURE_TTL) -> DataFrame:
+    """The online table after a run at ``run_ts``, with ``changed``: whether the run added or replaced the row.
+
+    A client's newest row of the ``ttl`` up to the run replaces an older online row, never one as new or newer.
+    """
+    fresh = latest_features(history, run_ts, ttl=ttl).select(*schemas.CLIENT_FEATURES.fieldNames(), F.lit(True).alias("changed"))
+    if online is None:
+        return fresh
+    both = fresh.union(online.select(*schemas.CLIENT_FEATURES.fieldNames(), F.lit(False)))
+    newest = F.max_by(F.struct(*fresh.columns), F.struct("event_timestamp", ~F.col("changed")))
+    return both.groupBy("client_id").agg(newest.alias("row")).select("row.*")
+
+
 def feature_view(history: DataFrame) -> DataFrame:
     """Feature rows in the serving view's column order, features as single precision."""
     return history.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import activity, decode, occupancy
+from deskpulse.operators import activity, decode, occupancy, presence
 from deskpulse.plans.bookings import _silver, client_feature_snapshot
 from deskpulse.session import prepare_session
 from deskpulse.sources.tables import read_table
@@ -127,3 +127,18 @@ def run_kpis(spark: SparkSession, root: str) -> DataFrame:
     features = client_feature_snapshot(spark, root).agg(F.count(F.lit(1)).alias("client_feature_rows"))
     minutes = occupancy_by_minute_export(spark, root).agg(F.count(F.lit(1)).alias("occupancy_rows"))
     return features.crossJoin(minutes)
+
+
+def _gate_events(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return presence.gate_events(decode.decoded_events(read_table(spark, root, "gate_messages"), ("payload",)))
+
+
+def zone_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per space, zone and weekday: the hour with the highest mean headcount by the entrance gates."""
+    return presence.zone_peak_hours(_gate_events(spark, root))
+
+
+def booked_vs_actual_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Per space and hour: mean seats booked against mean people present by the entrance gates."""
+    return presence.booked_vs_actual(_silver(spark, root), _gate_events(spark, root), read_table(spark, root, "workplaces"))

@@ -68,6 +68,43 @@ def feature_materialization(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.CLIENT_FEATURES.fieldNames())
 
 
+def publish_feature_changes(spark: SparkSession, history: DataFrame, run_times: list[str], online_root: str) -> None:
+    """Materialize once per run time, each run carrying on from the newest finished version in ``online_root``.
+
+    A version is a folder ``version=N`` with the run's changed and unchanged rows apart, so the
+    changes of all runs are read without the rest.
+    """
+    present = [int(v) for v in files.list_partition_values(spark, online_root, "version")]
+    finished = [v for v in present if files.path_exists(spark, f"{online_root}/version={v}/_SUCCESS")]
+    newest, number = max(finished, default=None), max(present, default=0)
+    schema = schemas.CLIENT_FEATURES
+    for run_ts in run_times:
+        online = None if newest is None else spark.read.schema(schema).parquet(f"{online_root}/version={newest}")
+        newest = number = number + 1
+        changed = features.changed_online(online, history, run_ts).withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+        changed.write.partitionBy("changed").parquet(f"{online_root}/version={number}")
+
+
+def read_feature_changes(spark: SparkSession, online_root: str) -> DataFrame:
+    """The rows that each run added or replaced, with the time of the run."""
+    columns = ["run_ts", *schemas.CLIENT_FEATURES.fieldNames()]
+    types = {f.name: f.dataType.simpleString() for f in schemas.CLIENT_FEATURES} | {"run_ts": "timestamp"}
+    stored = ", ".join(f"{c} {types[c]}" for c in columns)
+    versions = spark.read.schema(f"{stored}, version int, changed boolean").parquet(online_root)
+    return versions.where("changed").select(*columns)
+
+
+def online_feature_change_feed(
+    spark: SparkSession, root: str, start: str = "2026-05-01", end: str = "2026-06-29", hour: int = 4
+) -> DataFrame:
+    """The clients whose online features each daily run changed, with their new values."""
+    prepare_session(spark)
+    online = run_dir(spark, "online_feature_changes")
+    runs = [f"{day} {hour:02d}:00:00" for day in _day_range(start, end)]
+    publish_feature_changes(spark, read_table(spark, root, "feature_snapshots"), runs, online)
+    return read_feature_changes(spark, online)
+
+
 # --- daily backfill ---------------------------------------------------------------------------
 
 def _day_range(start: str, end: str) -> list[str]:

@@ -59,7 +59,10 @@ FACT_CTE = """fact AS (
   FROM silver s LEFT JOIN attrs a ON s.client_id = a.client_id
 )"""
 
-DECODED_CTE = f"""decoded AS (
+
+def decoded_cte(topic: str = "event_messages") -> str:
+    """Decoded messages of a topic."""
+    return f"""decoded AS (
   SELECT topic_partition, msg_offset, broker_ts, payload,
          json_extract_string(payload, '$.event_id') AS event_id,
          json_extract_string(payload, '$.client_id') AS client_id,
@@ -72,11 +75,28 @@ DECODED_CTE = f"""decoded AS (
          json_extract_string(payload, '$.metadata.device_id') AS device_id,
          CAST(CASE json_extract_string(payload, '$.event_type') WHEN 'check_in' THEN 1
               WHEN 'check_out' THEN -1 ELSE 0 END AS INTEGER) AS people_delta
-  FROM event_messages
+  FROM {topic}
   WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND {_parse("json_extract_string(payload, '$.event_ts')")} IS NOT NULL
 )"""
 
+
+DECODED_CTE = decoded_cte()
+
+# Every minute between the first and the last day with gate events, with the people in each place.
+_GATE_MINUTES = """gate AS (
+  SELECT DISTINCT payload, {place}, ts, people_delta FROM decoded WHERE {known}
+), span AS (
+  SELECT date_trunc('day', min(ts)) AS first_day, date_trunc('day', max(ts)) AS last_day, min(ts) AS first_ts, max(ts) AS last_ts FROM gate
+), grid AS (
+  SELECT DISTINCT {place}, m.minute
+  FROM {places}, (SELECT unnest(generate_series(first_day, last_day + INTERVAL 1439 MINUTE, INTERVAL 1 MINUTE)) AS minute FROM span) m
+), people AS (
+  SELECT {place}, minute, sum(coalesce(delta, 0)) OVER (PARTITION BY {place}, CAST(minute AS DATE) ORDER BY minute) AS people
+  FROM grid LEFT JOIN (SELECT {place}, date_trunc('minute', ts) AS minute, sum(people_delta) AS delta FROM gate GROUP BY ALL)
+    USING ({place}, minute)
+)"""
+
 WORKPLACE_LOC_CTE = """wloc AS (
   SELECT workplace_id, space_id, zone FROM (
     SELECT *, row_number() OVER (PARTITION BY workplace_id ORDER BY space_id DESC NULLS LAST, zone DESC NULLS LAST) AS rn
@@ -481,6 +501,46 @@ UNION ALL SELECT 'negative_avg_booking_value', CAST(count(*) FILTER (WHERE avg_b
 UNION ALL SELECT 'freshness_lag_hours', 1.0, 4.0, TRUE"""
 
 
+ZONE_PEAK_HOURS = _with(decoded_cte("gate_messages"), _GATE_MINUTES.format(
+    place="space_id, zone", known="space_id IS NOT NULL AND zone IS NOT NULL", places="gate")) + """, hours AS (
+  SELECT space_id, zone, CAST(isodow(minute) AS INTEGER) AS weekday, CAST(hour(minute) AS INTEGER) AS peak_hour,
+         CAST(sum(people) AS DOUBLE) / count(*) AS mean_headcount
+  FROM people GROUP BY ALL
+) SELECT * FROM hours
+WHERE (space_id, zone, weekday) IN (SELECT (space_id, zone, CAST(isodow(ts) AS INTEGER)) FROM gate)
+QUALIFY row_number() OVER (PARTITION BY space_id, zone, weekday ORDER BY mean_headcount DESC, peak_hour) = 1"""
+
+BOOKED_VS_ACTUAL_OCCUPANCY = _with(silver_cte(), decoded_cte("gate_messages"), _GATE_MINUTES.format(
+    place="space_id", known="space_id IS NOT NULL",
+    places="(SELECT space_id FROM gate UNION SELECT space_id FROM silver WHERE space_id IS NOT NULL)")) + """, cap AS (
+  SELECT workplace_id, max(capacity) AS capacity FROM workplaces GROUP BY ALL
+), seats AS (
+  SELECT space_id, minute, sum(coalesce(capacity, 1)) AS seats
+  FROM silver LEFT JOIN cap USING (workplace_id)
+  JOIN (SELECT DISTINCT minute FROM grid) m ON start_ts <= minute AND minute < end_ts
+  WHERE space_id IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED' GROUP BY ALL
+), hours AS (
+  SELECT space_id, date_trunc('hour', minute) AS hour, CAST(sum(coalesce(seats, 0)) AS DOUBLE) / 60 AS booked_seats,
+         CAST(sum(people) AS DOUBLE) / 60 AS headcount, bool_or(people <> 0 OR coalesce(seats, 0) <> 0) AS used
+  FROM people LEFT JOIN seats USING (space_id, minute) GROUP BY ALL
+) SELECT space_id, hour, booked_seats, headcount, headcount - booked_seats AS difference
+FROM hours, span WHERE used AND hour BETWEEN date_trunc('hour', first_ts) AND date_trunc('hour', last_ts)"""
+
+# A daily run changes a client's online row when its newest row of the last 7 days is newer than after the run before.
+ONLINE_FEATURE_CHANGE_FEED = f"""WITH runs AS (
+  SELECT unnest(generate_series(TIMESTAMP '2026-05-01 04:00:00', TIMESTAMP '2026-06-29 04:00:00', INTERVAL 1 DAY)) AS run_ts
+), newest AS (
+  SELECT run_ts, f.* FROM runs JOIN (SELECT * REPLACE (CAST(event_timestamp AS TIMESTAMP) AS event_timestamp) FROM feature_snapshots) f
+    ON event_timestamp BETWEEN run_ts - INTERVAL 7 DAY AND run_ts
+  QUALIFY row_number() OVER (PARTITION BY run_ts, client_id ORDER BY event_timestamp DESC, segment DESC NULLS LAST,
+    city DESC NULLS LAST, {_nan_last('avg_booking_value_30d')}, bookings_30d DESC NULLS LAST,
+    {_nan_last('cancelled_booking_rate_30d')}, {_nan_last('total_revenue_30d')}) = 1
+) SELECT run_ts, client_id, segment, city, avg_booking_value_30d, bookings_30d, cancelled_booking_rate_30d, total_revenue_30d, event_timestamp
+FROM newest
+QUALIFY event_timestamp > coalesce(max(event_timestamp) OVER (PARTITION BY client_id ORDER BY run_ts
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TIMESTAMP '1970-01-01')"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -535,4 +595,7 @@ def reference_sql() -> dict[str, str]:
         "point_in_time_join": POINT_IN_TIME_JOIN,
         "bronze_retention_split": BRONZE_RETENTION_SPLIT,
         "feature_contract_check": FEATURE_CONTRACT_CHECK,
+        "zone_peak_hours": ZONE_PEAK_HOURS,
+        "booked_vs_actual_occupancy": BOOKED_VS_ACTUAL_OCCUPANCY,
+        "online_feature_change_feed": ONLINE_FEATURE_CHANGE_FEED,
     }

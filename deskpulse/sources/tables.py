@@ -21,6 +21,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "client_profiles": schemas.CLIENT_PROFILE,
     "workplaces": schemas.WORKPLACE,
     "event_messages": schemas.EVENT_MESSAGE,
+    "gate_messages": schemas.EVENT_MESSAGE,
     "feature_snapshots": schemas.CLIENT_FEATURES,
     "feature_lookups": schemas.FEATURE_LOOKUP,
     "expectation_rules": schemas.EXPECTATION_RULE,

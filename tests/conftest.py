@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "workplaces", "client_profiles", "booking_loads", "booking_events", "event_messages",
+    "workplaces", "client_profiles", "booking_loads", "booking_events", "event_messages", "gate_messages",
     "feature_snapshots", "feature_lookups", "expectation_rules",
 ]
 

@@ -61,6 +61,9 @@ JOBS = {
     "point_in_time_join": features.point_in_time_join,
     "bronze_retention_split": history.bronze_retention_split,
     "feature_contract_check": quality.feature_contract_check,
+    "zone_peak_hours": events.zone_peak_hours,
+    "booked_vs_actual_occupancy": events.booked_vs_actual_occupancy,
+    "online_feature_change_feed": features.online_feature_change_feed,
 }
 
 SQL = reference_sql()
