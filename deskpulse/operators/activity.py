@@ -16,7 +16,7 @@ from deskpulse.functions.events import CHECK_IN, CHECK_OUT
 from deskpulse.functions.money import cents_to_double, to_cents
 from deskpulse.functions.time import iso_utc_text
 from deskpulse.operators.profiles import workplace_locations
-from deskpulse.session import broadcast_if_small
+from deskpulse.session import broadcast_if_small, written
 
 EVENT_COLUMNS = ["event_id", "client_id", "event_type", "space_id", "workplace_id", "zone"]
 
@@ -109,13 +109,10 @@ def visit_sessions(events: DataFrame) -> DataFrame:
     check-out sorts before a check-in. A check-in is closed by the next event
     when that is a check-out, else it stays open.
 
-    Windows run per client, workplace and day. The first window operator marks
-    repeats (adjacent in window order) and also gives each day's first event;
-    the next event is a ``lead`` over the same window after dropping repeats.
-    The next event after a day's last check-in comes from the per-day firsts
-    (the first event of each later day), so a hot client's history is never
-    one partition, and both uses read the same exchange: events are decoded
-    and shuffled once.
+    Windows run per client, workplace and day. Repeats are removed before, and times are whole
+    seconds, so a window holds at most two rows per second of a day however busy the client is.
+    The next event after a day's last check-in comes from the per-day firsts (the first event of
+    each later day); both uses read the same exchange.
     """
     keys = ["client_id", "workplace_id", "day"]
     rows = events.where(
@@ -125,14 +122,12 @@ def visit_sessions(events: DataFrame) -> DataFrame:
         "client_id", "workplace_id", "ts",
         F.when(F.col("event_type") == CHECK_OUT, 0).otherwise(1).alias("rank"),
         F.to_date("ts").alias("day"),
-    )
+    ).distinct()
     w = Window.partitionBy(*keys).orderBy("ts", "rank")
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     point = F.struct("ts", "rank")
-    marked = rows.withColumns({"prev": F.lag(point).over(w), "day_first": F.min(point).over(w_all)})
-    unique = marked.where(F.col("prev").isNull() | (F.col("prev") != point)).drop("prev")
-    nxt = unique.withColumn("next", F.lead(point).over(w))
-    firsts = marked.select(*keys, "day_first").distinct()
+    nxt = rows.withColumns({"next": F.lead(point).over(w), "day_first": F.min(point).over(w_all)})
+    firsts = nxt.select(*keys, "day_first").distinct()
     w_days = Window.partitionBy("client_id", "workplace_id").orderBy("day")
     following = firsts.select(*keys, F.lead("day_first").over(w_days).alias("next_day_first"))
     ins = nxt.where(F.col("rank") == 1).join(following, keys, "left")
@@ -149,9 +144,9 @@ def frequent_clients(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Clients with at least ``share`` of all events (NULL clients count in the total only).
 
     Counts are exact: a partial aggregate per client collapses even the
-    busiest client inside each map task, and the total is a one-row aggregate.
+    busiest client inside each map task. They are written out, so the total reads them, not the events.
     """
-    per_client = events.groupBy("client_id").agg(F.count(F.lit(1)).alias("events_estimate"))
+    per_client = written(events.groupBy("client_id").agg(F.count(F.lit(1)).alias("events_estimate")), "events_per_client")
     total = per_client.agg(F.sum("events_estimate").alias("n"))
     return (
         per_client.crossJoin(F.broadcast(total))
@@ -217,6 +212,9 @@ def booking_attendance(silver: DataFrame, events: DataFrame, grace_minutes: int
     check-in of a hot client.
     """
     grace = F.make_dt_interval(mins=F.lit(grace_minutes))
+    # The time span and the check-ins both come from this, so events are decoded once and repeats are gone.
+    came = F.max(F.coalesce(F.col("event_type") == CHECK_IN, F.lit(False))).alias("checked_in")
+    events = written(events.groupBy("client_id", "workplace_id", "ts").agg(came), "attendance_points")
     span = events.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     judged = (
         silver.where(
@@ -232,7 +230,7 @@ def booking_attendance(silver: DataFrame, events: DataFrame, grace_minutes: int
         "booking_id", "space_id", "start_ts", "end_ts", F.lit(None).cast("timestamp").alias("ci"),
     )
     c = events.where(
-        (F.col("event_type") == CHECK_IN) & F.col("client_id").isNotNull() & F.col("workplace_id").isNotNull()
+        F.col("checked_in") & F.col("client_id").isNotNull() & F.col("workplace_id").isNotNull()
     ).select(
         *keys, F.col("ts").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("booking_id"),
         F.lit(None).cast("string").alias("space_id"), F.lit(None).cast("timestamp").alias("start_ts"),

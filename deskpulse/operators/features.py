@@ -24,8 +24,9 @@ from deskpulse.functions.money import (
     mean_money,
     to_cents,
 )
-from deskpulse.functions.ordering import last_per_key, sort_fields
+from deskpulse.functions.ordering import last_per_key
 from deskpulse.operators.profiles import client_attributes
+from deskpulse.session import written
 from deskpulse.sources import schemas
 
 DEFAULT_AS_OF = "2026-06-30 03:00:00"
@@ -170,88 +171,26 @@ def point_in_time_join(lookups: DataFrame, history: DataFrame, ttl_seconds: int
     """For each lookup ``(lookup_id, client_id, lookup_ts)``, the newest feature row of that
     client with ``event_timestamp`` in ``[lookup_ts - ttl, lookup_ts]``, else NULL features.
 
-    As-of join without a range join: lookups and snapshots are unioned, and one
-    window per client ordered by time (snapshots before lookups at equal times,
-    and among equal-time snapshots the one sorting last comes last) carries the
-    last snapshot forward with ``last(..., ignorenulls)``. The TTL is then a
-    plain comparison. Rows never multiply with history depth, and nothing after
-    ``lookup_ts`` can leak in.
-
-    A client's rows share one window partition; for a client that owns a large
-    share of all rows the partition is split by day, and the last snapshot
-    before each day (itself an as-of lookup over far fewer rows: one per client
-    and day) seeds it, so the exact answer is kept with bounded partitions.
+    Each snapshot is the answer from its own time until the client's next snapshot or the end of
+    its TTL. Such periods never overlap, so a lookup meets at most one, and nothing after
+    ``lookup_ts`` can leak in. Periods are listed under each day they touch, which makes this an
+    equality join on client and day. They are written out first: a plain table lets adaptive
+    execution split the lookups of a client who has very many.
     """
-    feat_cols = [c for c in history.columns if c not in ("client_id", "event_timestamp")]
-    snap = history.select(
-        "client_id",
-        F.col("event_timestamp").alias("t"),
-        F.lit(0).alias("side"),
-        F.lit(None).cast("long").alias("lookup_id"),
-        F.struct(
-            F.struct(*sort_fields(history, feat_cols)).alias("k"),
-            F.struct(*feat_cols, F.col("event_timestamp").alias("feature_timestamp")).alias("v"),
-        ).alias("snap"),
-    ).where(F.col("client_id").isNotNull())
-    look = lookups.where(F.col("client_id").isNotNull()).select(
-        "client_id",
-        F.col("lookup_ts").alias("t"),
-        F.lit(1).alias("side"),
-        "lookup_id",
-        F.lit(None).cast(snap.schema["snap"].dataType).alias("snap"),
+    features = [c for c in history.columns if c not in ("client_id", "event_timestamp")]
+    snapshots = last_per_key(history, ["client_id", "event_timestamp"], features, drop_null_keys=True)
+    upcoming = F.lead("event_timestamp").over(Window.partitionBy("client_id").orderBy("event_timestamp"))
+    expires = F.col("event_timestamp") + F.make_dt_interval(secs=F.lit(ttl_seconds))
+    last_day = F.to_date(F.least("expires", "upcoming"))
+    periods = snapshots.withColumns({"upcoming": upcoming, "expires": expires}).select(
+        F.col("client_id").alias("_client"), F.explode(F.sequence(F.to_date("event_timestamp"), last_day)).alias("_day"),
+        *features, F.col("event_timestamp").alias("feature_timestamp"), "upcoming", "expires",
     )
-    both = snap.unionByName(look).withColumn("day", F.to_date("t"))
-
-    # Seed of a lookup: the newest snapshot of any earlier day, found over a
-    # table with one row per client and day instead of one per snapshot.
-    daily = (
-        snap.withColumn("day", F.to_date("t"))
-        .groupBy("client_id", "day")
-        .agg(F.max(F.struct("t", "snap")).alias("best"))
-    )
-    look_days = look.select("client_id", F.to_date("t").alias("day")).distinct()
-    seed_for_day = _seed_lookup_days(daily, look_days)
-
-    w = (
-        Window.partitionBy("client_id", "day")
-        .orderBy("t", "side", F.col("snap.k"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = both.withColumn("cur", F.last(F.when(F.col("side") == 0, F.struct("t", "snap")), ignorenulls=True).over(w))
-    matched = (
-        carried.where(F.col("side") == 1)
-        .join(seed_for_day, ["client_id", "day"], "left")
-        .withColumn("best", F.coalesce(F.col("cur"), F.col("seed")))
-    )
-    ok = F.col("best").isNotNull() & (
-        F.col("best.t") >= F.col("t") - F.make_dt_interval(secs=F.lit(ttl_seconds))
-    )
-    feats = [F.when(ok, F.col(f"best.snap.v.{c}")).alias(c) for c in feat_cols]
-    out = matched.select(
-        "lookup_id", "client_id", F.col("t").alias("lookup_ts"), *feats,
-        F.when(ok, F.col("best.snap.v.feature_timestamp")).alias("feature_timestamp"),
-    )
-    # Lookups with a NULL client never match; they are kept with NULL features.
-    null_clients = lookups.where(F.col("client_id").isNull()).select(
-        "lookup_id", "client_id", "lookup_ts",
-        *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in feat_cols],
-        F.lit(None).cast("timestamp").alias("feature_timestamp"),
-    )
-    return out.unionByName(null_clients)
-
-
-def _seed_lookup_days(daily: DataFrame, look_days: DataFrame) -> DataFrame:
-    """For each (client, day) with lookups, the newest snapshot of a strictly earlier day.
-
-    The lookup days are unioned into the per-day snapshot table and a running
-    max over earlier day numbers is taken; rows are one per client and day, so
-    window partitions stay small even for the busiest client.
-    """
-    marks = look_days.select("client_id", "day", F.lit(None).cast(daily.schema["best"].dataType).alias("best"))
-    days = daily.unionByName(marks).withColumn("day_no", F.datediff("day", F.lit("1970-01-01").cast("date")))
-    w = Window.partitionBy("client_id").orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
-    prior = days.select("client_id", "day", F.max("best").over(w).alias("seed"))
-    return prior.groupBy("client_id", "day").agg(F.max("seed").alias("seed"))
+    periods = written(periods, "feature_periods")
+    at = F.col("lookup_ts")
+    valid = (at >= F.col("feature_timestamp")) & (at <= F.col("expires")) & F.coalesce(at < F.col("upcoming"), F.lit(True))
+    joined = lookups.join(periods, (F.col("client_id") == F.col("_client")) & (F.to_date("lookup_ts") == F.col("_day")) & valid, "left")
+    return joined.select("lookup_id", "client_id", "lookup_ts", *features, "feature_timestamp")
 
 
 def feature_drift(history: DataFrame, threshold_pct: float = 20.0) -> DataFrame:

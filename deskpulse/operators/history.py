@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import last_per_key
-from deskpulse.operators.cleaning import filter_valid_bookings, parse_booking_times
+from deskpulse.operators.cleaning import BOOKING_TIME_COLUMNS, parse_booking_times, valid_booking
 from deskpulse.sources import schemas
 
 
@@ -32,20 +32,23 @@ def status_transitions(loads: DataFrame) -> DataFrame:
     )
 
 
-def merge_loads(silver: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """Merge bronze loads into silver by booking_id: the newest copy in ``loads`` replaces the
-    booking's row, or deletes it when that copy is invalid. Merging a batch of loads at once
-    equals merging them one by one in ``dt`` order, since only the newest copy matters."""
-    newest = last_per_key(
-        loads.select(*schemas.BOOKING_LOAD.fieldNames()),
-        ["booking_id"],
-        ["dt", *[c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]],
-    )
-    upserts = parse_booking_times(filter_valid_bookings(newest)).select(*schemas.SILVER_BOOKING.fieldNames())
-    if silver is None:
-        return upserts
-    untouched = silver.join(newest.select("booking_id"), "booking_id", "left_anti")
-    return untouched.select(*schemas.SILVER_BOOKING.fieldNames()).unionByName(upserts)
+def load_changes(loads: DataFrame) -> DataFrame:
+    """What each load changes in silver: per booking in it a typed row, ``deleted`` if its copy is invalid.
+
+    A load's changes do not depend on the loads before it.
+    """
+    others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
+    copies = last_per_key(loads.select(*schemas.BOOKING_LOAD.fieldNames()), ["booking_id", "dt"], others)
+    marked = copies.withColumn("deleted", ~valid_booking())
+    # The times of invalid copies are not read, so they may be anything.
+    kept = marked.withColumns({c: F.when(~F.col("deleted"), F.col(c)) for c in BOOKING_TIME_COLUMNS})
+    return parse_booking_times(kept).select(*schemas.SILVER_BOOKING.fieldNames(), "deleted")
+
+
+def newest_rows(changes: DataFrame) -> DataFrame:
+    """Silver after all ``changes``: per booking its newest row, unless that deletes it."""
+    newest = last_per_key(changes, ["booking_id"], ["dt"])
+    return newest.where(~F.col("deleted")).select(*schemas.SILVER_BOOKING.fieldNames())
 
 
 def retention_split(loads: DataFrame, dataset: str, as_of, days: int = 365) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.events import scaled_pct, zone_label
 from deskpulse.functions.time import floor_hour, floor_minute
-from deskpulse.session import broadcast_if_small
+from deskpulse.session import broadcast_if_small, written
 from deskpulse.operators.profiles import zone_capacity
 
 WINDOW = "5 minutes"
@@ -52,11 +52,15 @@ def occupancy_by_minute(events: DataFrame) -> DataFrame:
 
 
 def space_summary(minutes: DataFrame) -> DataFrame:
-    """Per space and zone: summed net people and events, and a bar width relative to the busiest."""
-    agg = minutes.groupBy("space_id", "zone").agg(
+    """Per space and zone: summed net people and events, and a bar width relative to the busiest.
+
+    The sums are written out, so finding the busiest does not read the events again.
+    """
+    sums = minutes.groupBy("space_id", "zone").agg(
         F.sum("people_delta").cast("long").alias("people_delta"),
         F.sum("event_count").cast("long").alias("event_count"),
     )
+    agg = written(sums, "space_totals")
     top = agg.agg(F.max("event_count").alias("_largest"))
     return agg.crossJoin(F.broadcast(top)).select(
         "space_id", "zone", "people_delta", "event_count", scaled_pct("event_count", "_largest").alias("bar_pct")

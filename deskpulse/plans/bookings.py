@@ -128,13 +128,14 @@ def _latest_booking_events(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each booking API event checked against clean bookings: missing booking, amount or
-    status disagreement, else ok. One shuffle join on booking_id."""
+    status disagreement, else ok. Events without a booking id stay out of the join, where all would meet in one task."""
     prepare_session(spark)
     events = _latest_booking_events(spark, root)
     silver = _silver(spark, root).select(
         F.col("booking_id").alias("_bid"), F.col("total_price").alias("_price"), F.col("status").alias("_status")
     )
-    joined = events.join(silver, events["booking_id"] == silver["_bid"], "left")
+    joined = events.where(F.col("booking_id").isNotNull()).join(silver, F.col("booking_id") == F.col("_bid"), "left")
+    unnamed = events.where(F.col("booking_id").isNull()).select("event_id", "booking_id", F.lit("missing_booking"))
     amount = clean_double("amount")
     issue = (
         F.when(F.col("_bid").isNull(), F.lit("missing_booking"))
@@ -146,7 +147,7 @@ def booking_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         )
         .otherwise(F.lit("ok"))
     )
-    return joined.select("event_id", "booking_id", issue.alias("issue"))
+    return joined.select("event_id", "booking_id", issue.alias("issue")).union(unnamed)
 
 
 def daily_booking_event_totals(spark: SparkSession, root: str) -> DataFrame:

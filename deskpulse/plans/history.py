@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from deskpulse.operators import history
 from deskpulse.operators.cleaning import clean_bookings
@@ -14,6 +15,9 @@ from deskpulse.session import prepare_session, run_dir, shared_dir
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import conform, read_table
 
+#: Files that the changes of one load are spread over at most.
+FILES_PER_LOAD = 32
+
 
 def bronze_retention_split(spark: SparkSession, root: str, as_of: str = "2026-06-30", days: int = 365) -> DataFrame:
     """Per dataset and load date: rows, and whether the load is still within retention."""
@@ -32,50 +36,56 @@ def read_evolved(spark: SparkSession, path: str, schema=schemas.BOOKING_LOAD) ->
     return conform(spark.read.option("mergeSchema", True).parquet(path), schema)
 
 
-def merge_bronze_into_silver(
-    spark: SparkSession, loads: DataFrame, silver_root: str, batch_days: int = 1
-) -> str:
-    """Merge loads into silver in ``dt`` order, ``batch_days`` load dates per step.
+def merge_bronze_into_silver(spark: SparkSession, loads: DataFrame, silver_root: str) -> None:
+    """Add what the loads not merged yet change to the silver table in ``silver_root``.
 
-    Each step writes a new silver version (never over the one it reads) and
-    then records the last merged ``dt`` in a small marker table; a restart
-    resumes after the recorded date, and re-merging a merged load is skipped.
-    Returns the path of the newest version.
+    Only changed rows are written, one ``dt`` partition per load; ``read_silver`` lets the newest
+    row of a booking win. The last merged ``dt`` is recorded after that, so a restart repeats at
+    most the partitions of an unfinished merge, and merging a load again is skipped.
     """
-    marker = f"{silver_root}/_last_merged"
-    last = None
-    current_path = None
+    marker = f"{silver_root}/last_merged"
     if files.path_exists(spark, marker):
-        row = spark.read.parquet(marker).orderBy(F.col("version").desc()).first()
-        last, current_path = row["dt"], row["path"]
-    pending = loads.select("dt").distinct()
-    if last is not None:
-        pending = pending.where(F.col("dt") > F.lit(last))
-    # The list of load dates is one row per day, read to drive the steps.
-    dates = [r["dt"] for r in pending.orderBy("dt").collect()]
-    version = 0 if current_path is None else int(current_path.rsplit("v", 1)[1])
-    for i in range(0, len(dates), batch_days):
-        chunk = dates[i:i + batch_days]
-        step = loads.where(F.col("dt").isin(chunk))
-        current = spark.read.parquet(current_path) if current_path else None
-        merged = history.merge_loads(current, step)
-        version += 1
-        current_path = f"{silver_root}/v{version:06d}"
-        merged.write.mode("overwrite").parquet(current_path)
-        spark.createDataFrame([(version, chunk[-1], current_path)], "version int, dt date, path string") \
-            .write.mode("append").parquet(marker)
-    return current_path
-
-
-def silver_bookings_incremental_merge(spark: SparkSession, root: str, batch_days: int = 7) -> DataFrame:
+        last = spark.read.schema("dt date").parquet(marker).agg(F.max("dt")).first()[0]
+        loads = loads.where(F.col("dt") > F.lit(last))
+    newest = loads.agg(F.max("dt").alias("dt")).first()["dt"]
+    if newest is not None:
+        changes = history.load_changes(loads.where(F.col("dt") <= F.lit(newest)))
+        files.write_partitions(changes.repartition("dt", F.pmod(F.xxhash64("booking_id"), F.lit(FILES_PER_LOAD))), f"{silver_root}/changes")
+        spark.createDataFrame([(newest,)], "dt date").write.mode("append").parquet(marker)
+
+
+def compact_silver(spark: SparkSession, silver_root: str) -> None:
+    """Write the merged rows out once, so that readers need only the changes after them."""
+    last = max(files.list_partition_values(spark, f"{silver_root}/changes"))
+    if last not in _compacted(spark, silver_root):
+        read_silver(spark, silver_root).write.mode("overwrite").parquet(f"{silver_root}/compacted/upto={last}")
+
+
+def _compacted(spark: SparkSession, silver_root: str) -> list[str]:
+    found = files.list_partition_values(spark, f"{silver_root}/compacted", "upto")
+    return [d for d in found if files.path_exists(spark, f"{silver_root}/compacted/upto={d}/_SUCCESS")]
+
+
+def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The silver bookings that the merged loads add up to."""
+    schema = StructType([*schemas.SILVER_BOOKING.fields, StructField("deleted", BooleanType())])
+    if not files.path_exists(spark, f"{silver_root}/changes"):
+        return spark.createDataFrame([], schemas.SILVER_BOOKING)
+    changes = spark.read.schema(schema).parquet(f"{silver_root}/changes").select(*schema.fieldNames())
+    compacted = _compacted(spark, silver_root)
+    if compacted:
+        rows = spark.read.schema(schemas.SILVER_BOOKING).parquet(f"{silver_root}/compacted/upto={compacted[-1]}")
+        later = changes.where(F.col("dt") > F.lit(compacted[-1]).cast("date"))
+        changes = later.union(rows.select(*schemas.SILVER_BOOKING.fieldNames(), F.lit(False)))
+    return history.newest_rows(changes)
+
+
+def silver_bookings_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Silver maintained by merging bronze loads in order instead of rebuilding it."""
     prepare_session(spark)
-    path = merge_bronze_into_silver(
-        spark, read_table(spark, root, "booking_loads"), run_dir(spark, "silver_merge"), batch_days
-    )
-    return spark.read.parquet(path).select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.SILVER_BOOKING.fields]
-    )
+    silver = run_dir(spark, "silver_merge")
+    merge_bronze_into_silver(spark, read_table(spark, root, "booking_loads"), silver)
+    return read_silver(spark, silver)
 
 
 def run_lineage(spark: SparkSession, root: str, run_id: str | None = None, log: str | None = None) -> DataFrame:

@@ -16,8 +16,7 @@ the watermark, closing every window, and is itself filtered out after the
 watermark node (a filter on the event-time column stays above it).
 
 Sinks are idempotent: a micro-batch replayed after a failure overwrites the
-folder of its own batch id, and the upsert sink skips batch ids it already
-applied, so a restart from the checkpoint adds no duplicates.
+folder of its own batch id, so a restart from the checkpoint adds no duplicates.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from deskpulse.operators.decode import decode_messages
 from deskpulse.operators.occupancy import occupancy_sliding
@@ -164,39 +164,15 @@ def run_replay(
 
 # --- upsert sink (update mode) --------------------------------------------------------------
 
-def _upsert_writer(table_root: str, keys: list[str]):
-    """foreachBatch function replacing rows by key in a versioned Parquet table.
+def start_upsert(windows: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the current counts of the windows that each micro-batch changed (update mode).
 
-    Each batch writes a new version: the previous version without the keys in
-    the batch, plus the batch rows. A batch id already applied is skipped, so
-    a replayed micro-batch leaves the table unchanged.
+    A micro-batch writes only its own rows, to the folder of its batch id; a replayed one
+    overwrites that folder. ``read_upsert_table`` lets the newest row of a window win.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = f"{table_root}/_versions"
-        prev = None
-        if path_exists(spark, log):
-            last = spark.read.parquet(log).orderBy(F.col("batch_id").desc()).first()
-            if last["batch_id"] >= batch_id:
-                return
-            prev = last["path"]
-        path = f"{table_root}/v{batch_id:08d}"
-        changed = batch.select(*schemas.OCCUPANCY.fieldNames())
-        if prev is not None:
-            old = spark.read.parquet(prev)
-            kept = old.join(changed.select(*keys), [old[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-            changed = kept.unionByName(changed)
-        changed.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(log)
-    return write
-
-
-def start_upsert(windows: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit changed window counts each micro-batch (update mode) and upsert them by window key."""
-    keys = ["window_start", "space_id", "zone"]
     writer = (
         windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_writer(table_root, keys))
+        .foreachBatch(_batch_folder_writer(table_root))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -204,11 +180,15 @@ def start_upsert(windows: DataFrame, table_root: str, checkpoint: str, available
 
 
 def read_upsert_table(spark: SparkSession, table_root: str) -> DataFrame:
-    log = f"{table_root}/_versions"
-    if not path_exists(spark, log):
+    """One row per window, space and zone: the one that the latest micro-batch wrote."""
+    if not path_exists(spark, table_root):
         return spark.createDataFrame([], schemas.OCCUPANCY)
-    last = spark.read.parquet(log).orderBy(F.col("batch_id").desc()).first()
-    return spark.read.parquet(last["path"]).select(*schemas.OCCUPANCY.fieldNames())
+    stored = StructType([*schemas.OCCUPANCY.fields, StructField("batch_id", LongType())])
+    columns = schemas.OCCUPANCY.fieldNames()
+    newest = spark.read.schema(stored).parquet(table_root).groupBy("window_start", "space_id", "zone").agg(
+        F.max_by(F.struct(*columns), "batch_id").alias("row")
+    )
+    return newest.select(*[f"row.{c}" for c in columns])
 
 
 # --- streaming deduplication ----------------------------------------------------------------

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import quality
+from deskpulse.operators.cleaning import clean_bookings
 from deskpulse.plans import bookings, daily, events, features, history
 from deskpulse.plans import quality as quality_jobs
 from deskpulse.plans import streams
@@ -155,16 +156,25 @@ def test_daily_backfill_resumes_and_reruns(spark):
 
 
 @pytest.mark.parametrize("folder", ROOTS)
-def test_incremental_merge_one_load_at_a_time(spark, folder):
-    root = data_root(folder)
-    base = tempfile.mkdtemp(prefix="deskpulse-merge-")
-    loads = read_table(spark, root, "booking_loads").where("dt <= DATE '2026-03-20'")
-    path = history.merge_bronze_into_silver(spark, loads, base, batch_days=1)
-    from deskpulse.operators.cleaning import clean_bookings
-
-    assert_same_rows(spark.read.parquet(path).collect(), clean_bookings(loads).collect())
-    # Re-merging finished loads changes nothing.
-    assert history.merge_bronze_into_silver(spark, loads, base, batch_days=1) == path
+def test_incremental_merge_writes_only_changes(spark, folder, tmp_path):
+    silver = str(tmp_path)
+    loads = read_table(spark, data_root(folder), "booking_loads")
+    for last in ("2026-03-10", "2026-03-11", "2026-03-20"):
+        merged = loads.where(f"dt <= DATE '{last}'")
+        before = set(tmp_path.rglob("*.parquet"))
+        history.merge_bronze_into_silver(spark, merged, silver)
+        written = {p.parent.name for p in set(tmp_path.rglob("*.parquet")) - before} - {"last_merged"}
+        assert before <= set(tmp_path.rglob("*.parquet"))
+        assert len(written) == {"2026-03-10": 9, "2026-03-11": 1, "2026-03-20": 9}[last]
+        expected = clean_bookings(merged).collect()
+        assert_same_rows(history.read_silver(spark, silver).collect(), expected)
+        if last == "2026-03-11":
+            history.compact_silver(spark, silver)
+            assert_same_rows(history.read_silver(spark, silver).collect(), expected)
+    # Merging finished loads again writes nothing.
+    before = set(tmp_path.rglob("*.parquet"))
+    history.merge_bronze_into_silver(spark, merged, silver)
+    assert set(tmp_path.rglob("*.parquet")) == before
 
 
 def test_gate_writes_passing_loads_report_then_fails(spark):
@@ -306,9 +316,9 @@ def test_reference_views_exist():
     assert duck(data_root("sf0.001")).execute("SELECT count(*) FROM booking_loads").fetchall()[0][0] > 0
 
 
-def test_upsert_sink_skips_replayed_batch(spark):
+def test_upsert_sink_is_unchanged_by_replayed_batches(spark):
     base = tempfile.mkdtemp(prefix="deskpulse-upsert-")
-    write = so._upsert_writer(base, ["window_start", "space_id", "zone"])
+    write = so._batch_folder_writer(base)
     t0 = dt.datetime(2026, 6, 1, 10, 0)
     t1 = dt.datetime(2026, 6, 1, 10, 5)
     first = spark.createDataFrame([(t0, t1, "S1", "Z1", 1, 1), (t0, t1, None, "Z1", 0, 1)], schemas.OCCUPANCY)
@@ -316,7 +326,8 @@ def test_upsert_sink_skips_replayed_batch(spark):
     write(first, 0)
     write(second, 1)
     after = sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str)
-    write(first, 1)  # a replay of batch 1 with other rows is skipped
+    write(first, 0)
+    write(second, 1)
     assert sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str) == after
     assert sorted((r[2], r[4], r[5]) for r in after if r[2]) == [("S1", 2, 3)] and len(after) == 2
 
