@@ -168,7 +168,7 @@ def feature_view(history: DataFrame) -> DataFrame:
 
 
 def point_in_time_join(lookups: DataFrame, history: DataFrame, ttl_seconds: int = 7 * 24 * 3600) -> DataFrame:
-    """For each lookup ``(lookup_id, client_id, lookup_ts)``, the newest feature row of that
+    """For each lookup (``client_id``, ``lookup_ts`` and any more columns), the newest feature row of that
     client with ``event_timestamp`` in ``[lookup_ts - ttl, lookup_ts]``, else NULL features.
 
     Each snapshot is the answer from its own time until the client's next snapshot or the end of
@@ -190,7 +190,7 @@ def point_in_time_join(lookups: DataFrame, history: DataFrame, ttl_seconds: int
     at = F.col("lookup_ts")
     valid = (at >= F.col("feature_timestamp")) & (at <= F.col("expires")) & F.coalesce(at < F.col("upcoming"), F.lit(True))
     joined = lookups.join(periods, (F.col("client_id") == F.col("_client")) & (F.to_date("lookup_ts") == F.col("_day")) & valid, "left")
-    return joined.select("lookup_id", "client_id", "lookup_ts", *features, "feature_timestamp")
+    return joined.select(*lookups.columns, *features, "feature_timestamp")
 
 
 def feature_drift(history: DataFrame, threshold_pct: float = 20.0) -> DataFrame:

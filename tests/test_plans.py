@@ -40,7 +40,7 @@ def test_as_of_silver_prunes_load_dates(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = bookings.revenue_by_segment(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = bookings.client_feature_snapshot(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     profile_scan = [line for line in plan.splitlines() if "client_profiles" in line][0]
     assert "registered_at" in profile_scan  # the profile rule orders by it
     decoded = events.workplace_events_decoded(spark, data_root("sf0.001"))
