@@ -116,9 +116,10 @@ def client_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_no_shows(spark: SparkSession, root: str) -> DataFrame:
-    """Per space and day: finished bookings whose client never checked in at the booked
-    workplace between 15 minutes before the start and the end."""
-    attendance = activity.booking_attendance(_silver(spark, root), _events(spark, root))
+    """Per space and day: finished bookings whose client never passed the entrance gate for the
+    booked workplace between 15 minutes before the start and the end."""
+    gate = decode.decoded_events(read_table(spark, root, "gate_messages"))
+    attendance = activity.booking_attendance(_silver(spark, root), gate)
     return activity.no_shows_by_space_day(attendance)
 
 

@@ -370,7 +370,7 @@ RUN_KPIS = _with(silver_cte(), ATTRS_CTE, DECODED_CTE, MINUTE_CTE) + """SELECT
   (SELECT count(*) FROM attrs) AS client_feature_rows, (SELECT count(*) FROM minutes) AS occupancy_rows"""
 
 
-BOOKING_NO_SHOWS = _with(silver_cte(), DECODED_CTE) + """, span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM decoded),
+BOOKING_NO_SHOWS = _with(silver_cte(), decoded_cte("gate_messages")) + """, span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM decoded),
 judged AS (
   SELECT s.* FROM silver s, span
   WHERE s.status IN ('ACTIVE', 'COMPLETED') AND s.client_id IS NOT NULL AND s.workplace_id IS NOT NULL
