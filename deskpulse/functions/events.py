@@ -33,7 +33,3 @@ def zone_label(space_id: Column | str, zone: Column | str) -> Column:
 def scaled_pct(x: Column | str, largest: Column | str) -> Column:
     """``100 * x / max(largest, 1)`` rounded half-even to a whole number."""
     return F.bround(_col(x) * 100.0 / F.greatest(_col(largest).cast("double"), F.lit(1.0)), 0).cast("long")
-
-
-def zero_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(0))

@@ -58,11 +58,6 @@ def floor_hour(ts: Column | str) -> Column:
     return F.date_trunc("hour", _col(ts))
 
 
-def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of an instant (session time zone UTC)."""
-    return F.to_date(_col(ts))
-
-
 def week_start(d: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", _col(d)).cast("date")
@@ -71,8 +66,3 @@ def week_start(d: Column | str) -> Column:
 def iso_utc_text(ts: Column | str) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ssZ`` text in UTC."""
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
-def ts_literal(text: str) -> Column:
-    """A timestamp literal from ISO text such as ``2026-06-30 03:00:00`` (UTC)."""
-    return F.lit(text).cast("timestamp")

@@ -8,20 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Settings every job relies on. All day and hour boundaries in this library are
-# UTC, so the session time zone is pinned; AQE re-plans joins and coalesces
-# shuffle partitions from measured sizes, and splits skewed join partitions
-# (one client can own a large share of all bookings and events).
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
 # A dimension with at most this many rows may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -48,13 +34,6 @@ def prepare_session(spark: SparkSession) -> None:
         conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply RECOMMENDED_CONF to a session and return it."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

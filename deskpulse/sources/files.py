@@ -32,24 +32,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """A headed dimension CSV with every column as text."""
-    return spark.read.option("header", True).csv(path)
-
-
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Landed API responses: files holding JSON arrays of records, read in parallel, one file
     per task. Each record becomes a row with the declared schema; unknown fields are ignored."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def explode_json_payload(df: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Rows from a text column holding a JSON array of records."""
-    from pyspark.sql.types import ArrayType
-
-    return df.select(F.inline(F.from_json(F.col(column), ArrayType(schema))))
-
-
 # --- bronze -----------------------------------------------------------------------------------
 
 def write_partitions(df: DataFrame, path: str, partition_col: str = "dt", fmt: str = "parquet") -> None:
