@@ -7,13 +7,15 @@ what the sink holds.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import run_dir, prepare_session
 from deskpulse.streaming import occupancy as so
 
 TOPIC_GLOB = "event_messages.parquet"
-#: Files of a topic folder that one micro-batch reads at most, oldest first; segments should land in order of arrival.
+#: Files of a topic folder that one micro-batch reads at most, oldest first.
 FILES_PER_BATCH = 1000
 
 
@@ -44,7 +46,7 @@ def occupancy_tumbling_stream(spark: SparkSession, root: str, files_per_batch: i
     """Tumbling 5-minute occupancy (additive over time) appended to the sink."""
     sink = _replay(
         spark, root, "occupancy_tumbling",
-        lambda m: so.occupancy_windows(m, "5 minutes", "5 minutes"), so.start_append, files_per_batch,
+        partial(so.occupancy_windows, size="5 minutes", slide="5 minutes"), so.start_append, files_per_batch,
     )
     return so.read_sink(spark, sink)
 

@@ -7,7 +7,9 @@ The pipeline is the batch one on a streaming DataFrame:
 
 In append mode each window is emitted once, after the watermark passes its
 end; state older than the watermark is dropped. Rows more than 10 seconds
-behind the watermark may be dropped (the allowance of the job).
+behind the watermark may be dropped (the allowance of the job). A replay of
+more files than one micro-batch takes waits for as long as its files overlap
+in event time instead, so it drops none.
 
 End of input. A finite replay leaves its last windows open because nothing
 moves the watermark past them. The replay therefore ends with an
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,6 +40,22 @@ END_OF_INPUT_TS = "9999-12-31T00:00:00Z"
 END_OF_INPUT_EVENT = "end_of_input"
 
 
+def replay_lateness(messages: DataFrame) -> str:
+    """The watermark delay with which a replay of landed topic files drops no event.
+
+    ``messages`` is a batch read of the files. A stream reads them by modification time, in any
+    number of micro-batches, so an event can be behind by as much as its file's earliest event is
+    behind the latest one of all files up to it. Files landed at the same time come in any order.
+    """
+    landed = messages.withColumn("landed", F.col("_metadata.file_modification_time"))
+    seconds = F.unix_seconds("ts")
+    events = decode_messages(landed).where(F.col("reject_reason").isNull() & (F.col("ts") < F.lit(END_OF_INPUT_TS).cast("timestamp")))
+    files = events.groupBy("landed").agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
+    latest = F.max("last").over(Window.orderBy("landed"))
+    behind = files.select((latest - F.col("first")).alias("behind")).agg(F.max("behind")).first()[0]
+    return f"{LATENESS} {behind or 0} seconds"
+
+
 def read_topic(spark: SparkSession, fmt: str, options: dict, path: str | None = None) -> DataFrame:
     """The event topic as a stream of ``EVENT_MESSAGE`` rows.
 
@@ -138,8 +156,9 @@ def run_replay(
 
     The topic is ``source_glob`` in ``source_dir``, a file or a folder of files.
 
-    ``build(messages)`` turns the message stream into the output stream;
-    ``start(stream, checkpoint)`` starts it with ``availableNow``. The marker
+    ``build(messages, lateness=...)`` turns the message stream into the output stream;
+    ``start(stream, checkpoint)`` starts it with ``availableNow``. A topic of several
+    micro-batches is read once before, to find the lateness that drops nothing. The marker
     is landed in the control folder only after the topic is drained, however
     many micro-batches that takes: its event time would make every later batch
     late. A second run from the same checkpoint then reads the marker and emits
@@ -150,16 +169,23 @@ def run_replay(
         marker.limit(0).write.parquet(control_dir)
     options = {"maxFilesPerTrigger": files_per_batch}
     topic = f"{source_dir}/{source_glob}"
-    if is_folder(spark, topic):
+    in_folder = is_folder(spark, topic)
+    if in_folder:
         data = read_topic(spark, "parquet", options, topic)
     else:
         data = read_topic(spark, "parquet", options | {"pathGlobFilter": source_glob}, source_dir)
     control = read_topic(spark, "parquet", {}, control_dir)
-    messages = build(data.unionByName(control))
-    start(messages, checkpoint).awaitTermination()
+    messages = data.unionByName(control)
     if spark.read.schema(schemas.EVENT_MESSAGE).parquet(control_dir).isEmpty():
+        lateness = LATENESS
+        if in_folder:
+            landed = spark.read.schema(schemas.EVENT_MESSAGE).parquet(topic)
+            if len(landed.inputFiles()) > files_per_batch:
+                lateness = replay_lateness(landed)
+        start(build(messages, lateness=lateness), checkpoint).awaitTermination()
         marker.write.mode("append").parquet(control_dir)
-        start(messages, checkpoint).awaitTermination()
+    # Only the marker is left to read; with a long delay it might not close the last windows.
+    start(build(messages, lateness=LATENESS), checkpoint).awaitTermination()
 
 
 # --- upsert sink (update mode) --------------------------------------------------------------

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.decode import decode_messages
+from deskpulse.operators.decode import decode_messages, decoded_events
+from deskpulse.operators.occupancy import occupancy_sliding
 from deskpulse.operators.quality import contract_metrics
 from deskpulse.plans import events, streams
 from deskpulse.plans.features import materialize_online
@@ -70,6 +71,20 @@ def test_streams_over_a_folder_in_several_batches_equal_the_batch(spark, tmp_pat
     assert rows(streams.occupancy_upsert_sink(spark, root, files_per_batch=2)) == expected
 
 
+def test_streams_over_files_in_mixed_order_lose_nothing(spark, tmp_path):
+    topic = spark.read.parquet(f"{data_root('sf0.001')}/event_messages.parquet")
+    root = str(tmp_path)
+    ordered = topic.withColumn("segment", F.ntile(5).over(Window.orderBy("broker_ts")))
+    for segment in (4, 1, 5, 2, 3):
+        part = ordered.where(F.col("segment") == segment).drop("segment").coalesce(1)
+        part.write.mode("append").parquet(f"{root}/event_messages.parquet")
+    expected = rows(events.occupancy_sliding_batch(spark, root))
+    assert rows(streams.occupancy_stream(spark, root, files_per_batch=2)) == expected
+    assert rows(streams.occupancy_upsert_sink(spark, root, files_per_batch=2)) == expected
+    tumbling = occupancy_sliding(decoded_events(topic), "5 minutes", "5 minutes")
+    assert rows(streams.occupancy_tumbling_stream(spark, root, files_per_batch=2)) == rows(tumbling)
+
+
 GOOD = '{"client_id": "C1", "event_type": "check_in", "event_ts": "2026-06-01T08:00:00Z"}'
 
 
