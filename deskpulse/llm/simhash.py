@@ -119,11 +119,12 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """The group of each document: doc_id, text_key, print (the fingerprint) and component_id.
+    """The group of each document: doc_id, text_key, print (the fingerprint), root and component_id.
 
-    Documents whose fingerprints link, directly or through others, form a group; component_id is
-    its smallest doc_id, or null if it has none. Every input row gives a row. Texts without words
-    have fingerprint 0 and are linked like any other.
+    Documents whose fingerprints link, directly or through others, form a group. Each group has a
+    root of its own; component_id is its smallest doc_id, or null if it has none, and groups can
+    share it if ids repeat. Every input row gives a row. Texts without words have fingerprint 0 and
+    are linked like any other.
     """
     marked = in_small_batches(docs).select("doc_id", text_key(F.col("text")).alias("text_key"), fingerprint_column(F.col("text"), length).alias("print"))
     marked = stored(marked, "simhash_documents")
@@ -134,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
     rooted = prints.withColumn("node", F.xxhash64("print")).join(nodes, "node", "left")
     rooted = stored(rooted.select("print", "first_id", F.coalesce("root", "node").alias("root")), "simhash_roots")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(rooted.join(smallest, "root").select("print", "component_id"), "simhash_groups")
+    groups = stored(rooted.join(smallest, "root").select("print", "root", "component_id"), "simhash_groups")
     return marked.join(groups, "print")
 
 
@@ -145,11 +146,7 @@ def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFr
     """
     groups = near_duplicate_groups(docs, length)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # A group is named by its smallest id; groups without ids are told apart by their fingerprints.
-    kept = first.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("_unnamed")).agg(
-        F.min("text_key").alias("_kept")
-    )
-    kept = kept.select(F.col("component_id").alias("_id"), "_kept").distinct()
+    kept = first.groupBy("root").agg(F.min("component_id").alias("_id"), F.min("text_key").alias("_kept")).drop("root")
     keyed = docs.withColumn("_key", text_key(F.col("text")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept"))
     return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"]).drop("_key")

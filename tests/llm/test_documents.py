@@ -133,6 +133,19 @@ def test_near_duplicates_of_odd_rows(odd):
     assert simhash.near_duplicate_groups(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_ids(documents):
+    rng = random.Random(4)
+    one, other = (" ".join(f"w{rng.randrange(9999)}" for _ in range(3000)) for _ in range(2))
+    print_of_one = simhash.fingerprint(one)
+    shorter = (one.split(" ", i)[-1] for i in range(1, 999))
+    near = next(t for t in shorter if 0 < (simhash.fingerprint(t) ^ print_of_one).bit_count() <= 2)
+    repeated = simhash.drop_near_duplicates(documents((1, one), (1, other), (2, near), (3, other)))
+    assert sorted((r["doc_id"], r["text"]) for r in repeated.collect()) == sorted([(1, one), (1, other)])
+    without_id = simhash.drop_near_duplicates(documents((None, one), (None, near), (None, other), (None, other)))
+    texts = [r["text"] for r in without_id.collect()]
+    assert len(texts) == 2 and other in texts
+
+
 # --- languages ---
 
 def test_languages_are_told_apart(spark, odd):
