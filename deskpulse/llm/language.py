@@ -15,7 +15,7 @@ from deskpulse.llm.common import in_small_batches, text_blocks
 
 ORDER = 4
 UNKNOWN = "und"
-#: Documents per language that the models are fitted on, about; the same number again, at most, sets the limits.
+#: Documents per language that the models are fitted on, about, or all if there are fewer; as many others, at most, set the limits.
 SAMPLE_DOCUMENTS = 5_000
 #: A character that no model knows is one of so many.
 _ALPHABET = 1 << 12
@@ -158,10 +158,17 @@ def _blocks(texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[str]]
 
 def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for language, texts in frame.groupby("lang")["text"]:
+        for (language, trial), texts in frame.groupby(["lang", "trial"])["text"]:
             for _, blocks in _blocks(list(texts)):
                 grams, counts = np.unique(_grams(blocks)[0], return_counts=True)
-                yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": counts})
+                yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": counts, "n_trial": counts * trial})
+
+
+def _fitted(grams: pd.DataFrame, counts: str) -> LanguageModels:
+    """Models from the 4-grams of each language, sorted, that occur by the column ``counts``; they reject nothing yet."""
+    each = {k: g for k, g in grams[grams[counts] > 0].groupby("lang")}
+    models = [KneserNey.fit(g["gram"].to_numpy(), g[counts].to_numpy()) for g in each.values()]
+    return LanguageModels(list(each), models, np.zeros(len(each)), np.full(len(each), np.inf))
 
 
 def identified(text: Column, models: LanguageModels, session: DataFrame) -> Column:
@@ -178,38 +185,40 @@ def identified(text: Column, models: LanguageModels, session: DataFrame) -> Colu
 def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModels:
     """Models of the languages in ``docs`` (doc_id, text, lang), from about ``sample`` documents of each.
 
-    Rows without text or lang are left out. Documents are drawn by a hash of doc_id. As many others
-    set the limits for rejection: no text of a known language among them comes near being rejected.
-    Without rows the models know no language.
+    Rows without text or lang are left out. Documents are drawn by a hash of doc_id. The limits for
+    rejection come from as many others. Where there are too few for both, models of half the
+    documents find the limits on the other half, and the final models are fitted on all that
+    ``sample`` allows. Without rows the models know no language.
     """
     known = in_small_batches(docs).where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
+    if not sizes:
         return LanguageModels([], [], np.zeros(0), np.zeros(0))
     steps = 1 << 20
-    # Half of a small set is left for the limits.
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(steps * min(0.5, sample / n)))])[F.col("lang")]
+
+    def drawn_below(most: float) -> Column:
+        return F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(steps * min(most, sample / n)))])[F.col("lang")]
+
+    whole, half = drawn_below(1.0), drawn_below(0.5)
     drawn = known.withColumn("_draw", F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(steps)))
     grams = (
-        drawn.where(F.col("_draw") < share)
-        .select("lang", "text")
-        .mapInPandas(_count_grams, "lang string, gram long, n long")
+        drawn.where(F.col("_draw") < whole)
+        .select("lang", "text", (F.col("_draw") < half).alias("trial"))
+        .mapInPandas(_count_grams, "lang string, gram long, n long, n_trial long")
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("n_trial").alias("n_trial"))
         .toPandas()
     )
     grams["gram"] = grams["gram"].to_numpy(np.int64).view(np.uint64)
-    fitted = dict(iter(grams.sort_values("gram").groupby("lang")))
-    languages = [k for k in languages if k in fitted]
-    models = [KneserNey.fit(fitted[k]["gram"].to_numpy(), fitted[k]["n"].to_numpy()) for k in languages]
-    found = LanguageModels(languages, models, np.zeros(len(languages)), np.full(len(languages), np.inf))
-    others = drawn.where((F.col("_draw") >= share) & (F.col("_draw") < 2 * share))
-    judged = others.select("lang", F.char_length("text").alias("size"), identified(F.col("text"), found, docs).alias("is"))
+    grams = grams.sort_values("gram")
+    found = _fitted(grams, "n")
+    trial = found if grams["n"].equals(grams["n_trial"]) else _fitted(grams, "n_trial")
+    others = drawn.where((F.col("_draw") >= half) & (F.col("_draw") < 2 * half))
+    judged = others.select("lang", F.char_length("text").alias("size"), identified(F.col("text"), trial, docs).alias("is"))
     judged = judged.where("is.bits is not null and is.language = lang").select(
         "lang", F.col("is.bits").alias("bits"), F.least(F.lit(_SURE), F.greatest("size", F.lit(1))).alias("sure")
     ).toPandas()
-    for i, language in enumerate(languages):
+    for i, language in enumerate(found.languages):
         own = judged[judged["lang"] == language]
         if len(own):
             found.usual[i] = own["bits"].median()

@@ -162,6 +162,13 @@ def test_languages_are_told_apart(spark, odd):
     assert {r["lang_pred"] for r in unknown.collect()} == {"und"}
 
 
+def test_a_language_with_few_documents_is_learned(spark):
+    rows = [(i, f"ka{chr(97 + i)}o " * 20, f"l{i}") for i in range(9)]
+    models = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.languages == [lang for _, _, lang in rows]
+    assert list(models.identify([text for _, text, _ in rows])["language"]) == models.languages
+
+
 def test_chances_of_all_next_characters_sum_to_one():
     grams = language._grams(["the cat sat on the mat", "that hat"])[0]
     model = language.KneserNey.fit(*np.unique(grams, return_counts=True))
