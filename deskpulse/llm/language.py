@@ -22,6 +22,9 @@ _ALPHABET = 1 << 12
 _BLOCK = 1 << 19
 #: Longer texts are judged like texts of this many characters when it comes to chance.
 _SURE = 400
+#: The share of a language's texts whose deviation from the usual sets its limit, and the least such deviation.
+_NEARLY_ALL = 0.99
+_LEAST_DEVIATION = 6.0
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -222,8 +225,10 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageMo
         own = judged[judged["lang"] == language]
         if len(own):
             found.usual[i] = own["bits"].median()
-            # Twice the largest deviation seen, and room for texts unlike any in a small sample.
-            found.spread[i] = 2 * max(10.0, ((own["bits"] - found.usual[i]) * np.sqrt(own["sure"])).max())
+            # Twice what nearly all stay under, as single odd texts can deviate by any amount. The least
+            # leaves room for texts unlike any in a small sample.
+            deviations = (own["bits"] - found.usual[i]) * np.sqrt(own["sure"])
+            found.spread[i] = 2 * max(_LEAST_DEVIATION, deviations.quantile(_NEARLY_ALL))
     return found
 
 

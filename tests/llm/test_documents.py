@@ -169,6 +169,21 @@ def test_a_language_with_few_documents_is_learned(spark):
     assert list(models.identify([text for _, text, _ in rows])["language"]) == models.languages
 
 
+def test_odd_texts_do_not_open_a_language_to_others(spark):
+    rng = random.Random(6)
+
+    def made_up(sounds):
+        return " ".join("".join(rng.choices(sounds.split(), k=3)) for _ in range(60))
+
+    sounds = {"aa": "ba be bi lo la", "bb": "kra stru gno ptk"}
+    rows = [(i, made_up(s), k) for i in range(400) for k, s in sounds.items()]
+    # Deliberately corrupted, made up for the test.
+    rows += [(i, made_up(f"{s} qxz wvj"), k) for i in range(400, 403) for k, s in sounds.items()]
+    models = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.identify([made_up("ñu ña ção ões") for _ in range(20)])["rejected"].all()
+    assert not models.identify([made_up(s) for s in sounds.values() for _ in range(20)])["rejected"].any()
+
+
 def test_chances_of_all_next_characters_sum_to_one():
     grams = language._grams(["the cat sat on the mat", "that hat"])[0]
     model = language.KneserNey.fit(*np.unique(grams, return_counts=True))
