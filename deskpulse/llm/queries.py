@@ -11,6 +11,8 @@ from deskpulse.llm.common import read_table
 from deskpulse.llm.decontamination import contamination_report
 from deskpulse.llm.language import fit_languages, identify_languages
 from deskpulse.llm.packing import pack_documents
+from deskpulse.llm.retrieval_packing import pack_related_documents
+from deskpulse.llm.search import search_documents
 from deskpulse.llm.secrets import RULES, scan_secrets
 from deskpulse.llm.sharding import shard_records
 from deskpulse.llm.simhash import near_duplicate_groups
@@ -106,3 +108,30 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def related_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each tokenized document goes in sequences of related documents."""
+    return pack_related_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document of ``repeated_passages``: its number of runs, the longest one, and digests of all runs and of the collapsed text."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    best = found.select("doc_id", "runs", "collapsed", longest.alias("best"), F.array_join(listed, "").alias("listed"))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.col3")).alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
