@@ -10,7 +10,8 @@ task ever holds all rows of a key at once (unlike a window with row_number).
 Spark orders structs field by field with NULL lowest and compares strings by
 UTF-8 bytes, i.e. by code point. NaN, however, sorts above every number, so
 doubles enter the sort key with NaN mapped to NULL, followed by a NaN flag that
-only breaks the remaining tie between NULL and NaN.
+only breaks the remaining tie between NULL and NaN. The row is put together from
+its sort key again, so the shuffle carries each column once.
 """
 
 from __future__ import annotations
@@ -54,16 +55,18 @@ def last_per_key(
     if order_by is None:
         order_by = [c for c in columns if c not in keys]
     order_by = list(order_by)
-    payload = [c for c in columns if c not in keys]
-    best = F.max(
-        F.struct(
-            F.struct(*sort_fields(df, order_by)).alias("sort_key"),
-            F.struct(*[F.col(c) for c in payload]).alias("row"),
-        )
-    ).alias("best")
+    others = [c for c in columns if c not in keys and c not in order_by]
+    best = F.max(F.struct(*sort_fields(df, order_by), *[F.col(c).alias(f"r{i}") for i, c in enumerate(others)])).alias("best")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    chosen = {c: F.col(f"best.r{i}") for i, c in enumerate(others)}
+    for i, name in enumerate(order_by):
+        value = F.col(f"best.k{i}")
+        if isinstance(types[name], (DoubleType, FloatType)):
+            value = F.when(F.col(f"best.n{i}"), F.lit(float("nan")).cast(types[name])).otherwise(value)
+        chosen[name] = value
     source = df
     if drop_null_keys:
         for k in keys:
             source = source.where(F.col(k).isNotNull())
     out = source.groupBy(*keys).agg(best)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"best.row.{c}").alias(c) for c in payload]).select(*columns)
+    return out.select(*[F.col(c) if c in keys else chosen[c].alias(c) for c in columns])

@@ -66,36 +66,32 @@ def location_mismatches(events: DataFrame, workplaces: DataFrame) -> DataFrame:
     )
 
 
-def late_events(events: DataFrame, allowance_seconds: int = 10) -> DataFrame:
-    """Events arriving behind the watermark: the greatest ``ts`` among earlier arrivals minus
-    the allowance. Arrival order is (broker_ts, topic_partition, msg_offset).
-
-    Arrivals are cut into minute blocks. One window operator over each block
-    gives both the running max over earlier rows of the block and the block's
-    own max; the max of all earlier blocks then comes from a one-row-per-minute
-    summary (a single ordered pass over one row per minute of the stream's
-    span). Both uses read the same exchange, so events are decoded once.
+ARRIVAL = ("broker_ts", "topic_partition", "msg_offset")
+
+
+def with_earlier_peak(events: DataFrame) -> DataFrame:
+    """``events`` with ``earlier_peak``: the greatest ``ts`` of all events that arrived before, NULL for the first.
+
+    Arrival order is that of ``ARRIVAL``. Events are cut into blocks of about equal size along it,
+    however many arrive at once; only one row per block is looked at in order by a single task.
+    Blocks are written out, because two reads of a range partitioning need not cut alike.
     """
-    rows = events.select(
-        "topic_partition", "msg_offset", "broker_ts", "ts", F.date_trunc("minute", "broker_ts").alias("block")
-    )
-    order = ["broker_ts", "topic_partition", "msg_offset"]
-    w_before = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumns({
-        "prev_in_block": F.max("ts").over(w_before),
-        "block_max": F.max("ts").over(w_all),
-    })
-    blocks = rows.select("block", "block_max").distinct()
-    w_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = blocks.select("block", F.max("block_max").over(w_blocks).alias("prev_blocks"))
-    # One row per minute of arrival: AQE broadcasts it from its measured size.
-    joined = rows.join(seeds, "block", "left")
-    high = F.greatest("prev_in_block", "prev_blocks")
-    watermark = high - F.make_dt_interval(secs=F.lit(allowance_seconds))
-    out = joined.select(
-        "topic_partition", "msg_offset", "ts", watermark.alias("watermark"),
-    ).where(F.col("ts") < F.col("watermark"))
+    decoded = written(events, "arrivals")
+    blocks = decoded.repartitionByRange(*ARRIVAL).withColumn("_block", F.spark_partition_id())
+    blocks = written(blocks, "arrival_blocks")
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = blocks.groupBy("_block").agg(F.max("ts").alias("_peak"))
+    earlier = peaks.select("_block", F.max("_peak").over(before).alias("_earlier"))
+    inside = Window.partitionBy("_block").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("_inside", F.max("ts").over(inside)).join(F.broadcast(earlier), "_block")
+    return placed.select(*events.columns, F.greatest("_inside", "_earlier").alias("earlier_peak"))
+
+
+def late_events(events: DataFrame, allowance_seconds: int = 10) -> DataFrame:
+    """Events arriving behind the watermark: the greatest ``ts`` among earlier arrivals minus the allowance."""
+    placed = with_earlier_peak(events.select(*ARRIVAL, "ts"))
+    watermark = F.col("earlier_peak") - F.make_dt_interval(secs=F.lit(allowance_seconds))
+    out = placed.select("topic_partition", "msg_offset", "ts", watermark.alias("watermark")).where(F.col("ts") < F.col("watermark"))
     return out.withColumn(
         "lateness_seconds",
         (F.unix_seconds("watermark") - F.unix_seconds("ts") + F.lit(allowance_seconds)).cast("long"),

@@ -49,9 +49,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     with_json = with_list.withColumn("_j", F.when(F.size("_l.list") == 1, F.col("_l.list")[0])).withColumn(
         "_ts", to_whole_second(parse_iso(F.col("_j.event_ts")))
     )
+    # A payload that closes the list itself could smuggle in more; then other keys follow, or the same again.
+    stays_inside = ~F.col("payload").contains("]") | (F.json_object_keys(listed) == F.array(F.lit("list")))
     body = F.trim(F.col("payload"), F.lit(" \t\r\n"))
     is_object = F.coalesce(
-        body.startswith("{") & body.endswith("}") & F.col("_j").isNotNull() & F.col("_l._corrupt_record").isNull(),
+        body.startswith("{") & body.endswith("}") & F.col("_j").isNotNull() & F.col("_l._corrupt_record").isNull() & stays_inside,
         F.lit(False),
     )
     ts = F.col("_ts")

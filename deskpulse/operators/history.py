@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import last_per_key
-from deskpulse.operators.cleaning import BOOKING_TIME_COLUMNS, parse_booking_times, valid_booking
+from deskpulse.operators.cleaning import valid_booking
 from deskpulse.sources import schemas
 
 
@@ -33,22 +33,20 @@ def status_transitions(loads: DataFrame) -> DataFrame:
 
 
 def load_changes(loads: DataFrame) -> DataFrame:
-    """What each load changes in silver: per booking in it a typed row, ``deleted`` if its copy is invalid.
+    """What each load changes in silver: per booking in it one copy, ``deleted`` if that is invalid.
 
-    A load's changes do not depend on the loads before it.
+    A load's changes do not depend on the loads before it. Times stay text: those of a copy that
+    never reaches silver may be anything.
     """
     others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
     copies = last_per_key(loads.select(*schemas.BOOKING_LOAD.fieldNames()), ["booking_id", "dt"], others)
-    marked = copies.withColumn("deleted", ~valid_booking())
-    # The times of invalid copies are not read, so they may be anything.
-    kept = marked.withColumns({c: F.when(~F.col("deleted"), F.col(c)) for c in BOOKING_TIME_COLUMNS})
-    return parse_booking_times(kept).select(*schemas.SILVER_BOOKING.fieldNames(), "deleted")
+    return copies.withColumn("deleted", ~valid_booking())
 
 
 def newest_rows(changes: DataFrame) -> DataFrame:
-    """Silver after all ``changes``: per booking its newest row, unless that deletes it."""
+    """The copies that silver holds after all ``changes``: per booking the newest, unless that deletes it."""
     newest = last_per_key(changes, ["booking_id"], ["dt"])
-    return newest.where(~F.col("deleted")).select(*schemas.SILVER_BOOKING.fieldNames())
+    return newest.where(~F.col("deleted")).select(*schemas.BOOKING_LOAD.fieldNames())
 
 
 def retention_split(loads: DataFrame, dataset: str, as_of, days: int = 365) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.events import is_cancelled
 from deskpulse.functions.ordering import last_per_key
 from deskpulse.functions.money import to_cents
 from deskpulse.operators import features
-from deskpulse.operators.cleaning import filter_valid_bookings, parse_booking_times
+from deskpulse.operators.cleaning import parse_booking_times, valid_booking
 from deskpulse.operators.profiles import client_attributes
 from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
@@ -118,61 +118,64 @@ def trailing_features_by_day(
     """Trailing features as of ``D run_hour:00`` for every day D in ``days``, each from the
     silver that loads up to D would give, in one job.
 
-    A bronze copy of a booking is the current one for the days from its load
-    date up to the day before the booking's next load; the booking counts for
-    day D only if created in ``(D - window, D]``. Each copy is therefore
-    expanded to at most ``window_days + 1`` days (never to every day), the
-    validity filter applies per day, and one aggregate on (day, client) gives
-    the measures. Clients without bookings on a day get zeros.
+    A bronze copy of a booking is the current one from its load date until the booking's next
+    load, and counts for the days within ``window_days`` after its creation. It adds to its
+    client's measures on the first of these days and takes as much away behind the last, so the
+    measures of a day are running sums. Clients without bookings on a day get zeros. Times are
+    read only of valid copies that are current on a day in ``days``.
     """
-    from pyspark.sql import Window
+    day_list = sorted(set(days))
+    requested = F.lit([_dt.date.fromisoformat(d) for d in day_list])
+
+    def first_from(day: Column) -> Column:
+        """The first requested day on or after ``day``, NULL if there is none."""
+        return F.array_min(F.filter(requested, lambda d: d >= day))
 
-    day_list = sorted(days)
-    first, last = day_list[0], day_list[-1]
     others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
     # One shuffle on booking_id serves both the per-load choice and the window.
     by_booking = loads.select(*schemas.BOOKING_LOAD.fieldNames()).repartition("booking_id")
     per_load = last_per_key(by_booking, ["booking_id", "dt"], others)
     w = Window.partitionBy("booking_id").orderBy("dt")
-    spans = parse_booking_times(per_load.withColumn("next_dt", F.lead("dt").over(w)))
-    created_day = F.to_date("created_at")
-    lo = F.greatest(F.col("dt"), created_day, F.lit(first).cast("date"))
-    hi = F.least(
-        F.coalesce(F.date_sub("next_dt", 1), F.lit(last).cast("date")),
-        F.date_add(created_day, window_days + 1),
-        F.lit(last).cast("date"),
-    )
-    expanded = spans.where(F.col("created_at").isNotNull() & (lo <= hi)).withColumn(
-        "day", F.explode(F.sequence(lo, hi))
-    )
-    as_of = F.to_timestamp(F.col("day")) + F.make_dt_interval(hours=F.lit(run_hour))
-    current = expanded.where(
-        F.col("day").cast("string").isin(day_list)
-        & (F.col("created_at") > as_of - F.make_dt_interval(F.lit(window_days)))
-        & (F.col("created_at") <= as_of)
-        & F.col("client_id").isNotNull()
+    copies = per_load.withColumn("next_dt", F.lead("dt").over(w)).withColumn("current_from", first_from(F.col("dt")))
+    counts = (
+        valid_booking() & F.col("client_id").isNotNull() & F.col("current_from").isNotNull()
+        & F.coalesce(F.col("current_from") < F.col("next_dt"), F.lit(True))
     )
-    valid = filter_valid_bookings(current)
-    measures = valid.groupBy("day", "client_id").agg(
-        F.sum(to_cents("total_price")).alias("cents"),
-        F.count(to_cents("total_price")).alias("priced"),
-        F.count("booking_id").alias("bookings"),
-        F.sum(is_cancelled("status")).alias("cancelled"),
-        F.count(F.lit(1)).alias("status_rows"),
+    created = F.when(counts, F.col("created_at")).alias("created_at")
+    dated = copies.select("booking_id", "client_id", "status", "total_price", "current_from", "next_dt", created)
+    dated = parse_booking_times(dated, ["created_at"]).where(F.col("created_at").isNotNull())
+    # The first day whose run time is not before the creation.
+    since_run = F.col("created_at") - F.make_dt_interval(hours=F.lit(run_hour))
+    first_day = F.to_date(since_run + F.make_dt_interval(F.lit(1), secs=F.lit(-0.000001)))
+    spans = dated.withColumn("first_day", first_day).select(
+        "*",
+        first_from(F.greatest("current_from", "first_day")).alias("enters"),
+        first_from(F.least("next_dt", F.date_add("first_day", window_days))).alias("leaves"),
     )
-    day_df = loads.sparkSession.createDataFrame([(d,) for d in day_list], "d string").select(
-        F.col("d").cast("date").alias("day")
+    steps = F.array(
+        F.struct(F.col("enters").alias("day"), F.lit(1).alias("sign")),
+        F.struct(F.col("leaves").alias("day"), F.lit(-1).alias("sign")),
     )
-    attrs = client_attributes(profiles).select("client_id", "segment", "city")
+    inside = F.col("enters").isNotNull() & F.coalesce(F.col("enters") < F.col("leaves"), F.lit(True))
+    changes = spans.where(inside).select("*", F.inline(steps)).where(F.col("day").isNotNull())
+    cents = to_cents("total_price")
+    amounts = {
+        "cents": cents,
+        "priced": cents.isNotNull().cast("int"),
+        "bookings": F.col("booking_id").isNotNull().cast("int"),
+        "cancelled": is_cancelled("status"),
+        "status_rows": F.lit(1),
+    }
+    per_day = changes.groupBy("client_id", "day").agg(*[F.sum(F.col("sign") * a).alias(name) for name, a in amounts.items()])
     # The day list is a bounded parameter (one row per requested day).
-    spine = attrs.crossJoin(F.broadcast(day_df))
-    out = spine.join(measures, ["day", "client_id"], "left")
-    stamped = out.select(
-        "client_id", "segment", "city", *features.feature_columns(True),
-        (F.to_timestamp(F.col("day")) + F.make_dt_interval(hours=F.lit(run_hour))).alias("event_timestamp"),
-        "day",
+    day_df = loads.sparkSession.createDataFrame([(d,) for d in day_list], "d string").select(F.col("d").cast("date").alias("day"))
+    spine = client_attributes(profiles).select("client_id", "segment", "city").crossJoin(F.broadcast(day_df))
+    so_far = Window.partitionBy("client_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measured = spine.join(per_day, ["client_id", "day"], "left").select(
+        "client_id", "segment", "city", "day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in amounts]
     )
-    return stamped
+    run_time = F.to_timestamp(F.col("day")) + F.make_dt_interval(hours=F.lit(run_hour))
+    return measured.select("client_id", "segment", "city", *features.feature_columns(True), run_time.alias("event_timestamp"), "day")
 
 
 def backfill_offline_store(

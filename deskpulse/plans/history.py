@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from deskpulse.operators import history
-from deskpulse.operators.cleaning import clean_bookings
+from deskpulse.operators.cleaning import clean_bookings, parse_booking_times
 from deskpulse.operators.decode import decoded_events
 from deskpulse.session import prepare_session, run_dir, shared_dir
 from deskpulse.sources import files, schemas
@@ -58,7 +58,7 @@ def compact_silver(spark: SparkSession, silver_root: str) -> None:
     """Write the merged rows out once, so that readers need only the changes after them."""
     last = max(files.list_partition_values(spark, f"{silver_root}/changes"))
     if last not in _compacted(spark, silver_root):
-        read_silver(spark, silver_root).write.mode("overwrite").parquet(f"{silver_root}/compacted/upto={last}")
+        _newest_copies(spark, silver_root).write.mode("overwrite").parquet(f"{silver_root}/compacted/upto={last}")
 
 
 def _compacted(spark: SparkSession, silver_root: str) -> list[str]:
@@ -66,20 +66,24 @@ def _compacted(spark: SparkSession, silver_root: str) -> list[str]:
     return [d for d in found if files.path_exists(spark, f"{silver_root}/compacted/upto={d}/_SUCCESS")]
 
 
-def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The silver bookings that the merged loads add up to."""
-    schema = StructType([*schemas.SILVER_BOOKING.fields, StructField("deleted", BooleanType())])
+def _newest_copies(spark: SparkSession, silver_root: str) -> DataFrame:
+    schema = StructType([*schemas.BOOKING_LOAD.fields, StructField("deleted", BooleanType())])
     if not files.path_exists(spark, f"{silver_root}/changes"):
-        return spark.createDataFrame([], schemas.SILVER_BOOKING)
+        return spark.createDataFrame([], schemas.BOOKING_LOAD)
     changes = spark.read.schema(schema).parquet(f"{silver_root}/changes").select(*schema.fieldNames())
     compacted = _compacted(spark, silver_root)
     if compacted:
-        rows = spark.read.schema(schemas.SILVER_BOOKING).parquet(f"{silver_root}/compacted/upto={compacted[-1]}")
+        rows = spark.read.schema(schemas.BOOKING_LOAD).parquet(f"{silver_root}/compacted/upto={compacted[-1]}")
         later = changes.where(F.col("dt") > F.lit(compacted[-1]).cast("date"))
-        changes = later.union(rows.select(*schemas.SILVER_BOOKING.fieldNames(), F.lit(False)))
+        changes = later.union(rows.select(*schemas.BOOKING_LOAD.fieldNames(), F.lit(False)))
     return history.newest_rows(changes)
 
 
+def read_silver(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The silver bookings that the merged loads add up to."""
+    return parse_booking_times(_newest_copies(spark, silver_root)).select(*schemas.SILVER_BOOKING.fieldNames())
+
+
 def silver_bookings_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Silver maintained by merging bronze loads in order instead of rebuilding it."""
     prepare_session(spark)

@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import run_dir, prepare_session
+from deskpulse.sources.files import is_folder
+from deskpulse.streaming import corrections
 from deskpulse.streaming import occupancy as so
 
 TOPIC_GLOB = "event_messages.parquet"
@@ -54,4 +56,19 @@ def occupancy_tumbling_stream(spark: SparkSession, root: str, files_per_batch: i
 def occupancy_upsert_sink(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Sliding occupancy in update mode, upserted into the serving table by window key."""
     table = _replay(spark, root, "occupancy_upsert", so.occupancy_windows, so.start_upsert, files_per_batch)
-    return so.read_upsert_table(spark, table)
+    return so.read_sink(spark, table)
+
+
+def occupancy_late_corrections(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Sliding occupancy with the events that came after their window had closed, kept apart as corrections.
+
+    A replay takes all files of a topic folder in one micro-batch, so their order does not matter.
+    """
+    prepare_session(spark)
+    base = run_dir(spark, "occupancy_corrections")
+    sink, topic = sink or f"{base}/sink", f"{root}/{TOPIC_GLOB}"
+    in_folder = is_folder(spark, topic)
+    messages = so.read_topic(spark, "parquet", {} if in_folder else {"pathGlobFilter": TOPIC_GLOB}, topic if in_folder else root)
+    corrections.start_corrected(messages, sink, checkpoint or f"{base}/checkpoint").awaitTermination()
+    corrections.end_input(spark, sink)
+    return corrections.corrected_occupancy(spark, sink)

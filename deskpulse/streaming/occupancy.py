@@ -19,6 +19,8 @@ watermark node (a filter on the event-time column stays above it).
 
 Sinks are idempotent: a micro-batch replayed after a failure overwrites the
 folder of its own batch id, so a restart from the checkpoint adds no duplicates.
+Readers take one row per window, space and zone, the newest, so a replay from the
+start after the checkpoint was lost adds none either.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from deskpulse.operators.decode import decode_messages
 from deskpulse.operators.occupancy import occupancy_sliding
 from deskpulse.sources import schemas
-from deskpulse.sources.files import is_folder, path_exists
+from deskpulse.sources.files import is_folder, list_partition_values, path_exists
 
 LATENESS = "10 seconds"
 END_OF_INPUT_TS = "9999-12-31T00:00:00Z"
@@ -117,9 +119,17 @@ def occupancy_windows(messages: DataFrame, size: str = "5 minutes", slide: str =
 
 
 def _batch_folder_writer(sink_path: str):
+    """Writes each micro-batch to a folder of its own, inside that of its query.
+
+    A repeated micro-batch overwrites its folder. A query with a new checkpoint gets a new folder,
+    numbered behind the others, so what it writes wins over what earlier ones left.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+        runs = list_partition_values(spark, sink_path, "run")
+        run = next((r for r in runs if r.endswith(query)), f"{len(runs):06d}-{query}")
+        batch.write.mode("overwrite").parquet(f"{sink_path}/run={run}/batch_id={batch_id}")
     return write
 
 
@@ -136,10 +146,15 @@ def start_append(windows: DataFrame, sink_path: str, checkpoint: str, available_
 
 
 def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
-    """All rows appended to a batch-folder sink."""
+    """One row per window, space and zone: the one that the newest query's latest micro-batch wrote."""
     if not path_exists(spark, sink_path):
         return spark.createDataFrame([], schemas.OCCUPANCY)
-    return spark.read.schema(schemas.OCCUPANCY).parquet(sink_path).select(*schemas.OCCUPANCY.fieldNames())
+    stored = StructType([*schemas.OCCUPANCY.fields, StructField("run", StringType()), StructField("batch_id", LongType())])
+    columns = schemas.OCCUPANCY.fieldNames()
+    newest = spark.read.schema(stored).parquet(sink_path).groupBy("window_start", "space_id", "zone").agg(
+        F.max_by(F.struct(*columns), F.struct("run", "batch_id")).alias("row")
+    )
+    return newest.select(*[f"row.{c}" for c in columns])
 
 
 def run_replay(
@@ -194,7 +209,7 @@ def start_upsert(windows: DataFrame, table_root: str, checkpoint: str, available
     """Write the current counts of the windows that each micro-batch changed (update mode).
 
     A micro-batch writes only its own rows, to the folder of its batch id; a replayed one
-    overwrites that folder. ``read_upsert_table`` lets the newest row of a window win.
+    overwrites that folder. ``read_sink`` lets the newest row of a window win.
     """
     writer = (
         windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -205,18 +220,6 @@ def start_upsert(windows: DataFrame, table_root: str, checkpoint: str, available
     return writer.start()
 
 
-def read_upsert_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """One row per window, space and zone: the one that the latest micro-batch wrote."""
-    if not path_exists(spark, table_root):
-        return spark.createDataFrame([], schemas.OCCUPANCY)
-    stored = StructType([*schemas.OCCUPANCY.fields, StructField("batch_id", LongType())])
-    columns = schemas.OCCUPANCY.fieldNames()
-    newest = spark.read.schema(stored).parquet(table_root).groupBy("window_start", "space_id", "zone").agg(
-        F.max_by(F.struct(*columns), "batch_id").alias("row")
-    )
-    return newest.select(*[f"row.{c}" for c in columns])
-
-
 # --- streaming deduplication ----------------------------------------------------------------
 
 def deduplicate_stream(messages: DataFrame, keep_for: str = "10 minutes") -> DataFrame:

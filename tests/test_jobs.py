@@ -325,10 +325,10 @@ def test_upsert_sink_is_unchanged_by_replayed_batches(spark):
     second = spark.createDataFrame([(t0, t1, "S1", "Z1", 2, 3)], schemas.OCCUPANCY)
     write(first, 0)
     write(second, 1)
-    after = sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str)
+    after = sorted(map(tuple, so.read_sink(spark, base).collect()), key=str)
     write(first, 0)
     write(second, 1)
-    assert sorted(map(tuple, so.read_upsert_table(spark, base).collect()), key=str) == after
+    assert sorted(map(tuple, so.read_sink(spark, base).collect()), key=str) == after
     assert sorted((r[2], r[4], r[5]) for r in after if r[2]) == [("S1", 2, 3)] and len(after) == 2
 
 

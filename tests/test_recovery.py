@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.ordering import last_per_key
+from deskpulse.operators.cleaning import clean_bookings
 from deskpulse.operators.decode import decode_messages, decoded_events
 from deskpulse.operators.occupancy import occupancy_sliding
 from deskpulse.operators.quality import contract_metrics
 from deskpulse.plans import events, streams
-from deskpulse.plans.features import materialize_online
+from deskpulse.plans.features import materialize_online, trailing_features_by_day
+from deskpulse.plans.history import merge_bronze_into_silver, read_silver
 from deskpulse.sources import files, schemas
+from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
 FAILING = "raise_error('broken row')"
@@ -104,3 +110,40 @@ def test_contract_is_reported_without_a_column(spark, column):
     found = contract_metrics(history(spark, ("a", 1.0, "2026-06-20")).drop(column), "2026-06-20 01:00:00")
     metrics = {r["metric"]: r["passed"] for r in found.collect()}
     assert len(metrics) == 5 and not metrics["schema_mismatch"]
+
+
+@pytest.mark.parametrize("inside", ["}],\"x\":[{}", "}],\"list\":[{}"])
+def test_a_payload_cannot_close_the_list_around_it(spark, inside):
+    payload = GOOD.rstrip("}") + inside  # deliberately corrupted, made up for the test
+    messages = spark.createDataFrame([(payload,)], "payload string")
+    assert decode_messages(messages).first()["reject_reason"] == "invalid_json"
+
+
+def test_times_are_read_only_of_copies_that_count(spark, tmp_path):
+    """Deliberately corrupted times, made up for the test, in a superseded and in an invalid copy."""
+
+    def copy(booking, dt, created="2026-05-01T10:00:00Z", price=10.0):
+        start = "2026-05-20T10:00:00Z"
+        return (booking, "C1", "S", "W", "desk", "ACTIVE", start, start, 1.0, 10.0, price, created, date.fromisoformat(dt))
+
+    rows = [
+        copy("superseded", "2026-05-02", created="yesterday"), copy("superseded", "2026-05-03"),
+        copy("invalid", "2026-05-02", created="soon", price=-1.0), copy("other", "2026-05-02", created="2026-05-02T03:00:00Z"),
+    ]
+    loads = spark.createDataFrame(rows, schemas.BOOKING_LOAD)
+    merge_bronze_into_silver(spark, loads, str(tmp_path))
+    assert_same_rows(read_silver(spark, str(tmp_path)).collect(), clean_bookings(loads).collect())
+    profiles = spark.createDataFrame([("C1", "student", "Riga", None)], schemas.CLIENT_PROFILE)
+    days = ["2026-05-03", "2026-05-31", "2026-06-01", "2026-06-02"]
+    got = trailing_features_by_day(loads, profiles, days).select("day", "bookings_30d").collect()
+    assert {str(r["day"]): r["bookings_30d"] for r in got} == dict(zip(days, [2, 2, 0, 0], strict=True))
+    with pytest.raises(Exception, match="created_at is not an ISO-8601 instant"):
+        trailing_features_by_day(loads, profiles, ["2026-05-02"]).collect()
+
+
+def test_the_shuffle_carries_each_column_once(spark):
+    rows = [("a", 1.0, "x"), ("a", float("nan"), "y"), ("a", None, "z"), ("b", float("nan"), "x"), ("b", None, "y")]
+    newest = last_per_key(spark.createDataFrame(rows, "id string, price double, name string"), ["id"])
+    assert [(r["id"], str(r["price"]), r["name"]) for r in newest.orderBy("id").collect()] == [("a", "1.0", "x"), ("b", "None", "y")]
+    keys = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert keys.count("price#") and "row," not in keys
