@@ -94,3 +94,12 @@ def decode_error_report(messages: DataFrame) -> DataFrame:
         .groupBy(F.date_trunc("hour", "broker_ts").alias("hour"), "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def topic_backlog(messages: DataFrame) -> DataFrame:
+    """Per topic partition and hour of arrival (UTC): messages landed, decoded and left over."""
+    keys = ["topic_partition", F.date_trunc("hour", "broker_ts").alias("hour")]
+    counts = decode_messages(messages).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(F.col("reject_reason").isNull()).alias("decoded")
+    )
+    return counts.withColumn("backlog", F.col("landed") - F.col("decoded"))

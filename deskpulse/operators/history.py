@@ -75,3 +75,18 @@ def lineage_edges(sources: dict[str, DataFrame], target: str, job: str, run_id:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def booking_versions(copies: DataFrame) -> DataFrame:
+    """How long each state of a booking held: its values with valid_from and valid_to (NULL: still).
+
+    ``copies`` has one row per booking and load date, ``deleted`` if silver does not hold the booking
+    after that load. Equal copies that follow each other are one version.
+    """
+    values = [c for c in schemas.SILVER_BOOKING.fieldNames() if c != "dt"]
+    by_load = Window.partitionBy("booking_id").orderBy("dt")
+    state = F.when(~F.col("deleted"), F.struct(*values))
+    marked = copies.withColumn("_state", state).withColumn("_before", F.lag("_state").over(by_load))
+    changed = marked.where(~F.col("_state").eqNullSafe(F.col("_before")))
+    ended = changed.withColumn("valid_to", F.lead("dt").over(by_load))
+    return ended.where(~F.col("deleted")).select(*values, F.col("dt").alias("valid_from"), "valid_to")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.session import written
+from deskpulse.functions.money import exact_ratio
+from deskpulse.session import broadcast_if_small, written
 
 
 def gate_events(events: DataFrame) -> DataFrame:
@@ -101,3 +102,45 @@ def booked_vs_actual(silver: DataFrame, events: DataFrame, workplaces: DataFrame
         "space_id", F.timestamp_seconds(hour * 3600).alias("hour"), "booked_seats", "headcount",
         (F.col("headcount") - F.col("booked_seats")).alias("difference"),
     )
+
+
+def room_fit(silver: DataFrame, events: DataFrame, workplaces: DataFrame) -> DataFrame:
+    """Per room for several people: how large the parties of its bookings are against its capacity.
+
+    ``events`` are decoded gate events with ``payload``; identical payloads count once. A client's party
+    in a room is the net number of people who badged in under the client's id since midnight UTC; that of
+    a booking is the greatest at any moment of it.
+    """
+    rooms = workplaces.groupBy("workplace_id").agg(F.max("capacity").alias("capacity")).where("capacity > 1")
+    rooms = broadcast_if_small(rooms)
+    badges = events.select(F.unhex(F.sha2("payload", 256)).alias("digest"), "client_id", "workplace_id", "ts", "people_delta").distinct()
+    badges = written(badges.drop("digest"), "gate_badges")
+    span = badges.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    per_moment = badges.where(F.col("client_id").isNotNull()).join(rooms.select("workplace_id"), "workplace_id", "left_semi").groupBy(
+        "client_id", "workplace_id", F.to_date("ts").alias("day"), "ts"
+    ).agg(F.sum("people_delta").alias("delta"))
+    in_day = Window.partitionBy("client_id", "workplace_id", "day").orderBy("ts")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parties = per_moment.select(
+        F.col("client_id").alias("_client"), F.col("workplace_id").alias("_room"), "day", F.col("ts").alias("from_ts"),
+        F.coalesce(F.lead("ts").over(in_day), F.date_add("day", 1).cast("timestamp")).alias("to_ts"),
+        F.sum("delta").over(so_far).alias("people"),
+    )
+    # Written out, so that adaptive execution can split the bookings of a client who has very many.
+    parties = written(parties.where("people > 0"), "gate_parties")
+    kept = silver.where(
+        F.col("client_id").isNotNull() & ~F.col("status").eqNullSafe("CANCELLED") & (F.col("start_ts") < F.col("end_ts"))
+    ).select("booking_id", "client_id", "workplace_id", "start_ts", "end_ts")
+    booked = kept.join(rooms, "workplace_id").crossJoin(F.broadcast(span)).where("start_ts >= first_ts and end_ts <= last_ts")
+    last_moment = F.col("end_ts") - F.make_dt_interval(secs=F.lit(0.000001))
+    days = booked.withColumn("booked_day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date(last_moment))))
+    meets = (
+        (F.col("client_id") == F.col("_client")) & (F.col("workplace_id") == F.col("_room")) & (F.col("booked_day") == F.col("day"))
+        & (F.col("from_ts") < F.col("end_ts")) & (F.col("to_ts") > F.col("start_ts"))
+    )
+    sizes = days.join(parties, meets, "left").groupBy("workplace_id", "capacity", "booking_id").agg(F.max("people").alias("party"))
+    fits = sizes.groupBy("workplace_id", "capacity").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count("party").alias("attended"), F.sum("party").alias("people")
+    )
+    mean = exact_ratio("people", "attended")
+    return fits.select("workplace_id", "capacity", "bookings", "attended", mean.alias("mean_party"), (mean / F.col("capacity")).alias("fill"))

@@ -203,3 +203,32 @@ def metrics_over_time(
         rows = rows.where((F.col(time_col) >= F.lit(lo).cast("timestamp")) & (F.col(time_col) <= F.lit(hi).cast("timestamp")))
     bucket = F.date_trunc(grain, F.col(time_col)).alias(f"{time_col}_{grain}")
     return rows.groupBy(bucket, *(by or [])).agg(*[MEASURES[m]().alias(m) for m in measures])
+
+
+CUBE_DIMENSIONS = ["segment", "city", "space_id", "workplace_type", "status"]
+
+
+def booking_metrics_cube(fact: DataFrame) -> DataFrame:
+    """The booking measures for every subset of ``CUBE_DIMENSIONS``, named in ``dimensions``.
+
+    Columns outside a row's subset are NULL; inside it NULL is a value like any other. Bookings are
+    first added up per client and combination of all dimensions, so a row is copied to the subsets
+    only once for many bookings.
+    """
+    cents = to_cents("total_price")
+    per_client = fact.groupBy(*CUBE_DIMENSIONS, "client_id").agg(
+        F.sum(cents).alias("cents"), F.count(cents).alias("priced"), F.count("client_id").alias("bookings")
+    )
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS]
+    cube = per_client.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *named).alias("dimensions"),
+        F.sum("cents").alias("cents"),
+        F.sum("priced").alias("priced"),
+        F.sum("bookings").alias("booking_count"),
+        F.count_distinct("client_id").alias("client_count"),
+    )
+    # Over an empty fact the grand total would still be a row.
+    return cube.where(F.col("booking_count").isNotNull()).select(
+        "dimensions", *CUBE_DIMENSIONS, cents_to_double("cents").alias("total_revenue"),
+        exact_mean_money("cents", "priced").alias("mean_booking_value"), "booking_count", "client_count",
+    )

@@ -14,7 +14,7 @@ from deskpulse.functions.ordering import last_per_key
 from deskpulse.functions.time import parse_iso
 from deskpulse.operators import cleaning, features, history, retention, revenue
 from deskpulse.session import prepare_session, run_dir, written
-from deskpulse.sources import schemas
+from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import read_table
 
 
@@ -204,3 +204,11 @@ def silver_lineage_by_load(spark: SparkSession, root: str) -> DataFrame:
     log = f"{lake}/lineage"
     facts.withColumns({k: F.lit(v) for k, v in about.items()} | {"captured_at": F.current_timestamp()}).write.mode("append").parquet(log)
     return spark.read.parquet(log).select(*facts.columns)
+
+
+def booking_metrics_cube(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The booking measures for every combination of dimensions, stored in ``path`` in place of the last ones."""
+    path = path or f"{run_dir(spark, 'metrics_cube')}/booking_metrics"
+    cube = revenue.booking_metrics_cube(_fact(spark, root))
+    files.write_snapshot(cube, path)
+    return spark.read.schema(cube.schema).parquet(path)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import activity, decode, occupancy, presence
+from deskpulse.operators import active_clients, activity, decode, occupancy, presence
 from deskpulse.plans.bookings import _silver, client_feature_snapshot
-from deskpulse.session import prepare_session
+from deskpulse.session import prepare_session, run_dir
+from deskpulse.sources import files
 from deskpulse.sources.tables import read_table
 
 
@@ -143,3 +144,25 @@ def zone_peak_hours(spark: SparkSession, root: str) -> DataFrame:
 def booked_vs_actual_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Per space and hour: mean seats booked against mean people present by the entrance gates."""
     return presence.booked_vs_actual(_silver(spark, root), _gate_events(spark, root), read_table(spark, root, "workplaces"))
+
+
+def meeting_room_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per meeting and team room: how many people come to its bookings, compared with its capacity."""
+    gate = decode.decoded_events(read_table(spark, root, "gate_messages"), ("payload",))
+    return presence.room_fit(_silver(spark, root), gate, read_table(spark, root, "workplaces"))
+
+
+def topic_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and hour of arrival: messages landed against messages decoded."""
+    return decode.topic_backlog(_messages(spark, root))
+
+
+def active_clients_trailing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Weekly and monthly active clients per space and day, from stored summaries of single dates.
+
+    The summaries in ``store`` are replaced for the dates with events and kept for all others.
+    """
+    store = store or f"{run_dir(spark, 'active_clients')}/summaries"
+    files.write_partitions(active_clients.client_summaries(_events(spark, root)), store, "day")
+    summaries = spark.read.schema("space_id string, clients binary, day date").parquet(store)
+    return active_clients.trailing_active_clients(summaries)

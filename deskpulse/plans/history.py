@@ -6,10 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from deskpulse.operators import history
-from deskpulse.operators.cleaning import clean_bookings, parse_booking_times
+from deskpulse.operators.cleaning import BOOKING_TIME_COLUMNS, clean_bookings, parse_booking_times
 from deskpulse.operators.decode import decoded_events
 from deskpulse.session import prepare_session, run_dir, shared_dir
 from deskpulse.sources import files, schemas
@@ -124,3 +124,51 @@ def run_lineage(spark: SparkSession, root: str, run_id: str | None = None, log:
         "run_id", "job", "source", "target", "rows", "captured_at"
     )
 
+
+def extend_booking_history(spark: SparkSession, loads: DataFrame, root: str) -> None:
+    """Bring the history of silver bookings in ``root`` up to the newest of ``loads``.
+
+    Only loads after the last one taken are read, and of the history only the versions still open.
+    Each extension is a folder ``upto=<load date>`` with the versions that ended in it apart from
+    those that did not; it counts once it is finished.
+    """
+    done = finished_extensions(spark, root)
+    if done:
+        loads = loads.where(F.col("dt") > F.lit(done[-1]).cast("date"))
+    newest = loads.agg(F.max("dt")).first()[0]
+    if newest is None:
+        return
+    changes = history.load_changes(loads.where(F.col("dt") <= F.lit(newest)))
+    changes = changes.withColumns({c: F.when(~F.col("deleted"), F.col(c)) for c in BOOKING_TIME_COLUMNS})
+    copies = parse_booking_times(changes).select(*schemas.SILVER_BOOKING.fieldNames(), "deleted")
+    if done:
+        still = read_booking_history(spark, root).where("valid_to is null").withColumn("dt", F.col("valid_from"))
+        copies = copies.union(still.select(*schemas.SILVER_BOOKING.fieldNames(), F.lit(False)))
+    versions = history.booking_versions(copies).withColumn("ended", F.col("valid_to").isNotNull())
+    versions.write.mode("overwrite").partitionBy("ended").parquet(f"{root}/upto={newest}")
+
+
+def finished_extensions(spark: SparkSession, root: str) -> list[str]:
+    """The load dates up to which the history was extended, in order."""
+    found = files.list_partition_values(spark, root, "upto")
+    return [d for d in found if files.path_exists(spark, f"{root}/upto={d}/_SUCCESS")]
+
+
+def read_booking_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every silver booking, with the load dates between which it held."""
+    fields = [f for f in schemas.SILVER_BOOKING.fields if f.name != "dt"]
+    schema = StructType([*fields, StructField("valid_from", DateType()), StructField("valid_to", DateType())])
+    done = finished_extensions(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema.fields, StructField("upto", StringType()), StructField("ended", BooleanType())])
+    rows = spark.read.schema(stored).parquet(root)
+    return rows.where(F.col("upto").isin(done) & (F.col("ended") | (F.col("upto") == done[-1]))).select(*schema.fieldNames())
+
+
+def silver_bookings_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each silver booking, so that any past state can be read without a rebuild."""
+    prepare_session(spark)
+    stored = run_dir(spark, "booking_history")
+    extend_booking_history(spark, read_table(spark, root, "booking_loads"), stored)
+    return read_booking_history(spark, stored)

@@ -7,14 +7,20 @@ store and its reload, JSON-lines exports for replays, and the quarantine.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.money import to_cents
 from deskpulse.operators import decode
 from deskpulse.operators.activity import replay_messages
 from deskpulse.operators.cleaning import clean_bookings
+from deskpulse.operators.occupancy import occupancy_by_minute
+from deskpulse.operators.profiles import conform_clients
+from deskpulse.operators.revenue import booking_revenue_fact
 from deskpulse.plans import bookings, events
-from deskpulse.session import prepare_session
+from deskpulse.session import prepare_session, run_dir, written
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import read_table
 
@@ -90,3 +96,71 @@ def publish_events(spark: SparkSession, root: str, fmt: str, options: dict, path
         msgs.write.format("kafka").options(**options).save()
     else:
         msgs.write.mode("overwrite").options(**options).json(path)
+
+
+def load_client_dimension(spark: SparkSession, csv_path: str, path: str) -> DataFrame:
+    """Load the client dimension from its headed CSV export into ``path``, in place of the last one."""
+    prepare_session(spark)
+    exported = files.read_csv_strings(spark, csv_path, schemas.CLIENT_PROFILE.fieldNames())
+    clients = conform_clients(exported)
+    files.write_snapshot(clients, path)
+    return spark.read.schema(clients.schema).parquet(path)
+
+
+# --- the nightly run --------------------------------------------------------------------------
+
+EVENT_COLUMNS = ["event_id", "client_id", "event_type", "space_id", "workplace_id", "zone", "event_ts"]
+
+
+def _control(df: DataFrame, column: str | None) -> tuple[int, float | None]:
+    """Rows and the exact sum of a column of money or counts, 0.0 without rows."""
+    if column is None:
+        return df.count(), None
+    rows, cents = df.agg(F.count(F.lit(1)), F.sum(to_cents(F.col(column).cast("double")))).first()
+    return rows, (cents or 0) / 100
+
+
+def nightly_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build and store all published outputs, reload the serving tables from their CSV exports, and report what is stored.
+
+    Each result is built once and written aside, so a query that fails leaves the outputs of the last run.
+    The run fails if an output that was stored differs from what was built. Each output adds a fact to the
+    lineage log: its source, its target and the rows stored.
+    """
+    prepare_session(spark)
+    out = out or run_dir(spark, "nightly_publish")
+    silver = written(bookings.bronze_to_silver_bookings(spark, root), "nightly_silver")
+    features = written(bookings.client_feature_snapshot(spark, root), "nightly_features")
+    fact = written(booking_revenue_fact(silver, read_table(spark, root, "client_profiles")), "nightly_fact")
+    decoded = written(events.workplace_events_decoded(spark, root), "nightly_events")
+    minutes = written(occupancy_by_minute(decoded), "nightly_occupancy")
+
+    files.write_snapshot(silver, f"{out}/silver_bookings")
+    files.write_snapshot(features, f"{out}/client_features", f"{out}/offline_client_features")
+    for table, rows, layout in (("booking_revenue", fact, REVENUE_LAYOUT), ("space_occupancy_5m", minutes, OCCUPANCY_LAYOUT)):
+        files.write_clustered(rows, layout, f"{out}/{table}")
+        files.export_csv(spark.read.schema(rows.schema).parquet(f"{out}/{table}"), f"{out}/{table}_csv")
+        files.reload_serving_table(spark, f"{out}/{table}_csv", rows.schema, f"{out}/serving/{table}")
+    files.export_jsonl(decoded, f"{out}/workplace_events", EVENT_COLUMNS)
+    files.export_jsonl(decoded, f"{out}/workplace_events_replay", EVENT_COLUMNS[1:])
+
+    outputs = [  # name, what was built, its source, where it is stored, and what is summed
+        ("silver_bookings", silver, "booking_loads", "silver_bookings", "total_price"),
+        ("client_features", features, "silver_bookings", "client_features", "total_revenue_30d"),
+        ("offline_client_features", features, "silver_bookings", "offline_client_features", "total_revenue_30d"),
+        ("booking_revenue", fact, "silver_bookings", "serving/booking_revenue", "total_price"),
+        ("space_occupancy_5m", minutes, "workplace_events", "serving/space_occupancy_5m", "event_count"),
+        ("workplace_events", decoded, "event_messages", "workplace_events", None),
+        ("workplace_events_replay", decoded, "event_messages", "workplace_events_replay", None),
+    ]
+    report, facts, run_id = [], [], uuid.uuid4().hex
+    for name, built, source, place, summed in outputs:
+        reader = spark.read.schema(", ".join(f"{c} string" for c in EVENT_COLUMNS)).json if summed is None else spark.read.schema(built.schema).parquet
+        stored = _control(reader(f"{out}/{place}"), summed)
+        if stored != _control(built, summed):
+            raise ValueError(f"{name} was not stored as it was built: {stored} instead of {_control(built, summed)}")
+        report.append((name, *stored))
+        facts.append((run_id, "nightly_publish", source, f"{out}/{place}", stored[0]))
+    lineage = spark.createDataFrame(facts, "run_id string, job string, source string, target string, rows long")
+    lineage.withColumn("captured_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{out}/lineage")
+    return spark.createDataFrame(report, "dataset string, rows long, control_total double")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from deskpulse.session import run_dir
 
@@ -32,6 +32,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
+#: Quotes inside text are doubled, so text with commas, quotes and line breaks is read back as it was;
+#: an empty field is NULL, a quoted one without text is empty text.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_READ = _CSV | {"multiLine": True, "nullValue": "\0"}
+
+
+def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A headed CSV with every column as text, exactly as written. The header must name ``columns``, in order."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return spark.read.schema(schema).options(**_CSV_READ).option("enforceSchema", False).csv(path)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Landed API responses: files holding JSON arrays of records, read in parallel, one file
     per task. Each record becomes a row with the declared schema; unknown fields are ignored."""
@@ -155,14 +167,7 @@ def write_clustered(df: DataFrame, keys: Sequence[str], path: str, partitions: i
 def export_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, timestamps to the second (``yyyy-MM-dd HH:mm:ss``); text is written
     exactly (Spark's writer would otherwise trim leading and trailing spaces)."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_CSV).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
 
 
 def export_jsonl(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
@@ -174,10 +179,7 @@ def export_jsonl(df: DataFrame, path: str, columns: Sequence[str] | None = None)
 def read_csv_without_blank_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV whose blank lines are skipped; timestamps are read at second precision."""
     has_ts = any(isinstance(f.dataType, TimestampType) for f in schema.fields)
-    reader = (
-        spark.read.schema(schema).option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    )
+    reader = spark.read.schema(schema).options(**_CSV_READ)
     if has_ts:
         reader = reader.option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
     lines = reader.csv(path)
@@ -194,7 +196,8 @@ def reload_serving_table(
     """Truncate the serving table and load the headed CSV into it, skipping blank lines.
 
     With ``jdbc_options`` the target is a JDBC table (``truncate`` keeps its
-    definition); otherwise it is a catalog table replaced whole.
+    definition); otherwise it is a catalog table or, with a slash in its name, a
+    folder, replaced whole.
     """
     rows = read_csv_without_blank_lines(spark, csv_path, schema)
     if jdbc_options is not None:
@@ -202,6 +205,8 @@ def reload_serving_table(
             rows.write.format("jdbc").options(**jdbc_options).option("dbtable", target)
             .option("truncate", True).mode("overwrite").save()
         )
+    elif "/" in target:
+        write_snapshot(rows, target)
     else:
         replace_table(rows, target)
     return rows
