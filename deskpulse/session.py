@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +57,39 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+#: The folders that this process made in the shared folder and did not remove yet.
+_own_folders: list[str] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
-    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    _own_folders.append(path)
+    return path
+
+
+def remove_run_dirs(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that came from ``run_dir`` in this process; any other path is an error."""
+    for path in paths:
+        _own_folders.remove(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediate_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that jobs inside the block keep in the shared folder when it ends.
+
+    What the jobs return must be written by then::
+
+        with intermediate_tables_removed(spark):
+            client_feature_snapshot(spark, root).write.parquet(target)
+    """
+    before = set(_own_folders)
+    try:
+        yield
+    finally:
+        remove_run_dirs(spark, *[path for path in _own_folders if path not in before])
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from deskpulse.session import run_dir
+from deskpulse.session import remove_run_dirs, run_dir
 
 
 # --- landed inputs ----------------------------------------------------------------------------
@@ -150,8 +150,7 @@ def write_snapshot(df: DataFrame, *paths: str) -> None:
     df.write.parquet(staged)
     for p in paths:
         spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(p)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    remove_run_dirs(spark, staged)
 
 
 def write_clustered(df: DataFrame, keys: Sequence[str], path: str, partitions: int | None = None) -> None:
