@@ -51,15 +51,18 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
 
 
+def stored_in_order(df: DataFrame, name: str) -> DataFrame:
+    """``stored`` with the partition and the place that each row had when it was written, for ``numbered``."""
+    return stored(df.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), name)
+
+
 def numbered(df: DataFrame, group: str, name: str) -> DataFrame:
-    """``df`` with a column ``name`` that numbers the rows of each ``group`` from 0 without gaps.
+    """``df``, which comes from ``stored_in_order``, with a column ``name`` that numbers the rows of each ``group`` from 0 without gaps.
 
-    Rows are first numbered inside each input partition, then shifted by how many rows of the
+    Rows are first numbered inside each partition they were written in, then shifted by how many rows of the
     group the earlier partitions hold, so a group of any size is spread over many tasks.
-    ``df`` must be a plain scan of a stored table, whose partitions are the same each time.
     """
-    placed = df.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
-    counts = placed.groupBy(group, "_part").agg(F.count("*").alias("_rows"))
+    counts = df.groupBy(group, "_part").agg(F.count("*").alias("_rows"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
         F.col(group).alias("_group"),
@@ -68,7 +71,7 @@ def numbered(df: DataFrame, group: str, name: str) -> DataFrame:
     )
     inside = Window.partitionBy(group, "_part").orderBy("_at")
     return (
-        placed.withColumn("_n", F.row_number().over(inside) - 1)
+        df.withColumn("_n", F.row_number().over(inside) - 1)
         .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
         .withColumn(name, (F.col("_start") + F.col("_n")).cast("long"))
         .drop("_part", "_at", "_group", "_of", "_start", "_n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import lower_ascii, text_key
+from deskpulse.llm.common import lower_ascii, stored, text_key
 
 #: Everything that is not a digit, a lower-case ASCII letter or a non-ASCII character.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,7 +85,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 def _beside(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` (with ``_key``) beside what was found in them, if anything."""
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_found"), "spans", "item_ids")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_found"), F.col("spans").alias("_spans"), F.col("item_ids").alias("_items"))
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_found")), "left")
 
 
@@ -97,8 +97,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
     counted = docs.select(
         "doc_id", text_key(F.col("text")).alias("_key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words")
     )
-    items_found = F.coalesce("item_ids", F.array().cast("array<bigint>"))
-    hit = F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long")
+    items_found = F.coalesce("_items", F.array().cast("array<bigint>"))
+    hit = F.coalesce(_covered(F.col("_spans")), F.lit(0)).cast("long")
     return _beside(counted, find_passages(docs, items, window)).select(
         "doc_id",
         "n_words",
@@ -114,6 +114,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     found = find_passages(docs.select("doc_id", "text"), items, window).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_found")
     )
+    # Written out, its size is known: if it is small, as usual, the texts need not be shuffled.
+    found = stored(found, "contaminated_documents")
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (text_key(docs["text"]) == found["_found"])
     return docs.join(found, same, "left_anti")
 
@@ -128,9 +130,9 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     def kept(run: Column, i: Column) -> Column:
         # The separator after a cut word goes with it.
         word = F.floor((i + 1 + first_is_word) / 2)
-        return ~F.exists("spans", lambda s: (word >= s["start"]) & (word < s["start"] + s["length"]))
+        return ~F.exists("_spans", lambda s: (word >= s["start"]) & (word < s["start"] + s["length"]))
 
-    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(F.filter(runs, kept), ""))
+    cut = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(F.filter(runs, kept), ""))
     return _beside(keyed, find_passages(docs.select("doc_id", "text"), items, window)).select(
         *[cut.alias("text") if c == "text" else F.col(c) for c in docs.columns]
     )

@@ -233,7 +233,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageMo
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1) and rejected.
+    """``docs`` with lang_pred, score (0 to 1) and rejected, in place of columns of these names.
 
     The language is that whose model needs the fewest bits per character; of equal ones the first by
     name. A null text, or one without letters, is ``und``, scores 0 and is rejected. A text in none
@@ -241,8 +241,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     found = in_small_batches(docs).withColumn("_language", identified(F.col("text"), models, docs))
     return found.select(
-        *docs.columns,
+        *[c for c in docs.columns if c not in ("lang_pred", "score", "rejected")],
         F.col("_language.language").alias("lang_pred"),
         F.col("_language.score").alias("score"),
         F.col("_language.rejected").alias("rejected"),
     )
+
+
+def drop_unknown_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """``docs`` without the texts that ``identify_languages`` rejects, null ones too; columns stay as they are."""
+    return in_small_batches(docs).where(~identified(F.col("text"), models, docs)["rejected"])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.common import in_small_batches, numbered, stored
+from deskpulse.llm.common import in_small_batches, numbered, stored_in_order
 
 CAPACITY = 2048
 #: The id behind each document.
@@ -275,7 +275,7 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = CAPACITY) -> Data
     repeated ones too. Only the counts per length go to the driver, at most ``capacity`` of them.
     """
     cut = in_small_batches(docs).select("doc_id", F.explode(pieces_column(F.col("text"), path, capacity)).alias("cut"))
-    pieces = stored(cut.select("doc_id", "cut.*"), "token_pieces")
+    pieces = stored_in_order(cut.select("doc_id", "cut.*"), "token_pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     placement = docs.sparkSession.sparkContext.broadcast(Placement(plan_sequences(histogram, capacity)))
 

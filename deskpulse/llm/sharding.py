@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import numbered, stored
+from deskpulse.llm.common import numbered, stored_in_order
 
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -44,4 +44,4 @@ def shard_records(
         rendezvous_shard(F.col("doc_id"), weights).alias("shard"),
         rendezvous_shard(F.col("doc_id"), grown_weights or weights).alias("grown_shard"),
     )
-    return numbered(stored(placed, "record_shards"), "shard", "slot")
+    return numbered(stored_in_order(placed, "record_shards"), "shard", "slot")

@@ -143,10 +143,21 @@ def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFr
     """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
 
     Of rows that repeat this id and its text one is kept. Rows without id are kept only in a group without ids.
+    Texts are shuffled only if very many rows go, or for rows that repeat both id and text.
     """
-    groups = near_duplicate_groups(docs, length)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = first.groupBy("root").agg(F.min("component_id").alias("_id"), F.min("text_key").alias("_kept")).drop("root")
+    rows = near_duplicate_groups(docs, length).groupBy("root", "component_id", "doc_id", "text_key").count()
+    rows = stored(rows, "simhash_rows")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = rows.where(is_first).groupBy("root").agg(F.min("text_key").alias("_kept"))
+    names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")]
+    stays = is_first & (F.col("text_key") == F.col("_kept"))
+    chosen = rows.join(stored(kept, "simhash_kept"), "root").select(*names, "count", stays.alias("stays"))
+    dropped = stored(chosen.where("not stays").select("_id", "_text"), "simhash_dropped")
+    repeated = stored(chosen.where("stays and count > 1").select("_id", "_text"), "simhash_repeated")
     keyed = docs.withColumn("_key", text_key(F.col("text")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"]).drop("_key")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))
+    left = keyed.join(dropped, same, "left_anti")
+    if not repeated.isEmpty():
+        once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+        left = left.join(repeated, same, "left_anti").union(once)
+    return left.drop("_key")

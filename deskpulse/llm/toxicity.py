@@ -148,12 +148,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
 
 
 def score_toxicity(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1.
+    """``docs`` with ``toxicity`` from 0 to 1, in place of a column of this name.
 
     Null and empty texts, and others without known words, score what is usual. Without a model all score 0.
     """
     if model is None:
         return docs.withColumn("toxicity", F.lit(0.0))
-    row = F.struct(*docs.columns).alias("_row")
+    row = F.struct(*[c for c in docs.columns if c != "toxicity"]).alias("_row")
     scored = model.transform(docs.select(row, terms_of(F.col("text")).alias("terms")))
     return scored.select("_row.*", vector_to_array("_chance")[1].alias("toxicity"))

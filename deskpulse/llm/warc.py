@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.common import stored
 
-MAGIC = "WARC/1.1\r\n"
+#: What every record starts with; the rest of the version, 0 or 1, and a line break follow.
+MAGIC = "WARC/1."
+VERSIONS = ("0\r\n", "1\r\n")
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -58,7 +60,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 0) -> None:
     again = F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
     size = F.octet_length("payload")
     record = F.concat(
-        F.lit(MAGIC),
+        F.lit(MAGIC + VERSIONS[-1]),
         _field("WARC-Type", F.when(again, "revisit").otherwise("response")),
         _field("WARC-Record-ID", _id(F.col("page_id"))),
         _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
@@ -76,18 +78,24 @@ def write_archives(pages: DataFrame, path: str, least: int = 0) -> None:
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """The stretches between two occurrences of the magic, whether or not a record starts there."""
+    """The stretches between two occurrences of the magic, whether or not a record starts there.
+
+    They are stored, payloads and all: Spark may cut the files otherwise when it reads them again, so
+    nothing that is found out about one read would hold for the next.
+    """
     text = spark.read.option("lineSep", MAGIC).text(path)
     head = F.substring_index("value", END, 1)
-    return text.select(
+    versioned = F.col("value").startswith(VERSIONS[0]) | F.col("value").startswith(VERSIONS[1])
+    read = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
         F.octet_length("value").alias("size"),
-        head.alias("head"),
-        _header(head, "Content-Length").cast("long").alias("length"),
+        F.octet_length(head).alias("head"),
+        F.when(versioned, _header(head, "Content-Length").cast("long")).alias("length"),
         "value",
     )
+    return stored(read, "archive_segments")
 
 
 def _header(head: Column, name: str) -> Column:
@@ -124,20 +132,24 @@ def _inner_segments(segments: DataFrame) -> DataFrame:
     from the start of the file. A record's magic inside a payload is not reached.
     """
     order = Window.partitionBy("file", "block").orderBy("at")
-    sized = segments.select("file", "block", "at", "size", F.octet_length("head").alias("head"), "length")
     magic, end = len(MAGIC), len(END)
+    sized = segments.select("file", "block", "at", "size", "head", "length")
     sized = sized.withColumn("_in_block", F.sum(F.col("size") + magic).over(order) - F.col("size") - magic)
-    sized = stored(sized, "archive_segments")
+    sized = stored(sized, "archive_places")
     blocks = sized.groupBy("file", "block").agg(F.sum(F.col("size") + magic).alias("bytes"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_before"))
-    # What is in front of a file's first magic is no candidate; its start is negative.
+    # What is in front of a file's first magic is no candidate; its start is negative. Archives have nothing there.
     start = F.col("_before") + F.col("_in_block") - magic
     span = F.lit(magic + 2 * end) + F.col("head") + F.col("length")
     found = sized.join(blocks, ["file", "block"]).withColumn("start", start).where("start >= 0")
     found = found.select("file", "block", "at", "start", (F.col("start") + span).alias("next"), (F.col("start") + magic + F.col("size")).alias("stop"))
     follows = F.coalesce(F.lag("next").over(order) == F.col("start"), F.lit(False))
     found = stored(found.withColumn("follows", follows), "archive_candidates")
+    strange = sized.where("block = 0 and _in_block = 0 and size > 0").select("file")
+    strange = strange.union(found.where("start = 0 and next is null").select("file")).first()
+    if strange:
+        raise ValueError(f"{strange['file']} does not start with a WARC/1.0 or WARC/1.1 record")
 
     # A run also ends where a jump from elsewhere lands.
     leads = F.coalesce(F.lead("follows").over(order), F.lit(False))
@@ -149,26 +161,26 @@ def _inner_segments(segments: DataFrame) -> DataFrame:
     jumps = runs.groupBy("file", "block", "run").agg(F.min("start").alias("start"), F.max_by("next", "at").alias("next"))
     jumps = stored(jumps, "record_jumps")
     true_runs = jumps.join(_reached(jumps.select("file", "start", "next")), ["file", "start"], "left_semi")
-    false_runs = jumps.join(true_runs, ["file", "block", "run"], "left_anti").select("file", "block", "run")
-    inner = stored(runs.join(stored(false_runs, "false_runs"), ["file", "block", "run"]).select("file", "at", "start"), "inner_segments")
-    owners = (
-        runs.where("next > stop")
-        .join(inner.select("file", "at"), ["file", "at"], "left_anti")
-        .select("file", F.col("at").alias("owner"), F.col("start").alias("from"), F.col("next").alias("to"))
-    )
-    held = inner.join(owners, "file").where("start > from and start < to")
-    return stored(held.select("file", "at", "owner", "start"), "inner_segments")
+    false_runs = stored(jumps.join(true_runs, ["file", "block", "run"], "left_anti").select("file", "block", "run"), "false_runs")
+    marked = runs.join(false_runs.withColumn("inner", F.lit(True)), ["file", "block", "run"], "left")
+    # Inside a record is what starts before its end, behind the last record that was reached.
+    so_far = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    record = F.last(F.when(F.col("inner").isNull(), F.struct("at", "next")), ignorenulls=True).over(so_far)
+    held = marked.withColumn("record", record).where("inner and start < record.next")
+    return stored(held.select("file", "at", F.col("record.at").alias("owner")), "inner_segments")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the uncompressed WARC files in ``path``.
+    """The records of the WARC/1.0 and WARC/1.1 files in ``path``. Compressed files must be unpacked before.
 
     Returns file, record_type, record_id, target_uri, payload_digest, refers_to, payload_length (as the
     headers give them, the length also for revisits) and payload (binary). Large files are read in
-    parallel from any offset. Bytes that look like a record inside a payload stay payload.
+    parallel from any offset. Bytes that look like a record inside a payload stay payload. A file that
+    starts with anything else is an error.
     """
     segments = _segments(spark, path)
     inner = _inner_segments(segments)
+    segments = segments.withColumn("head", F.substring_index("value", END, 1))
     value = F.col("value").cast("binary")
     split = inner.select("file", "at", "owner").union(inner.select("file", F.col("owner").alias("at"), "owner")).distinct()
     split = stored(split.select(F.col("file").alias("_file"), F.col("at").alias("_at"), "owner"), "split_records")

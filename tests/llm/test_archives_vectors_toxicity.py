@@ -14,7 +14,7 @@ from deskpulse.llm import toxicity, vectors, warc
 
 def test_pages_survive_the_archive(spark, tmp_path):
     """Payloads that hold records of their own, read in blocks that cut through records."""
-    magic = warc.MAGIC
+    magic = warc.MAGIC + warc.VERSIONS[-1]
     inner = f"{magic}Content-Length: 5\r\n\r\ninner"  # made up to look like a record
     pages = [(1, "u", "<p>"), (2, None, None), (3, "a\r\nWARC-Type: x", ""), (4, "u", "<p>"), (5, "u", magic), (6, "u", magic + inner),
              (7, "u", inner), (8, "u", inner + warc.END + inner), (9, "u", "é" * 900 + inner), (None, "u", "<p>"), (None, "u", "solo"), (11, "u", "WARC/1.1\r")]
@@ -40,6 +40,31 @@ def test_pages_survive_the_archive(spark, tmp_path):
     assert got == sorted(want, key=str)
 
 
+def old_record(payload):
+    """A record as another program may write it, made up for the test."""
+    return f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\ncontent-length: {len(payload)}\r\n\r\n{payload}\r\n\r\n"
+
+
+def test_files_may_be_cut_otherwise_between_reads(spark, tmp_path):
+    payloads = [f"{i} " + old_record("inner") * (i % 3) for i in range(60)]
+    (tmp_path / "old.warc").write_bytes("".join(map(old_record, payloads)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "900")
+        records = warc.read_archives(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "331")
+        assert sorted(r["payload"].decode() for r in records.collect()) == sorted(payloads)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("start", ["junk " + old_record("x"), "WARC/0.9\r\nContent-Length: 0\r\n\r\n\r\n\r\n", "WARC/1.7\r\nContent-Length: 0\r\n\r\n\r\n\r\n"])
+def test_other_files_are_refused(spark, tmp_path, start):
+    (tmp_path / "other.warc").write_bytes(start.encode())
+    with pytest.raises(ValueError, match="does not start with a WARC"):
+        warc.read_archives(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("relax", [1.0, 1.3])
 def test_nearest_vectors(spark, relax):
     rng = np.random.default_rng(4)
