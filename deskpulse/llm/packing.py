@@ -27,9 +27,9 @@ LARGE = 1 / 8
 GROUPS = 64
 ROUNDS = 200
 _RATE = 8.0
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 #: The words that a Python process goes on with when these are full, and between tasks: those it met first, so mostly frequent ones.
-_KEPT_WORDS = 60_000
+_KEPT_WORDS = 30_000
 
 
 class _Letters(dict[int, str]):
