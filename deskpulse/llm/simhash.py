@@ -90,7 +90,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     or none. Two meet there if and only if they differ in two bits or fewer, and an entry has at
     most 65, so each is linked to the smallest one. No pair is left without a path of links.
     """
-    variants = _half_variants(prints)
+    # Nearly all keys are different, so adding up before the shuffle would only make its rows wider.
+    variants = _half_variants(prints).repartition("key")
     entries = stored(
         variants.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1"),
         "simhash_entries",
