@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.session import run_dir
 
 #: Texts go to Python functions in batches of about this many bytes, however long they are.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
