@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import in_small_batches, text_blocks
+from deskpulse.llm.common import in_small_batches, release_memory, text_blocks
 
 ORDER = 4
 UNKNOWN = "und"
@@ -165,6 +165,7 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for _, blocks in _blocks(list(texts)):
                 grams, counts = np.unique(_grams(blocks)[0], return_counts=True)
                 yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": counts, "n_trial": counts * trial})
+    release_memory()
 
 
 def _fitted(grams: pd.DataFrame, counts: str) -> LanguageModels:
@@ -180,7 +181,9 @@ def identified(text: Column, models: LanguageModels, session: DataFrame) -> Colu
 
     @F.pandas_udf("struct<language: string, score: double, rejected: boolean, bits: double>")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.identify(list(texts))
+        found = shared.value.identify(list(texts))
+        release_memory()
+        return found
 
     return identify(text)
 

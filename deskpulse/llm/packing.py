@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.common import in_small_batches, numbered, stored_in_order
+from deskpulse.llm.common import in_small_batches, numbered, release_memory, stored_in_order
 
 CAPACITY = 2048
 #: The id behind each document.
@@ -126,6 +126,7 @@ def pieces_column(text: Column, path: str, capacity: int = CAPACITY) -> Column:
         for texts in batches:
             yield pd.Series([cut(tokenizer, text) for text in texts])
         tokenizer.trim()
+        release_memory()
 
     return pieces(text)
 

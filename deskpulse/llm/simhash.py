@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import in_small_batches, stored, text_blocks, text_key
+from deskpulse.llm.common import in_small_batches, release_memory, stored, text_blocks, text_key
 from deskpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -60,7 +60,9 @@ def fingerprint_column(text: Column, length: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, length) for t in texts], np.uint64).view(np.int64))
+        found = np.array([fingerprint(t, length) for t in texts], np.uint64)
+        release_memory()
+        return pd.Series(found.view(np.int64))
 
     return fingerprints(text)
 
