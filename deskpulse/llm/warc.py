@@ -95,7 +95,7 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
         F.when(versioned, _header(head, "Content-Length").cast("long")).alias("length"),
         "value",
     )
-    return stored(read, "archive_segments")
+    return stored(read, "archive_segments", compression="zstd")
 
 
 def _header(head: Column, name: str) -> Column:
