@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import active_clients, activity, decode, occupancy, presence
 from deskpulse.plans.bookings import _silver, client_feature_snapshot
-from deskpulse.session import prepare_session, run_dir
-from deskpulse.sources import files
+from deskpulse.session import prepare_session, run_dir, written
+from deskpulse.sources import files, layout
 from deskpulse.sources.tables import read_table
 
 
@@ -166,3 +166,12 @@ def active_clients_trailing(spark: SparkSession, root: str, store: str | None =
     files.write_partitions(active_clients.client_summaries(_events(spark, root)), store, "day")
     summaries = spark.read.schema("space_id string, clients binary, day date").parquet(store)
     return active_clients.trailing_active_clients(summaries)
+
+
+def occupancy_file_layout(spark: SparkSession, root: str, path: str | None = None, files: int = 64) -> DataFrame:
+    """Store the sliding occupancy so that readers of one zone, one space or one time skip most files, and
+    report per space and zone its windows and the files that a dashboard of that zone reads."""
+    windows = written(occupancy_sliding_batch(spark, root), "occupancy_windows")
+    path = path or run_dir(spark, "occupancy_along_curve")
+    layout.write_along_curve(windows, ["window_start", "space_id", "zone"], path, files)
+    return layout.files_by_value(spark.read.schema(windows.schema).parquet(path), ["space_id", "zone"])
