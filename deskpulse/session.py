@@ -24,7 +24,9 @@ def prepare_session(spark: SparkSession) -> None:
       AQE broadcasts a side whose shuffle output measured under
       ``spark.sql.adaptive.autoBroadcastJoinThreshold`` (10 MB unless set).
       Explicit broadcasts go through ``broadcast_if_small``.
+    * Unions keep no partitioning, see ``shuffle_after_unions``.
     """
+    shuffle_after_unions(spark)
     conf = spark.conf
     if conf.get("spark.sql.session.timeZone") != "UTC":
         conf.set("spark.sql.session.timeZone", "UTC")
@@ -36,6 +38,15 @@ def prepare_session(spark: SparkSession) -> None:
         conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def shuffle_after_unions(spark: SparkSession) -> None:
+    """Let Spark shuffle a union before it groups it, whatever the partitioning of the united tables.
+
+    Spark 4.1 takes a union of tables that are partitioned alike for one that is partitioned so too and groups
+    it without a shuffle, but reads the tables' partitions one after another: keys in both tables come out twice.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

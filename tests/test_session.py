@@ -37,6 +37,12 @@ def test_shared_dir_falls_back_to_warehouse():
     assert lines[-2] == f"{warehouse}/_deskpulse_checkpoints" and lines[-1] == "True"
 
 
+def test_groups_of_a_union_are_whole(spark):
+    prepare_session(spark)
+    one, other = (spark.range(n).repartition(8, "id") for n in (100, 50))
+    assert one.union(other).groupBy("id").count().count() == 100
+
+
 def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
