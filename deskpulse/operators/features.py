@@ -24,7 +24,7 @@ from deskpulse.functions.money import (
     mean_money,
     to_cents,
 )
-from deskpulse.functions.ordering import last_per_key
+from deskpulse.functions.ordering import last_per_key, sort_fields
 from deskpulse.operators.profiles import client_attributes
 from deskpulse.session import written
 from deskpulse.sources import schemas
@@ -147,6 +147,23 @@ def materialize(online: DataFrame | None, history: DataFrame, start, end) -> Dat
     return _newest_per_client(online.unionByName(fresh))
 
 
+def merge_online(online: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The newer row of each client from two tables with one row per client and the same columns.
+
+    A plain join on ``client_id``: tables that are bucketed by it are merged without a shuffle.
+    Rows without a client id are left out, as no lookup can ask for them.
+    """
+    age = ["event_timestamp", *(c for c in online.columns if c not in ("client_id", "event_timestamp"))]
+    old, new = (
+        df.where(F.col("client_id").isNotNull()).select(
+            "client_id", F.struct(*df.columns).alias(f"{name}_row"), F.struct(*sort_fields(df, age)).alias(f"{name}_age"))
+        for name, df in (("old", online), ("new", fresh.select(*online.columns)))
+    )
+    keep = F.col("new_age").isNull() | (F.col("old_age") >= F.col("new_age"))
+    newest = F.when(keep, F.col("old_row")).otherwise(F.col("new_row"))
+    return old.join(new, "client_id", "full").select(newest.alias("row")).select("row.*")
+
+
 def changed_online(online: DataFrame | None, history: DataFrame, run_ts, ttl: str = FEATURE_TTL) -> DataFrame:
     """The online table after a run at ``run_ts``, with ``changed``: whether the run added or replaced the row.
 

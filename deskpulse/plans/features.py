@@ -4,6 +4,7 @@ and the daily backfill of trailing features."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,35 @@ def feature_materialization(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.CLIENT_FEATURES.fieldNames())
 
 
+def materialize_bucketed(spark: SparkSession, history: DataFrame, ranges, buckets: int = 64) -> DataFrame:
+    """As ``materialize_online``, in tables bucketed by client: only a range's new rows are shuffled, never the online table.
+
+    Each range writes a table of its new rows and a new version of the online table; the last version is returned.
+    """
+    online = None
+    for start, end in ranges:
+        fresh = features.latest_features(history, end, start).where(F.col("client_id").isNotNull())
+        fresh = files.write_bucketed(fresh, "client_id", _table_name("fresh"), run_dir(spark, "fresh_features"), buckets)
+        if online is not None:
+            merged = features.merge_online(online, fresh)
+            fresh = files.write_bucketed(merged, "client_id", _table_name("online"), run_dir(spark, "online_features"), buckets)
+        online = fresh
+    return online
+
+
+def _table_name(kind: str) -> str:
+    return f"{kind}_features_{uuid.uuid4().hex}"
+
+
+def online_features_served(spark: SparkSession, root: str) -> DataFrame:
+    """What the online table answers to each client that was looked up: its newest features in the serving
+    view's columns and types, NULL where the client has none. Lookups of no client are left out."""
+    prepare_session(spark)
+    online = materialize_bucketed(spark, read_table(spark, root, "feature_snapshots"), MATERIALIZE_RANGES)
+    asked = read_table(spark, root, "feature_lookups").where(F.col("client_id").isNotNull()).select("client_id").distinct()
+    return asked.join(features.feature_view(online), "client_id", "left")
+
+
 def publish_feature_changes(spark: SparkSession, history: DataFrame, run_times: list[str], online_root: str) -> None:
     """Materialize once per run time, each run carrying on from the newest finished version in ``online_root``.
 

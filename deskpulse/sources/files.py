@@ -161,6 +161,15 @@ def write_clustered(df: DataFrame, keys: Sequence[str], path: str, partitions: i
     ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
+def write_bucketed(df: DataFrame, key: str, name: str, path: str, buckets: int) -> DataFrame:
+    """Create table ``name`` at ``path`` in ``buckets`` files, each sorted, by the hash of ``key``.
+
+    A lookup of one key reads one file, and tables with as many buckets are joined on the key without a shuffle.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 # --- exports ----------------------------------------------------------------------------------
 
 def export_csv(df: DataFrame, path: str) -> None:
