@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskpulse.session import run_dir
+from deskpulse.session import run_dir, shuffle_after_unions
 
 #: Texts go to Python functions in batches of about this many bytes, however long they are.
 BATCH_BYTES = 4 << 20
@@ -17,7 +17,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in folder ``root``."""
+    """The Parquet table ``name`` in folder ``root``, in a session that groups unions whole."""
+    shuffle_after_unions(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
