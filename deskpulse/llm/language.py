@@ -17,6 +17,8 @@ ORDER = 4
 UNKNOWN = "und"
 #: Documents per language that the models are fitted on, about, or all if there are fewer; as many others, at most, set the limits.
 SAMPLE_DOCUMENTS = 5_000
+#: Characters per language that they are fitted on, about, where its documents are long.
+SAMPLE_CHARACTERS = 200_000_000
 #: A character that no model knows is one of so many.
 _ALPHABET = 1 << 12
 _BLOCK = 1 << 19
@@ -100,24 +102,12 @@ class LanguageModels:
     usual: np.ndarray
     spread: np.ndarray
 
-    def __post_init__(self) -> None:
-        known = [m.grams[-1] for m in self.models]
-        self.known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-        self.bits = self._each(self.known)
-
-    def _each(self, grams: np.ndarray) -> np.ndarray:
-        return np.array([m.information(grams) for m in self.models], np.float32).T.reshape(len(grams), len(self.models))
-
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text the summed bits under each model, and its number of characters."""
         grams, starts, counts = _grams(texts)
-        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        bits = self.bits[at]
-        new = np.flatnonzero(self.known[at] != grams)
-        if len(new):
-            distinct, which = np.unique(grams[new], return_inverse=True)
-            bits[new] = self._each(distinct)[which]
-        return np.add.reduceat(bits, starts, axis=0, dtype=np.float64), counts
+        distinct, which = np.unique(grams, return_inverse=True)
+        bits = [np.add.reduceat(m.information(distinct)[which], starts) for m in self.models]
+        return np.column_stack(bits), counts
 
     def identify(self, texts: Sequence[str | None]) -> pd.DataFrame:
         """Per text: language, score, rejected, and bits per character (null without letters)."""
@@ -191,19 +181,20 @@ def identified(text: Column, models: LanguageModels, session: DataFrame) -> Colu
 def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModels:
     """Models of the languages in ``docs`` (doc_id, text, lang), from about ``sample`` documents of each.
 
-    Rows without text or lang are left out. Documents are drawn by a hash of doc_id. The limits for
+    Of languages with long documents fewer are drawn, about ``SAMPLE_CHARACTERS`` in all. Rows without text or lang are left out. Documents are drawn by a hash of doc_id. The limits for
     rejection come from as many others. Where there are too few for both, models of half the
     documents find the limits on the other half, and the final models are fitted on all that
     ``sample`` allows. Without rows the models know no language.
     """
     known = in_small_batches(docs).where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(F.char_length("text")).alias("characters")).collect()
     if not sizes:
         return LanguageModels([], [], np.zeros(0), np.zeros(0))
     steps = 1 << 20
 
     def drawn_below(most: float) -> Column:
-        return F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(steps * min(most, sample / n)))])[F.col("lang")]
+        shares = {r["lang"]: min(most, sample / r["n"], SAMPLE_CHARACTERS / max(1, r["characters"])) for r in sizes}
+        return F.create_map(*[F.lit(x) for k, share in shares.items() for x in (k, int(steps * share))])[F.col("lang")]
 
     whole, half = drawn_below(1.0), drawn_below(0.5)
     drawn = known.withColumn("_draw", F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(steps)))
