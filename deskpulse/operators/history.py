@@ -77,6 +77,14 @@ def lineage_edges(sources: dict[str, DataFrame], target: str, job: str, run_id:
     return out
 
 
+def record_lineage(log: str, sources: dict[str, DataFrame], target: str, job: str, run_id: str) -> None:
+    """Append the ``lineage_edges`` of a step that has just written ``target`` to the log.
+
+    The sources should be stored tables: their rows are then counted from the files' footers.
+    """
+    lineage_edges(sources, target, job, run_id).coalesce(1).write.mode("append").parquet(log)
+
+
 def booking_versions(copies: DataFrame) -> DataFrame:
     """How long each state of a booking held: its values with valid_from and valid_to (NULL: still).
 

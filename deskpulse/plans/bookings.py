@@ -93,6 +93,13 @@ def weekly_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return revenue.weekly_revenue_by_segment(_silver(spark, root), read_table(spark, root, "client_profiles"))
 
 
+def booking_metrics_over_time(
+    spark: SparkSession, root: str, grain: str = "month", between: tuple[str, str] | None = None
+) -> DataFrame:
+    """All booking measures per workplace type and ``grain`` of booking start, of all times or those in ``between``."""
+    return revenue.metrics_over_time(_silver(spark, root), list(revenue.MEASURES), "start_ts", grain, between, ["workplace_type"])
+
+
 def booking_demand_by_day_type(spark: SparkSession, root: str) -> DataFrame:
     """Non-cancelled bookings, booked hours and revenue per day of use and workplace type."""
     return revenue.booking_demand_by_day_type(_silver(spark, root))

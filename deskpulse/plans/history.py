@@ -1,17 +1,14 @@
-"""History jobs: retention, incremental silver merges, evolved loads and run lineage."""
+"""History jobs: retention, incremental silver merges and evolved loads."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from deskpulse.operators import history
-from deskpulse.operators.cleaning import BOOKING_TIME_COLUMNS, clean_bookings, parse_booking_times
-from deskpulse.operators.decode import decoded_events
-from deskpulse.session import prepare_session, run_dir, shared_dir
+from deskpulse.operators.cleaning import BOOKING_TIME_COLUMNS, parse_booking_times
+from deskpulse.session import prepare_session, run_dir
 from deskpulse.sources import files, schemas
 from deskpulse.sources.tables import conform, read_table
 
@@ -92,39 +89,6 @@ def silver_bookings_incremental_merge(spark: SparkSession, root: str) -> DataFra
     return read_silver(spark, silver)
 
 
-def run_lineage(spark: SparkSession, root: str, run_id: str | None = None, log: str | None = None) -> DataFrame:
-    """The source -> target edges of one pipeline run with the rows read from each source,
-    appended to a lineage log. Edges follow the data flow of the jobs: bronze loads feed
-    silver, silver and profiles feed the client features and the revenue fact, decoded
-    events feed the occupancy aggregates."""
-    prepare_session(spark)
-    run_id = run_id or uuid.uuid4().hex
-    loads = read_table(spark, root, "booking_loads")
-    events_raw = read_table(spark, root, "booking_events")
-    profiles = read_table(spark, root, "client_profiles")
-    messages = read_table(spark, root, "event_messages")
-    silver = clean_bookings(loads)
-    decoded = decoded_events(messages)
-    edges = [
-        history.lineage_edges({"booking_loads": loads}, "bronze.bookings", "booking_ingestion", run_id),
-        history.lineage_edges({"booking_events": events_raw}, "bronze.booking_events", "booking_event_ingestion", run_id),
-        history.lineage_edges({"bronze.bookings": loads}, "silver.bookings", "bronze_to_silver", run_id),
-        history.lineage_edges({"silver.bookings": silver, "client_profiles": profiles}, "gold.client_features", "client_features", run_id),
-        history.lineage_edges({"silver.bookings": silver, "client_profiles": profiles}, "serving.booking_revenue", "booking_revenue_fact", run_id),
-        history.lineage_edges({"event_messages": messages}, "workplace_events", "decode_events", run_id),
-        history.lineage_edges({"workplace_events": decoded}, "serving.space_occupancy_5m", "occupancy", run_id),
-    ]
-    out = edges[0]
-    for e in edges[1:]:
-        out = out.unionByName(e)
-    log = log or f"{shared_dir(spark)}/lineage/edges"
-    out.write.mode("append").partitionBy("run_id").parquet(log)
-    # The log keeps every run; this run's edges are returned.
-    return spark.read.parquet(log).where(F.col("run_id") == run_id).select(
-        "run_id", "job", "source", "target", "rows", "captured_at"
-    )
-
-
 def extend_booking_history(spark: SparkSession, loads: DataFrame, root: str) -> None:
     """Bring the history of silver bookings in ``root`` up to the newest of ``loads``.
 

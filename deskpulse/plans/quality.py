@@ -60,24 +60,32 @@ def gate_and_land(
     return result
 
 
-def booking_csv_ingestion(spark: SparkSession, root: str) -> DataFrame:
-    """Gate every booking load, land those that pass in bronze by date, and write the report.
+def ingest_booking_csv(
+    spark: SparkSession, landing: str, lake: str | None = None, raise_on_failure: bool = True
+) -> DataFrame:
+    """Gate the booking loads landed as headed CSV in ``landing``, a folder ``dt=<load date>`` each.
 
-    Returns per load date and rule: unexpected rows, success, load size, pass.
+    Loads that pass go to ``<lake>/bronze`` by date, the report of all to ``<lake>/reports``; then one
+    error lists every failed rule, unless ``raise_on_failure`` is off. Returns per load date and rule:
+    unexpected rows, success, load size, pass. Times stay text.
     """
-    return _ingest(spark, root, "booking_loads", quality.BOOKING_RULES, "bookings_raw")
+    prepare_session(spark)
+    loads = files.read_csv_typed(spark, landing, schemas.BOOKING).withColumn("dt", F.col("dt").cast("date"))
+    return _ingest(loads, "bookings_raw", quality.BOOKING_RULES, lake, raise_on_failure)
 
 
-def booking_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
-    """As ``booking_csv_ingestion``, for the landed records of the booking events."""
-    return _ingest(spark, root, "booking_events", quality.BOOKING_EVENT_RULES, "booking_events_raw")
+def ingest_booking_events(
+    spark: SparkSession, landing: str, lake: str | None = None, raise_on_failure: bool = True
+) -> DataFrame:
+    """As ``ingest_booking_csv``, for API responses landed as files that hold a JSON array of events each."""
+    prepare_session(spark)
+    events = files.read_json_records(spark, landing, schemas.BOOKING_EVENT_LOAD)
+    return _ingest(events, "booking_events_raw", quality.BOOKING_EVENT_RULES, lake, raise_on_failure)
 
 
-def _ingest(spark: SparkSession, root: str, table: str, rules: list, suite: str) -> DataFrame:
-    prepare_session(spark)
-    lake = run_dir(spark, f"{table}_ingestion")
-    loads = read_table(spark, root, table)
-    return gate_and_land(loads, rules, suite, f"{lake}/bronze", f"{lake}/reports", raise_on_failure=False)
+def _ingest(loads: DataFrame, suite: str, rules: list, lake: str | None, raise_on_failure: bool) -> DataFrame:
+    lake = lake or run_dir(loads.sparkSession, f"{suite}_ingestion")
+    return gate_and_land(loads, rules, suite, f"{lake}/bronze", f"{lake}/reports", raise_on_failure=raise_on_failure)
 
 
 def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:

@@ -216,6 +216,12 @@ WEEKLY_REVENUE_BY_SEGMENT = _with(silver_cte(), ATTRS_CTE) + f"""SELECT
 FROM silver s LEFT JOIN attrs a ON s.client_id = a.client_id
 WHERE s.start_ts IS NOT NULL GROUP BY ALL"""
 
+BOOKING_METRICS_OVER_TIME = _with(silver_cte()) + f"""SELECT date_trunc('month', start_ts) AS start_ts_month, workplace_type,
+  CAST(sum({_cents('total_price')}) AS DOUBLE) / 100.0 AS total_revenue, count(client_id) AS booking_count,
+  count(DISTINCT client_id) AS client_count,
+  CAST(sum({_cents('total_price')}) AS DOUBLE) / CAST(100 * count({_cents('total_price')}) AS DOUBLE) AS mean_booking_value
+FROM silver GROUP BY ALL"""
+
 BOOKING_DEMAND_BY_DAY_TYPE = _with(silver_cte()) + f"""SELECT CAST(start_ts AS DATE) AS day, workplace_type,
   count(*) AS bookings, sum(hours) AS booked_hours, CAST(sum({_cents('total_price')}) AS DOUBLE) / 100.0 AS revenue
 FROM silver WHERE start_ts IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED' GROUP BY ALL"""
@@ -559,6 +565,7 @@ def reference_sql() -> dict[str, str]:
         "top_spaces_by_revenue": TOP_SPACES_BY_REVENUE,
         "weekly_revenue_by_segment": WEEKLY_REVENUE_BY_SEGMENT,
         "booking_demand_by_day_type": BOOKING_DEMAND_BY_DAY_TYPE,
+        "booking_metrics_over_time": BOOKING_METRICS_OVER_TIME,
         "segment_summary": SEGMENT_SUMMARY,
         "booking_status_transitions": BOOKING_STATUS_TRANSITIONS,
         "booking_event_reconciliation": BOOKING_EVENT_RECONCILIATION,

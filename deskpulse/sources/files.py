@@ -20,24 +20,18 @@ from deskpulse.session import remove_run_dirs, run_dir
 
 # --- landed inputs ----------------------------------------------------------------------------
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A headed CSV read with a declared schema; the header must match the schema's names
-    (a swapped column fails instead of loading silently into the wrong field)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
 #: Quotes inside text are doubled, so text with commas, quotes and line breaks is read back as it was;
 #: an empty field is NULL, a quoted one without text is empty text.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_READ = _CSV | {"multiLine": True, "nullValue": "\0"}
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A headed CSV read with a declared schema; the header must match the schema's names
+    (a swapped column fails instead of loading silently into the wrong field)."""
+    return spark.read.schema(schema).options(**_CSV_READ).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+
+
 def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """A headed CSV with every column as text, exactly as written. The header must name ``columns``, in order."""
     schema = StructType([StructField(c, StringType()) for c in columns])

@@ -289,9 +289,16 @@ def test_daily_refresh_runs_every_step(spark):
 
 def test_lineage_counts_rows(spark):
     root = data_root("sf0.001")
-    edges = {(r["source"], r["target"]): r["rows"] for r in history.run_lineage(spark, root).collect()}
-    assert edges[("booking_loads", "bronze.bookings")] == read_table(spark, root, "booking_loads").count()
-    assert edges[("silver.bookings", "gold.client_features")] == bookings.bronze_to_silver_bookings(spark, root).count()
+    lake = tempfile.mkdtemp(prefix="deskpulse-lineage-")
+    first, second = (daily.run_lineage(spark, root, lake).collect() for _ in range(2))
+    edges = {(r["source"], r["target"]): r["rows"] for r in second}
+    assert len(edges) == len(first) == len(second) == 11
+    assert spark.read.parquet(f"{lake}/lineage").count() == 22
+    for table, target in (("booking_loads", "bronze/bookings"), ("event_messages", "silver/workplace_events")):
+        assert edges[table, target] == read_table(spark, root, table).count()
+    for stored in ("bronze/bookings", "silver/bookings", "silver/workplace_events"):
+        rows = spark.read.parquet(f"{lake}/{stored}").count()
+        assert {n for (source, _), n in edges.items() if source == stored} == {rows}
 
 
 def test_retention_with_short_period(spark):

@@ -19,7 +19,7 @@ LAZY_JOBS = [
     bookings.booking_event_reconciliation, events.workplace_events_decoded, events.deduplicated_workplace_events,
     events.occupancy_sliding_batch, events.late_event_audit, events.workplace_visit_sessions,
     events.zone_capacity_utilization, events.booking_no_shows, events.frequent_event_clients,
-    quality.booking_csv_ingestion, quality.feature_contract_check, features.point_in_time_join,
+    quality.rule_suite_check, quality.feature_contract_check, features.point_in_time_join,
     features.latest_features, history.bronze_retention_split, daily.client_engagement_score_daily,
     daily.occupancy_forecast,
 ]

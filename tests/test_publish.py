@@ -10,7 +10,7 @@ from deskpulse.plans import bookings, events, publish
 from deskpulse.streaming import occupancy as so
 from deskpulse.plans import streams
 from tests.compare import assert_same_rows
-from tests.conftest import data_root
+from tests.conftest import data_root, duck
 
 
 def _tmp(prefix):
@@ -83,7 +83,12 @@ def test_metrics_over_time_and_utilization(spark):
     silver = bookings.bronze_to_silver_bookings(spark, root)
     weekly = revenue.metrics_over_time(silver, ["total_revenue", "booking_count"], "start_ts", "week",
                                        ("2026-05-01 00:00:00", "2026-05-31 23:59:59"))
-    assert weekly.count() > 0
+    by_hand = duck(root)
+    by_hand.register("silver", silver.toPandas())
+    assert_same_rows(weekly.collect(), by_hand.execute(
+        "SELECT date_trunc('week', start_ts)::TIMESTAMP, sum(round(total_price * 100)) / 100, count(client_id) FROM silver"
+        " WHERE start_ts BETWEEN '2026-05-01' AND '2026-05-31 23:59:59' GROUP BY 1"
+    ).fetchall())
     windows = events.occupancy_sliding_batch(spark, root)
     by_space = occupancy.utilization_metrics(windows, ["utilization_delta", "event_count"], ["space_id"])
     assert_same_rows(by_space.collect(), events.utilization_by_space(spark, root).collect())

@@ -8,6 +8,7 @@ from deskpulse.plans import bookings, daily, events, features, history, quality,
 from deskpulse.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck
+from tests.landing import landed_csv_ingestion, landed_event_ingestion
 
 JOBS = {
     "bronze_to_silver_bookings": bookings.bronze_to_silver_bookings,
@@ -25,6 +26,7 @@ JOBS = {
     "top_spaces_by_revenue": bookings.top_spaces_by_revenue,
     "weekly_revenue_by_segment": bookings.weekly_revenue_by_segment,
     "booking_demand_by_day_type": bookings.booking_demand_by_day_type,
+    "booking_metrics_over_time": bookings.booking_metrics_over_time,
     "segment_summary": bookings.segment_summary,
     "booking_status_transitions": bookings.booking_status_transitions,
     "booking_event_reconciliation": bookings.booking_event_reconciliation,
@@ -50,8 +52,8 @@ JOBS = {
     "client_daily_activity": events.client_daily_activity,
     "run_kpis": events.run_kpis,
     "booking_no_shows": events.booking_no_shows,
-    "booking_csv_ingestion": quality.booking_csv_ingestion,
-    "booking_event_ingestion": quality.booking_event_ingestion,
+    "booking_csv_ingestion": landed_csv_ingestion,
+    "booking_event_ingestion": landed_event_ingestion,
     "bronze_backfill": quality.bronze_backfill,
     "feature_store_daily_quality": quality.feature_store_daily_quality,
     "feature_drift_by_segment": quality.feature_drift_by_segment,
