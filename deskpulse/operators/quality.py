@@ -46,6 +46,14 @@ def _is_null(c: str, dtype: DataType) -> Column:
     return col.isNull()
 
 
+def unique_value(rule: Rule, schema: StructType) -> Column:
+    """What an expect_unique rule compares: the value in a struct, or NULL for rows that it skips."""
+    null = _is_null(rule.column, schema[rule.column].dataType)
+    # NULL (and NaN) is one value; the struct wrapper makes count_distinct count it.
+    value = F.struct(F.when(~null, F.col(rule.column)).alias("v"))
+    return F.when(~null, value) if rule.nulls == "ignore" else value
+
+
 def rule_aggregates(rule: Rule, schema: StructType) -> tuple[Column, Column]:
     """``(evaluated, unexpected)`` aggregate columns for a rule on a table with ``schema``."""
     dtype = schema[rule.column].dataType
@@ -54,10 +62,7 @@ def rule_aggregates(rule: Rule, schema: StructType) -> tuple[Column, Column]:
     evaluated = F.count_if(~skip)
     col = F.col(rule.column)
     if rule.kind == "expect_unique":
-        # NULL (and NaN) is one value; the struct wrapper makes count_distinct count it.
-        value = F.when(~null, col)
-        kept = F.when(~skip, F.struct(value.alias("v")))
-        return evaluated, evaluated - F.count_distinct(kept)
+        return evaluated, evaluated - F.count_distinct(unique_value(rule, schema))
     if rule.kind == "expect_not_null":
         nulls = null
         for extra in rule.columns:

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import quality
+from deskpulse.operators import quality, stored_checks
 from deskpulse.plans.bookings import client_feature_snapshot
 from deskpulse.session import run_dir, prepare_session
 from deskpulse.sources import files, schemas
@@ -112,6 +112,17 @@ def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = No
     return out.select(*[F.col(c).cast(schemas.BOOKING_LOAD[c].dataType) for c in schemas.BOOKING_LOAD.fieldNames()])
 
 
+def booking_event_history_checks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The booking-event rules over all loads together, so that an event sent again in a later load counts as a repeat.
+
+    With a ``store`` from an earlier run only later loads are checked and added to its results.
+    """
+    prepare_session(spark)
+    store = store or run_dir(spark, "event_history_checks")
+    stored_checks.extend_checks(read_table(spark, root, "booking_events"), quality.BOOKING_EVENT_RULES, store)
+    return stored_checks.read_checks(spark, store)
+
+
 def rule_suite_check(spark: SparkSession, root: str) -> DataFrame:
     """Evaluate the expectation rules table against its suites' tables, one pass per table."""
     prepare_session(spark)
