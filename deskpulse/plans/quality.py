@@ -108,8 +108,8 @@ def bronze_backfill(spark: SparkSession, root: str, bronze_path: str | None = No
     files.write_partitions(checks.where(~F.col("load_passed")), ledger)
     if not files.path_exists(spark, bronze):
         return spark.createDataFrame([], schemas.BOOKING_LOAD)
-    out = files.read_partitioned(spark, bronze)
-    return out.select(*[F.col(c).cast(schemas.BOOKING_LOAD[c].dataType) for c in schemas.BOOKING_LOAD.fieldNames()])
+    # With a declared schema bronze can be read when no load has passed yet.
+    return files.read_partitioned(spark, bronze, schemas.BOOKING_LOAD)
 
 
 def booking_event_history_checks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

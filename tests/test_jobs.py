@@ -200,6 +200,16 @@ def test_backfill_rerun_changes_nothing(spark):
     assert first == second and first
 
 
+def test_backfill_without_a_passing_load_is_empty(spark, tmp_path):
+    rows = [("B1", dt.date(2026, 5, day), -1.0) for day in (1, 2)]
+    loads = spark.createDataFrame(rows, "booking_id string, dt date, total_price double")
+    loads.write.parquet(f"{tmp_path}/booking_loads.parquet")
+    for _ in range(2):
+        bronze = quality_jobs.bronze_backfill(spark, str(tmp_path), f"{tmp_path}/lake")
+        assert bronze.columns == schemas.BOOKING_LOAD.fieldNames() and bronze.isEmpty()
+    assert files.list_partition_values(spark, f"{tmp_path}/lake/ledger") == ["2026-05-01", "2026-05-02"]
+
+
 def test_event_json_records_round_trip(spark):
     base = tempfile.mkdtemp(prefix="deskpulse-json-")
     # Landed API responses: made-up booking events, one JSON array per file.
