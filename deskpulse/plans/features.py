@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,35 +152,42 @@ def trailing_features_by_day(
     A bronze copy of a booking is the current one from its load date until the booking's next
     load, and counts for the days within ``window_days`` after its creation. It adds to its
     client's measures on the first of these days and takes as much away behind the last, so the
-    measures of a day are running sums. Clients without bookings on a day get zeros. Times are
-    read only of valid copies that are current on a day in ``days``.
+    measures of a day are running sums. A client's sums are listed under each day only when they
+    are known. Clients without bookings on a day get zeros. Times are read only of valid copies
+    that are current on a day in ``days``.
     """
-    day_list = sorted(set(days))
-    requested = F.lit([_dt.date.fromisoformat(d) for d in day_list])
+    # The day list is a bounded parameter; inside the job a day is its place in the list.
+    day_list = sorted({_dt.date.fromisoformat(d) for d in days})
+    span = (day_list[-1] - day_list[0]).days + 1
+    places = F.lit([bisect_left(day_list, day_list[0] + _dt.timedelta(days=i)) for i in range(span)])
 
     def first_from(day: Column) -> Column:
-        """The first requested day on or after ``day``, NULL if there is none."""
-        return F.array_min(F.filter(requested, lambda d: d >= day))
+        """The place of the first requested day on or after ``day``, NULL if there is none."""
+        after = F.date_diff(day, F.lit(day_list[0]))
+        return F.get(places, F.when(after <= 0, 0).when(after > 0, after))
 
     others = [c for c in schemas.BOOKING_LOAD.fieldNames() if c not in ("booking_id", "dt")]
     # One shuffle on booking_id serves both the per-load choice and the window.
     by_booking = loads.select(*schemas.BOOKING_LOAD.fieldNames()).repartition("booking_id")
     per_load = last_per_key(by_booking, ["booking_id", "dt"], others)
     w = Window.partitionBy("booking_id").orderBy("dt")
-    copies = per_load.withColumn("next_dt", F.lead("dt").over(w)).withColumn("current_from", first_from(F.col("dt")))
+    copies = per_load.withColumn("next_dt", F.lead("dt").over(w))
+    current_from, current_to = first_from(F.col("dt")), first_from(F.col("next_dt"))
     counts = (
-        valid_booking() & F.col("client_id").isNotNull() & F.col("current_from").isNotNull()
-        & F.coalesce(F.col("current_from") < F.col("next_dt"), F.lit(True))
+        valid_booking() & F.col("client_id").isNotNull() & current_from.isNotNull()
+        & F.coalesce(current_from < current_to, F.lit(True))
     )
     created = F.when(counts, F.col("created_at")).alias("created_at")
-    dated = copies.select("booking_id", "client_id", "status", "total_price", "current_from", "next_dt", created)
-    dated = parse_booking_times(dated, ["created_at"]).where(F.col("created_at").isNotNull())
-    # The first day whose run time is not before the creation.
+    dated = copies.select("booking_id", "client_id", "status", "total_price", "dt", "next_dt", created)
+    dated = parse_booking_times(dated, ["created_at"])
+    # The first day whose run time is not before the creation. It comes out of a one-row generator, which
+    # filters can't cross: otherwise each use of it would parse the time again.
     since_run = F.col("created_at") - F.make_dt_interval(hours=F.lit(run_hour))
     first_day = F.to_date(since_run + F.make_dt_interval(F.lit(1), secs=F.lit(-0.000001)))
-    spans = dated.withColumn("first_day", first_day).select(
+    dated = dated.select("*", F.inline(F.array(F.struct(first_day.alias("first_day"))))).where(F.col("first_day").isNotNull())
+    spans = dated.select(
         "*",
-        first_from(F.greatest("current_from", "first_day")).alias("enters"),
+        first_from(F.greatest("dt", "first_day")).alias("enters"),
         first_from(F.least("next_dt", F.date_add("first_day", window_days))).alias("leaves"),
     )
     steps = F.array(
@@ -197,12 +205,17 @@ def trailing_features_by_day(
         "status_rows": F.lit(1),
     }
     per_day = changes.groupBy("client_id", "day").agg(*[F.sum(F.col("sign") * a).alias(name) for name, a in amounts.items()])
-    # The day list is a bounded parameter (one row per requested day).
-    day_df = loads.sparkSession.createDataFrame([(d,) for d in day_list], "d string").select(F.col("d").cast("date").alias("day"))
-    spine = client_attributes(profiles).select("client_id", "segment", "city").crossJoin(F.broadcast(day_df))
-    so_far = Window.partitionBy("client_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    measured = spine.join(per_day, ["client_id", "day"], "left").select(
-        "client_id", "segment", "city", "day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in amounts]
+    changed = client_attributes(profiles).select("client_id", "segment", "city").join(per_day, "client_id", "left")
+    by_day = Window.partitionBy("client_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(name).over(so_far) for name in amounts}
+    periods = changed.withColumns({**sums, "previous": F.lag("day").over(by_day), "upcoming": F.lead("day").over(by_day)})
+    # A change holds until the client's next one; the first is listed under the days before it too, with zeros.
+    start = F.when(F.col("previous").isNotNull(), F.col("day")).otherwise(0)
+    listed = periods.select("*", F.explode(F.sequence(start, F.coalesce("upcoming", F.lit(len(day_list))) - 1)).alias("at"))
+    measured = listed.select(
+        "client_id", "segment", "city", F.get(F.lit(day_list), F.col("at")).alias("day"),
+        *[F.coalesce(F.when(F.col("at") >= F.col("day"), F.col(name)), F.lit(0)).alias(name) for name in amounts],
     )
     run_time = F.to_timestamp(F.col("day")) + F.make_dt_interval(hours=F.lit(run_hour))
     return measured.select("client_id", "segment", "city", *features.feature_columns(True), run_time.alias("event_timestamp"), "day")

@@ -64,3 +64,13 @@ def test_partitioning_changes_no_result(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many)
+
+
+def test_backfill_reads_times_once_and_lists_days_last(spark):
+    """The cost of a backfill must not grow with copies times days: no time is parsed once per use, no client joined per day."""
+    root = data_root("sf0.001")
+    loads, profiles = read_table(spark, root, "booking_loads"), read_table(spark, root, "client_profiles")
+    job = features.trailing_features_by_day(loads, profiles, [f"2026-05-{d:02d}" for d in range(1, 32)])
+    plan = job._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("is not an ISO-8601 instant") == 1
+    assert "Join Cross" not in plan and "Join Inner" not in plan and "lambda" not in plan
