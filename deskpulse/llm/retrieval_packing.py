@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.common import in_small_batches, stored
+from deskpulse.llm.common import in_small_batches, release_memory, stored
 
 CAPACITY = 2048
 #: The id behind each document.
@@ -108,6 +108,7 @@ def tokenized(docs: DataFrame, path: str, stored_as: str, capacity: int = CAPACI
             columns = [batch.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(filled, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_tokens", "filled", "rest"])
         tokenizer.words.clear()
+        release_memory()
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     plain = in_small_batches(docs).select("doc_id", "text")
@@ -171,14 +172,23 @@ class InvertedIndex:
         self.size = len(rests)
         self.documents, self.worth = document[order], worth[order]
         self.bounds = np.searchsorted(token[order], np.arange(len(rarity) + 1))
+        # Tokens that many documents hold have a full row each, as rows are added faster than single entries.
+        common = np.flatnonzero(np.diff(self.bounds) > self.size // 4)
+        self.row = np.full(len(rarity), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.size), np.float32)
+        in_row = self.row[token] >= 0
+        self.rows[self.row[token[in_row]], document[in_row]] = worth[in_row]
         self.terms = np.split(token, np.searchsorted(document, np.arange(1, len(rests))))
 
     def scores(self, document: int) -> np.ndarray:
         """How well each document of the shard matches one of them."""
         terms = self.terms[document]
+        rows = self.row[terms]
+        common, terms = self.rows[rows[rows >= 0]].sum(axis=0), terms[rows < 0]
         first, number = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
         at = np.arange(number.sum()) + np.repeat(first - np.cumsum(number) + number, number)
-        return np.bincount(self.documents[at], self.worth[at], self.size)
+        return common + np.bincount(self.documents[at], self.worth[at], self.size)
 
 
 class _Filler:
@@ -263,6 +273,8 @@ def pack_related_documents(docs: DataFrame, path: str, capacity: int = CAPACITY)
                     waiting = []
         if waiting:
             yield fill(filler, waiting)
+        waiting.clear()
+        release_memory()
 
     topics = stored(rests.withColumn("topic", topic_column(F.col("rest"), rarity, stored_as)), "retrieval_topics")
     # The digest splits a topic of any size over several tasks.

@@ -140,6 +140,18 @@ def test_related_packing_holds_every_id_once(odd, documents):
     assert retrieval_packing.pack_related_documents(docs.limit(0), BYTES).isEmpty()
 
 
+def test_scores_equal_plain_bm25():
+    rng = np.random.default_rng(5)
+    texts = [np.minimum(rng.geometric(0.1, rng.integers(1, 60)), 99).astype("<u2") for _ in range(40)]  # common and rare tokens
+    rarity, mean = rng.random(100), 30.0
+    index = retrieval_packing.InvertedIndex(texts, rarity, mean)
+    counts = [Counter(text.tolist()) for text in texts]
+    for document in range(len(texts)):
+        want = [sum(rarity[t] * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t in counts[document] if c[t])
+                for c, text in zip(counts, texts, strict=True)]
+        np.testing.assert_allclose(index.scores(document), want, rtol=1e-5)
+
+
 def test_neighbours_share_their_topic(documents):
     rng = random.Random(3)
     topics = [[f"{c}{rng.randrange(10**6)}" for _ in range(60)] for c in "abcdefghij"]
