@@ -7,6 +7,7 @@ its own. A sequence starts with one document; its nearest unused neighbours in t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -27,38 +28,53 @@ END = 1
 #: Documents with an index of their own. More give nearer neighbours and take longer.
 SHARD = 2048
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 #: Letters up to here are known to every version of Unicode that a tokenizer may use.
 _OLD_LETTERS = "ɏ"
+_LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+#: Letters with something else behind them that is as old.
+_LETTERS_FIRST = re.compile(f"[{_LETTER}]+(?=[^{_LETTER}ɐ-\U0010ffff])")
+#: The first line of a word, if the next one begins with a letter.
+_LINE_END = re.compile(rf"([^\n]*[^\s])\n(?=[{_LETTER}])")
 
 
 class _OddSpacing(Exception):
     """White space behind a space: the text can't be cut there."""
 
 
-class _SpacedWords(dict[str, bytes]):
-    """The ids of words with a space in front, found out as they occur."""
+class _Words(dict[str, bytes]):
+    """The ids of words with ``space``, a space or nothing, in front, found out as they occur.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+    Letters share no token with what is behind them, nor does a line feed with the text around it. So a word
+    is put together from its parts, most of which occur in other words too.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, space: str) -> None:
+        self.tokenizer, self.model, self.space = tokenizer, tokenizer.model, space
         # How the model writes bytes: printable ones of Latin-1 as they are, the others from U+0100 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: 256 + i for i, b in enumerate(others)}
+        self.front = space.translate(self.letters)
+        self.bare = _Words(tokenizer, "") if space else self
+        self.packed = self.bare.packed if space else [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
+        if word.isalpha() and (word.isascii() or max(word) <= _OLD_LETTERS):
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            packed = self.packed
+            ids = b"".join([packed[token.id] for token in self.model.tokenize(self.front + written)])
+        elif self.space and (not word or word[0].isspace()):
             raise _OddSpacing
-        if word.isalpha() and max(word) <= _OLD_LETTERS:
-            written = f" {word}".encode().decode("latin-1").translate(self.letters)
-            ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(written))
-        elif word[-1] in ",." and word[:-1].isalpha():  # letters and marks never share a token
-            ids = self[word[:-1]] + self.whole(word[-1])
+        elif "\n" in word and (line := _LINE_END.match(word)):
+            ids = self[line[1]] + self.bare["\n"] + self.bare[word[line.end() :]]
+        elif head := _LETTERS_FIRST.match(word):
+            ids = self[head[0]] + self.bare[word[head.end() :]]
         else:
-            ids = self.whole(f" {word}")
+            ids = self.whole(self.space + word)
         self[word] = ids
         return ids
 
@@ -70,21 +86,26 @@ class ByteTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         tokenizer = Tokenizer.from_file(path)
         self.size = tokenizer.get_vocab_size()
-        self.words = _SpacedWords(tokenizer)
+        self.words = _Words(tokenizer, " ")
         sample = "Naïve words, it's x... I'LL 12 %"
         if self.encode(sample) != self.words.whole(sample):
             raise ValueError(f"{path} is not a byte-level tokenizer that cuts texts before spaces")
 
     def encode(self, text: str) -> bytes:
         """The ids as 4-byte little-endian numbers."""
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+        if len(self.words) + len(self.words.bare) > _CACHED_WORDS:
+            self.forget()
         first, *others = text.split(" ")
         try:
-            return self.words.whole(first) + b"".join(map(self.words.__getitem__, others))
+            return self.words.bare[first] + b"".join(map(self.words.__getitem__, others))
         except _OddSpacing:
             return self.words.whole(text)
 
+    def forget(self) -> None:
+        """Drop the words met so far."""
+        self.words.clear()
+        self.words.bare.clear()
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> ByteTokenizer:
@@ -107,7 +128,7 @@ def tokenized(docs: DataFrame, path: str, stored_as: str, capacity: int = CAPACI
                 rest.append(np.frombuffer(ids, "<u4", offset=whole).astype(stored_as).tobytes())
             columns = [batch.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(filled, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc_tokens", "filled", "rest"])
-        tokenizer.words.clear()
+        tokenizer.forget()
         release_memory()
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -148,13 +169,15 @@ def token_rarity(rests: DataFrame, stored_as: str) -> np.ndarray:
 def topic_column(rest: Column, rarity: np.ndarray, stored_as: str) -> Column:
     """A number that documents share the likelier, the more of their rare tokens they share: a weighted minimum hash."""
     random = np.random.default_rng(0)
-    orders = [random.exponential(size=len(rarity)) / np.maximum(rarity, 1e-9) for _ in range(2)]
+    orders = [np.argsort(random.exponential(size=len(rarity)) / np.maximum(rarity, 1e-9), kind="stable") for _ in range(2)]
+    places = [np.argsort(order) for order in orders]
 
     @F.pandas_udf("long")
     def topics(rests: pd.Series) -> pd.Series:
-        document, token, _ = _distinct([np.frombuffer(ids, stored_as) for ids in rests])
-        starts = np.searchsorted(document, np.arange(len(rests)))
-        first, second = (token[np.lexsort((order[token], document))[starts]] for order in orders)
+        ids = [np.frombuffer(ids, stored_as) for ids in rests]
+        starts = np.cumsum([0, *map(len, ids[:-1])])
+        tokens = np.concatenate(ids)
+        first, second = (order[np.minimum.reduceat(place[tokens], starts)] for order, place in zip(orders, places, strict=True))
         return pd.Series(first << 31 | second)
 
     return topics(rest)

@@ -140,6 +140,25 @@ def test_related_packing_holds_every_id_once(odd, documents):
     assert retrieval_packing.pack_related_documents(docs.limit(0), BYTES).isEmpty()
 
 
+def test_words_are_put_together_from_known_parts(monkeypatch):
+    tokenizer = retrieval_packing.ByteTokenizer(BYTES)
+    tokenizer.encode("a house!!\nHouse, größer")
+    looked_up = []
+    monkeypatch.setattr(retrieval_packing._Words, "whole", lambda self, text: looked_up.append(text) or b"")
+    tokenizer.encode("a größer!!\nHouse!! größer,\nHouse house,")
+    assert looked_up == []
+
+
+def test_ids_equal_those_of_whole_texts():
+    tokenizer, plain = retrieval_packing.ByteTokenizer(BYTES), Tokenizer.from_file(BYTES)
+    rng = random.Random(4)
+    # Texts made up for this test, of parts that are cut in different ways.
+    parts = [*"abSéŉɏɐ中1²ª×_-.,\t\r\x1c\x85\xa0\u0301🙂", "'s", "'ll", "<|endoftext|>", *"\n\n\n", *" " * 8]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_scores_equal_plain_bm25():
     rng = np.random.default_rng(5)
     texts = [np.minimum(rng.geometric(0.1, rng.integers(1, 60)), 99).astype("<u2") for _ in range(40)]  # common and rare tokens
